@@ -1,3 +1,415 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, used to test them."""
+"""Reference SQL (DuckDB dialect) stating what the jobs return, used to test them.
 
-ORACLE_SQL: dict[str, str] = {}
+The SQL runs over views named after the input tables (instruments,
+contract_catalog, daily_bars, downloads). It is written independently of the
+Spark operators: the two recurrences (open-interest rolls and admission of
+contracts) are recursive CTEs, the EMA is its textbook weighted recursion
+over row positions, and as-of lookups use ranked joins.
+"""
+
+from __future__ import annotations
+
+# As-of date of the refresh run and parameters of the parameterised jobs.
+AS_OF = "2027-01-05"
+PREFIX = "A"
+HISTORY_CODE = "ZRZ2026"
+BASE_URL = "https://vendor.example/api/v3/datasets"
+
+# Current bars: each contract's latest load, copies removed.
+CURRENT_BARS_SQL = """
+SELECT DISTINCT ON (code, trade_date) code, trade_date, open, high, low, "last", change, settle, volume,
+       open_interest, loaded_at
+FROM (SELECT *, max(loaded_at) OVER (PARTITION BY code) AS latest FROM daily_bars)
+WHERE loaded_at = latest
+"""
+
+# Contract-shaped codes: six or more characters, a month letter fifth from the end, four digits at the end.
+_SHAPE = ("length({c}) >= 6 AND strpos('FGHJKMNQUVXZ', substr({c}, length({c}) - 4, 1)) > 0 "
+          "AND regexp_full_match(right({c}, 4), '[0-9]{{4}}')")
+
+
+def _nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+NORMALIZE_BARS_SQL = f"""
+SELECT substr(code, 1, length(code) - 5) AS symbol, code, substr(code, length(code) - 4, 1) AS month_code,
+       CAST(right(code, 4) AS INTEGER) AS year, trade_date,
+       {_nan('open')} AS open, {_nan('high')} AS high, {_nan('low')} AS low,
+       coalesce({_nan('"last"')}, {_nan('settle')}) AS close,
+       {_nan('volume')} AS volume, {_nan('open_interest')} AS open_interest
+FROM ({CURRENT_BARS_SQL}) cur
+WHERE {_SHAPE.format(c='code')}
+"""
+
+CHAIN_SPEC_SQL = """
+SELECT i.symbol, i.name, i.priced_cycle, i.start_year AS first_year,
+       max(CAST(right(c.code, 4) AS INTEGER)) AS last_year
+FROM instruments i JOIN contract_catalog c
+  ON starts_with(c.code, i.symbol || right(i.priced_cycle, 1))
+ AND length(c.code) = length(i.symbol) + 5
+ AND regexp_full_match(right(c.code, 4), '[0-9]{4}')
+GROUP BY i.symbol, i.name, i.priced_cycle, i.start_year
+"""
+
+CONTRACT_CHAIN_SQL = f"""
+SELECT symbol, CAST((year - first_year) * length(priced_cycle) + pos - 1 AS INTEGER) AS seq,
+       symbol || substr(priced_cycle, pos, 1) || lpad(CAST(year AS VARCHAR), 4, '0') AS code,
+       substr(priced_cycle, pos, 1) AS month_code, CAST(year AS INTEGER) AS year
+FROM (SELECT *, unnest(generate_series(1, length(priced_cycle))) AS pos
+      FROM (SELECT *, unnest(generate_series(first_year, last_year)) AS year FROM ({CHAIN_SPEC_SQL}) s) y) p
+"""
+
+# The splice of every symbol and rule, as a chain of CTEs; queries append a final SELECT.
+SPLICE_CTES = f"""
+WITH RECURSIVE
+b AS ({NORMALIZE_BARS_SQL}),
+chain AS ({CONTRACT_CHAIN_SQL}),
+life AS (SELECT code, min(trade_date) AS first_date, max(trade_date) AS last_date FROM b GROUP BY code),
+cc AS (
+  SELECT ch.symbol, ch.seq AS chain_seq,
+         CAST(row_number() OVER (PARTITION BY ch.symbol ORDER BY ch.seq) - 1 AS INTEGER) AS i,
+         count(*) OVER (PARTITION BY ch.symbol) AS n, ch.code,
+         lead(ch.code) OVER (PARTITION BY ch.symbol ORDER BY ch.seq) AS next_code, l.first_date, l.last_date
+  FROM chain ch JOIN life l ON l.code = ch.code
+),
+bi AS (SELECT b.*, cc.i FROM b JOIN cc ON cc.code = b.code),
+xo AS (
+  SELECT c.symbol, c.i AS seq, c.code, n.code AS next_code, c.trade_date, c.open_interest,
+         n.open_interest AS next_open_interest
+  FROM bi c JOIN bi n ON n.symbol = c.symbol AND n.i = c.i + 1 AND n.trade_date = c.trade_date
+  WHERE c.open_interest IS NOT NULL AND n.open_interest IS NOT NULL AND n.open_interest > c.open_interest
+),
+oi_rec(symbol, seq, roll_date, from_crossover) AS (
+  SELECT c.symbol, c.i,
+         coalesce((SELECT min(x.trade_date) FROM xo x WHERE x.symbol = c.symbol AND x.seq = c.i
+                   AND x.trade_date > DATE '1900-01-01'), c.last_date),
+         (SELECT min(x.trade_date) FROM xo x WHERE x.symbol = c.symbol AND x.seq = c.i
+                   AND x.trade_date > DATE '1900-01-01') IS NOT NULL
+  FROM cc c WHERE c.i = 0 AND c.n > 1
+  UNION ALL
+  SELECT c.symbol, c.i,
+         coalesce((SELECT min(x.trade_date) FROM xo x WHERE x.symbol = c.symbol AND x.seq = c.i
+                   AND x.trade_date > r.roll_date), c.last_date),
+         (SELECT min(x.trade_date) FROM xo x WHERE x.symbol = c.symbol AND x.seq = c.i
+                   AND x.trade_date > r.roll_date) IS NOT NULL
+  FROM oi_rec r JOIN cc c ON c.symbol = r.symbol AND c.i = r.seq + 1
+  WHERE c.i < c.n - 1
+),
+rolls_all AS (
+  SELECT symbol, 'expiration' AS roll_rule, i AS seq, code, next_code, last_date AS roll_date FROM cc WHERE i < n - 1
+  UNION ALL
+  SELECT symbol, 'exp_month', i, code, next_code, CAST(date_trunc('month', last_date - INTERVAL 1 DAY) AS DATE)
+  FROM cc WHERE i < n - 1
+  UNION ALL
+  SELECT r.symbol, 'open_interest', r.seq, c.code, c.next_code, r.roll_date
+  FROM oi_rec r JOIN cc c ON c.symbol = r.symbol AND c.i = r.seq
+),
+marks AS (
+  SELECT *, roll_date = lag(roll_date) OVER (PARTITION BY symbol, roll_rule ORDER BY seq) AS rep FROM rolls_all
+),
+stops AS (SELECT symbol, roll_rule, min(seq) FILTER (WHERE rep) AS k FROM marks GROUP BY symbol, roll_rule),
+sched AS (
+  SELECT m.symbol, m.roll_rule, m.seq, m.code AS from_code, m.next_code AS to_code, m.roll_date
+  FROM marks m JOIN stops s ON s.symbol = m.symbol AND s.roll_rule = m.roll_rule
+  WHERE s.k IS NULL OR m.seq <= s.k - 2
+),
+kk AS (SELECT symbol, roll_rule, count(*) AS k FROM sched GROUP BY symbol, roll_rule),
+items AS (
+  SELECT c.symbol, r.roll_rule, c.i, c.code, c.first_date, c.last_date, s.roll_date, coalesce(kk.k, 0) AS k
+  FROM cc c CROSS JOIN (VALUES ('expiration'), ('open_interest'), ('exp_month')) r(roll_rule)
+  LEFT JOIN sched s ON s.symbol = c.symbol AND s.roll_rule = r.roll_rule AND s.seq = c.i
+  LEFT JOIN kk ON kk.symbol = c.symbol AND kk.roll_rule = r.roll_rule
+),
+seg_rec(symbol, roll_rule, i, admitted, entry_date, e_next, code, roll_date) AS (
+  SELECT symbol, roll_rule, i, true, first_date, roll_date, code, roll_date FROM items WHERE i = 0
+  UNION ALL
+  SELECT it.symbol, it.roll_rule, it.i, it.last_date >= r.e_next,
+         CASE WHEN it.last_date >= r.e_next THEN r.e_next END,
+         CASE WHEN it.last_date >= r.e_next THEN it.roll_date ELSE r.e_next END,
+         it.code, it.roll_date
+  FROM seg_rec r JOIN items it ON it.symbol = r.symbol AND it.roll_rule = r.roll_rule AND it.i = r.i + 1
+  WHERE it.i <= it.k
+),
+segs AS (
+  SELECT symbol, roll_rule, CAST(i AS INTEGER) AS seq, code, entry_date,
+         CASE WHEN i = max(i) OVER (PARTITION BY symbol, roll_rule) THEN NULL ELSE roll_date END AS roll_date,
+         roll_date AS r
+  FROM seg_rec WHERE admitted
+),
+st AS (
+  SELECT s.symbol, s.roll_rule, s.seq, bi.code, bi.trade_date, bi.open, bi.high, bi.low, bi.close, bi.volume,
+         bi.open_interest
+  FROM segs s JOIN bi ON bi.symbol = s.symbol AND bi.i = s.seq AND bi.trade_date >= s.entry_date
+),
+series AS (
+  SELECT symbol, roll_rule, trade_date, seq, code, open, high, low, close, volume, open_interest
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, roll_rule, trade_date ORDER BY seq DESC) AS rn FROM st)
+  WHERE rn = 1
+),
+pr AS (
+  SELECT *, lag(code) OVER w AS exit_code, lag(seq) OVER w AS pseq,
+         lag(greatest(entry_date, r)) OVER w AS exit_from
+  FROM segs WINDOW w AS (PARTITION BY symbol, roll_rule ORDER BY seq)
+),
+en AS (
+  SELECT pr.symbol, pr.roll_rule, pr.seq, bi.trade_date, bi.close,
+         row_number() OVER (PARTITION BY pr.symbol, pr.roll_rule, pr.seq ORDER BY bi.trade_date) AS rn
+  FROM pr JOIN bi ON bi.symbol = pr.symbol AND bi.i = pr.seq AND bi.trade_date >= pr.entry_date
+  WHERE pr.exit_code IS NOT NULL
+),
+ex AS (
+  SELECT pr.symbol, pr.roll_rule, pr.seq, bi.trade_date, bi.close,
+         row_number() OVER (PARTITION BY pr.symbol, pr.roll_rule, pr.seq ORDER BY bi.trade_date) AS rn
+  FROM pr JOIN bi ON bi.symbol = pr.symbol AND bi.i = pr.pseq AND bi.trade_date >= pr.exit_from
+  WHERE pr.exit_code IS NOT NULL
+),
+legs AS (
+  SELECT pr.symbol, pr.roll_rule, pr.seq, en.trade_date AS entry_date, en.close AS entry_close, pr.exit_code,
+         ex.trade_date AS exit_date, ex.close AS exit_close
+  FROM pr
+  LEFT JOIN en ON en.symbol = pr.symbol AND en.roll_rule = pr.roll_rule AND en.seq = pr.seq AND en.rn = 1
+  LEFT JOIN ex ON ex.symbol = pr.symbol AND ex.roll_rule = pr.roll_rule AND ex.seq = pr.seq AND ex.rn = 1
+  WHERE pr.exit_code IS NOT NULL
+),
+gaps AS (
+  SELECT symbol, roll_rule, seq, entry_date AS gap_date,
+         CASE WHEN entry_close IS NOT NULL AND exit_close IS NOT NULL THEN entry_close - exit_close ELSE 0.0 END AS gap
+  FROM legs
+),
+gap_per_date AS (
+  SELECT symbol, roll_rule, gap_date, gap
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, roll_rule, gap_date ORDER BY seq DESC) AS rn FROM gaps)
+  WHERE rn = 1
+),
+audit AS (
+  SELECT s.*, coalesce(g.gap, 0.0) AS gap,
+         coalesce(sum(coalesce(g.gap, 0.0)) OVER (PARTITION BY s.symbol, s.roll_rule ORDER BY s.trade_date
+                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0.0) AS adjustment
+  FROM series s LEFT JOIN gap_per_date g
+    ON g.symbol = s.symbol AND g.roll_rule = s.roll_rule AND g.gap_date = s.trade_date
+),
+variants AS (
+  SELECT symbol, roll_rule, false AS backadjusted, trade_date, code, open, high, low, close, volume, open_interest
+  FROM audit
+  UNION ALL
+  SELECT symbol, roll_rule, true, trade_date, code, open + adjustment, high + adjustment, low + adjustment,
+         close + adjustment, volume, open_interest
+  FROM audit
+),
+report AS (
+  SELECT symbol, trade_date, code, open, high, low, close, volume, open_interest
+  FROM series WHERE roll_rule = 'open_interest'
+)
+"""
+
+
+def _splice(select: str) -> str:
+    return SPLICE_CTES + select
+
+
+# EMA of close with span 20 and at least 20 closes: the weighted recursion over row positions.
+EMA_W = "(CAST(19 AS DOUBLE) / 21)"
+
+
+def _ema_ctes(source: str, key: list[str]) -> str:
+    """CTEs `ser` and `ema_rec` computing the EMA of `close` over `source` per `key`."""
+    k = ", ".join(key)
+    on = " AND ".join(f"s.{c} IS NOT DISTINCT FROM r.{c}" for c in key)
+    sel = ", ".join(f"s.{c}" for c in key)
+    return f""",
+ser AS (
+  SELECT {k}, trade_date, close, row_number() OVER (PARTITION BY {k} ORDER BY trade_date) - 1 AS t FROM {source}
+),
+ema_rec({k}, t, trade_date, close, num, den, cnt) AS (
+  SELECT {k}, t, trade_date, close, CAST(coalesce(close, 0) AS DOUBLE), CAST(CASE WHEN close IS NULL THEN 0 ELSE 1 END AS DOUBLE),
+         CASE WHEN close IS NULL THEN 0 ELSE 1 END
+  FROM ser WHERE t = 0
+  UNION ALL
+  SELECT {sel}, s.t, s.trade_date, s.close, CAST({EMA_W} * r.num + coalesce(s.close, 0) AS DOUBLE),
+         CAST({EMA_W} * r.den + CASE WHEN s.close IS NULL THEN 0 ELSE 1 END AS DOUBLE),
+         r.cnt + CASE WHEN s.close IS NULL THEN 0 ELSE 1 END
+  FROM ema_rec r JOIN ser s ON {on} AND s.t = r.t + 1
+),
+ema_out AS (SELECT {k}, trade_date, close, CASE WHEN cnt >= 20 THEN num / den END AS ema FROM ema_rec)
+"""
+
+
+def _period_ctes(source: str, key: list[str], timeframe: str, name: str) -> str:
+    """CTE `name` with the bars of `timeframe` over `source` per `key`, empty periods included."""
+    k = ", ".join(key)
+    if timeframe == "weekly":
+        pe = "CAST(trade_date + CAST(7 - isodow(trade_date) AS INTEGER) AS DATE)"
+        cal = "unnest(generate_series(lo, hi, INTERVAL 7 DAY))"
+        fix = "CAST(p AS DATE)"
+    else:
+        pe = "last_day(trade_date)"
+        cal = ("unnest(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP), "
+               "CAST(date_trunc('month', hi) AS TIMESTAMP), INTERVAL 1 MONTH))")
+        fix = "last_day(CAST(p AS DATE))"
+    on = " AND ".join(f"a.{c} IS NOT DISTINCT FROM c.{c}" for c in key)
+    sel = ", ".join(f"c.{c}" for c in key)
+    return f""",
+{name}_agg AS (
+  SELECT {k}, {pe} AS period_end,
+         arg_min(open, trade_date) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+         arg_max(close, trade_date) FILTER (WHERE close IS NOT NULL) AS close,
+         coalesce(sum(volume), 0.0) AS volume,
+         arg_max(open_interest, trade_date) FILTER (WHERE open_interest IS NOT NULL) AS open_interest
+  FROM {source} GROUP BY ALL
+),
+{name}_cal AS (
+  SELECT {k}, {fix} AS period_end
+  FROM (SELECT {k}, {cal} AS p
+        FROM (SELECT {k}, min(period_end) AS lo, max(period_end) AS hi FROM {name}_agg GROUP BY ALL))
+),
+{name} AS (
+  SELECT {sel}, c.period_end, a.open, a.high, a.low, a.close, coalesce(a.volume, 0.0) AS volume, a.open_interest,
+         a.period_end IS NULL AS is_empty
+  FROM {name}_cal c LEFT JOIN {name}_agg a ON {on} AND a.period_end = c.period_end
+)
+"""
+
+
+_TRACKED = """
+SELECT i.symbol, c.code, c.to_date FROM contract_catalog c JOIN instruments i
+  ON starts_with(c.code, i.symbol) AND length(c.code) = length(i.symbol) + 5
+"""
+
+_SELECTED = f"""
+SELECT 'full' AS mode, symbol, code, to_date FROM ({_TRACKED}) t WHERE to_date IS NOT NULL
+UNION ALL
+SELECT 'update', symbol, code, to_date FROM ({_TRACKED}) t
+WHERE to_date IS NOT NULL AND to_date >= DATE '{AS_OF}' - INTERVAL 91 DAY
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "read_instruments": "SELECT * FROM instruments",
+    "read_catalog": "SELECT code, to_date FROM contract_catalog",
+    "contracts_with_prefix": f"SELECT code, to_date FROM contract_catalog WHERE starts_with(code, '{PREFIX}')",
+    "active_contracts": f"""SELECT code, to_date FROM contract_catalog
+                            WHERE to_date >= DATE '{AS_OF}' - INTERVAL 91 DAY""",
+    "select_contracts": _SELECTED,
+    "count_contracts": f"""SELECT m.mode, CAST(count(s.code) AS BIGINT) AS contracts
+                           FROM (VALUES ('full'), ('update')) m(mode) LEFT JOIN ({_SELECTED}) s ON s.mode = m.mode
+                           GROUP BY m.mode""",
+    "catalog_quarantine": f"SELECT code, symbol FROM ({_TRACKED}) t WHERE to_date IS NULL",
+    "fetch_manifest": f"""SELECT code, symbol, '{BASE_URL}/CME/' || code || '.csv?order=asc' AS url,
+                                 'data/raw_csv/futures/' || symbol || '/daily/' || code || '.csv' AS storage_key
+                          FROM ({_SELECTED}) s WHERE mode = 'update'""",
+    "first_n_rows": "SELECT code, name, to_date FROM contract_catalog ORDER BY code LIMIT 5",
+    "parse_contract_codes": f"""
+        SELECT code,
+               CASE WHEN {_SHAPE.format(c='code')} THEN substr(code, 1, length(code) - 5) END AS symbol,
+               CASE WHEN {_SHAPE.format(c='code')} THEN substr(code, length(code) - 4, 1) END AS month_code,
+               CASE WHEN {_SHAPE.format(c='code')} THEN CAST(right(code, 4) AS INTEGER) END AS year
+        FROM contract_catalog""",
+    "chain_spec": CHAIN_SPEC_SQL,
+    "contract_chain": CONTRACT_CHAIN_SQL,
+    "format_contract_codes": f"SELECT symbol, month_code, year, code FROM ({CONTRACT_CHAIN_SQL}) c",
+    "current_bars": CURRENT_BARS_SQL,
+    "normalize_bars": NORMALIZE_BARS_SQL,
+    "contract_history": f"""SELECT code, trade_date, open, high, low, close, volume, open_interest
+                            FROM ({NORMALIZE_BARS_SQL}) b WHERE code = '{HISTORY_CODE}'""",
+    "contract_lifetimes": f"""
+        SELECT code, symbol, min(trade_date) AS first_date, max(trade_date) AS last_date,
+               CAST(count(*) AS BIGINT) AS bars, CAST(count(open_interest) AS BIGINT) AS bars_with_oi,
+               CAST(count(close) AS BIGINT) AS bars_with_close
+        FROM ({NORMALIZE_BARS_SQL}) b GROUP BY code, symbol""",
+    "date_labels": f"""
+        SELECT trade_date, strftime(trade_date, '%b %-d') AS daily_label, strftime(trade_date, '%b %y''') AS weekly_label,
+               strftime(trade_date, '%b %Y') AS monthly_label, strftime(trade_date, '%m/%-d/%y') AS title_date,
+               strftime(trade_date, '%m_%d_%y') AS stamp
+        FROM (SELECT DISTINCT trade_date FROM ({NORMALIZE_BARS_SQL}) b) d""",
+    "missing_chain_contracts": f"""
+        SELECT c.symbol, c.seq, c.code, c.code IN (SELECT code FROM contract_catalog) AS in_catalog
+        FROM ({CONTRACT_CHAIN_SQL}) c WHERE c.code NOT IN (SELECT code FROM ({NORMALIZE_BARS_SQL}) b)""",
+    "open_interest_crossovers": _splice("SELECT * FROM xo"),
+    "roll_dates_expiration": _splice(
+        "SELECT symbol, seq, code, roll_date FROM rolls_all WHERE roll_rule = 'expiration'"),
+    "roll_dates_exp_month": _splice(
+        "SELECT symbol, seq, code, roll_date FROM rolls_all WHERE roll_rule = 'exp_month'"),
+    "roll_dates_open_interest": _splice(
+        "SELECT r.symbol, r.seq, c.code, r.roll_date, r.from_crossover FROM oi_rec r "
+        "JOIN cc c ON c.symbol = r.symbol AND c.i = r.seq"),
+    "roll_schedule": _splice("SELECT * FROM sched"),
+    "chain_segments": _splice("SELECT symbol, roll_rule, seq, code, entry_date, roll_date FROM segs"),
+    "stitch_contracts": _splice("SELECT * FROM st"),
+    "dedupe_latest_contract": _splice("SELECT * FROM series"),
+    "roll_legs": _splice("SELECT * FROM legs"),
+    "roll_gaps": _splice("SELECT * FROM gaps"),
+    "attach_gaps": _splice("SELECT symbol, roll_rule, trade_date, code, close, gap FROM audit"),
+    "cumulative_adjustment": _splice("SELECT symbol, roll_rule, trade_date, gap, adjustment FROM audit"),
+    "back_adjust": _splice(
+        "SELECT symbol, roll_rule, trade_date, code, open + adjustment AS open, high + adjustment AS high, "
+        "low + adjustment AS low, close + adjustment AS close, volume, open_interest FROM audit"),
+    "continuous_futures": _splice(
+        "SELECT * FROM variants WHERE roll_rule = 'open_interest' AND backadjusted"),
+    "continuous_futures_audit": _splice(
+        "SELECT symbol, roll_rule, true AS backadjusted, trade_date, code, open + adjustment AS open, "
+        "high + adjustment AS high, low + adjustment AS low, close + adjustment AS close, volume, open_interest, "
+        "gap, adjustment FROM audit"),
+    "roll_variants": _splice("SELECT * FROM variants"),
+    "series_as_of": _splice(
+        "SELECT symbol, roll_rule, backadjusted, max(trade_date) AS as_of FROM variants GROUP BY ALL"),
+    "splice_diagnostics": _splice("""
+        SELECT s.symbol, s.roll_rule, CAST(count(*) AS BIGINT) AS series_rows,
+               CAST((SELECT count(*) FROM sched k WHERE k.symbol = s.symbol AND k.roll_rule = s.roll_rule) AS BIGINT) AS rolls,
+               CAST(count(*) FILTER (WHERE s.seq <> (SELECT max(g.seq) FROM segs g WHERE g.symbol = s.symbol
+                    AND g.roll_rule = s.roll_rule AND g.entry_date <= s.trade_date)) AS BIGINT) AS show_through_rows,
+               coalesce((SELECT bool_or(m.rep) FROM marks m WHERE m.symbol = s.symbol AND m.roll_rule = s.roll_rule), false)
+                 AS cut_by_stop_rule,
+               CAST((SELECT count(*) FROM sched k WHERE k.symbol = s.symbol AND k.roll_rule = s.roll_rule)
+                 - ((SELECT count(*) FROM segs g WHERE g.symbol = s.symbol AND g.roll_rule = s.roll_rule) - 1) AS BIGINT)
+                 AS skipped_contracts
+        FROM series s GROUP BY s.symbol, s.roll_rule"""),
+    "roll_report": _splice("""
+        SELECT p.symbol, p.roll_rule, p.seq, p.exit_code AS from_code, p.code AS to_code,
+               lag(p.roll_date) OVER (PARTITION BY p.symbol, p.roll_rule ORDER BY p.seq) AS roll_date,
+               p.entry_date, g.gap_date, g.gap
+        FROM pr p LEFT JOIN gaps g ON g.symbol = p.symbol AND g.roll_rule = p.roll_rule AND g.seq = p.seq
+        QUALIFY p.exit_code IS NOT NULL"""),
+    "candles": _splice("""
+        SELECT symbol, trade_date,
+               CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN close >= open END AS is_up,
+               CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN least(open, close) END AS body_low,
+               CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN greatest(open, close) END AS body_high
+        FROM report"""),
+    "last_n_bars": _splice("""
+        SELECT * FROM report QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) <= 80"""),
+    "index_bars": _splice("""
+        SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS INTEGER) AS x,
+               trade_date, close,
+               (row_number() OVER (PARTITION BY symbol ORDER BY trade_date) - 1) % 11 = 0 AS is_tick
+        FROM (SELECT * FROM report QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) <= 80)"""),
+    "weekly_bars": _splice(_period_ctes("report", ["symbol"], "weekly", "wk") + "SELECT * FROM wk"),
+    "monthly_bars": _splice(_period_ctes("report", ["symbol"], "monthly", "mo") + "SELECT * FROM mo"),
+    "fill_empty_periods": _splice(
+        _period_ctes("report", ["symbol"], "weekly", "wk") + _period_ctes("report", ["symbol"], "monthly", "mo")
+        + "SELECT symbol, 'weekly' AS timeframe, period_end FROM wk WHERE is_empty "
+          "UNION ALL SELECT symbol, 'monthly', period_end FROM mo WHERE is_empty"),
+    "period_bars_all_variants": _splice(
+        _period_ctes("variants", ["symbol", "roll_rule", "backadjusted"], "weekly", "wk")
+        + _period_ctes("variants", ["symbol", "roll_rule", "backadjusted"], "monthly", "mo")
+        + "SELECT symbol, roll_rule, backadjusted, 'weekly' AS timeframe, period_end, open, high, low, close, volume, "
+          "open_interest, is_empty FROM wk UNION ALL SELECT symbol, roll_rule, backadjusted, 'monthly', period_end, "
+          "open, high, low, close, volume, open_interest, is_empty FROM mo"),
+    "ema": _splice(_ema_ctes("report", ["symbol"]) + "SELECT symbol, trade_date, close, ema FROM ema_out"),
+    "ema_all_variants": _splice(_ema_ctes("variants", ["symbol", "roll_rule", "backadjusted"])
+                                + "SELECT symbol, roll_rule, backadjusted, trade_date, close, ema FROM ema_out"),
+    "latest_snapshot": _splice(_ema_ctes("report", ["symbol"]) + """
+        SELECT e.symbol, i.name, e.trade_date AS as_of, r.code, e.close, e.ema
+        FROM ema_out e JOIN report r ON r.symbol = e.symbol AND r.trade_date = e.trade_date
+        JOIN instruments i ON i.symbol = e.symbol
+        QUALIFY row_number() OVER (PARTITION BY e.symbol ORDER BY e.trade_date DESC) = 1"""),
+    "chart_titles": _splice(f"""
+        SELECT v.symbol, 'variant' AS style, v.roll_rule, v.backadjusted,
+               sp.name || ' (' || v.symbol || ') ' || chr(10) || ' Roll: ' || v.roll_rule
+                 || CASE WHEN v.backadjusted THEN ', backadjusted' ELSE '' END AS title
+        FROM (SELECT DISTINCT symbol, roll_rule, backadjusted FROM variants) v JOIN ({CHAIN_SPEC_SQL}) sp USING (symbol)
+        UNION ALL
+        SELECT r.symbol, 'daily', 'open_interest', false,
+               sp.name || ' (' || r.symbol || ')' || chr(10) || strftime(max(r.trade_date), '%m/%-d/%y') || chr(10)
+                 || 'Roll: open_interest'
+        FROM report r JOIN ({CHAIN_SPEC_SQL}) sp USING (symbol) GROUP BY r.symbol, sp.name"""),
+}
