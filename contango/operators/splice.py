@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from contango.operators import rolls as R
 from contango.schemas import MEASURE_COLUMNS, PRICE_COLUMNS, ROLL_RULES
+from contango.session import cut_lineage
 
 SERIES_KEY = ["symbol", "roll_rule"]
 
@@ -109,14 +110,19 @@ class Splice:
     expanded contract chain (see `contract_chain`).
     """
 
-    def __init__(self, bars: DataFrame, chain: DataFrame, rules=ROLL_RULES):
+    def __init__(self, bars: DataFrame, chain: DataFrame, rules=ROLL_RULES, checkpoint: bool = True):
         self.rules = tuple(R.check_rule(r) for r in rules)
         self.bars = bars
         self.chain = chain
+        self.checkpoint = checkpoint
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        """Contract-level tables are read by several branches; checkpointing them runs each fold once."""
+        return cut_lineage(df) if self.checkpoint else df
 
     @cached_property
     def contracts(self) -> DataFrame:
-        return R.chain_contracts(self.chain, self.bars)
+        return self._small(R.chain_contracts(self.chain, self.bars))
 
     @cached_property
     def crossovers(self) -> DataFrame:
@@ -124,7 +130,7 @@ class Splice:
 
     @cached_property
     def oi_rolls(self) -> DataFrame:
-        return R.roll_dates_open_interest(self.contracts, self.crossovers)
+        return self._small(R.roll_dates_open_interest(self.contracts, self.crossovers))
 
     def roll_dates(self, rule: str) -> DataFrame:
         if rule == "open_interest":
@@ -138,7 +144,7 @@ class Splice:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.select("symbol", "roll_rule", "seq", "code", "next_code", "roll_date")
+        return self._small(out.select("symbol", "roll_rule", "seq", "code", "next_code", "roll_date"))
 
     @cached_property
     def schedule(self) -> DataFrame:
@@ -146,7 +152,7 @@ class Splice:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return R.chain_segments(self.contracts, self.schedule, self.rules)
+        return self._small(R.chain_segments(self.contracts, self.schedule, self.rules))
 
     @cached_property
     def stitched(self) -> DataFrame:

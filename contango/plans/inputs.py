@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +19,19 @@ from contango.sources import tables as T
 class Inputs:
     """Tables stored as `<data_dir>/<name>.parquet`, with the shared derived frames.
 
-    `bars` (the normalised current history) feeds every splice; with
-    `materialize=True` it is written once under the shared folder and read
-    back, so the de-duplication of stored loads runs once per job instead of
-    once per branch of the plan.
+    `bars` (the normalised current history) feeds every branch of a splice
+    (contract summaries, crossovers, stitching, roll legs). It is persisted
+    (memory, spilling to disk) so the de-duplication of stored loads runs once
+    per job instead of once per branch; a lost block is recomputed from its
+    lineage. With `materialize=True` it is instead written once under the
+    shared folder and read back, which also cuts the lineage.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False, persist: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.materialize = materialize
+        self.persist = persist
         self._splices: dict[tuple[str, ...], Splice] = {}
 
     def path(self, name: str) -> str:
@@ -61,7 +65,7 @@ class Inputs:
     def bars(self) -> DataFrame:
         b = B.normalize_bars(self.current)
         if not self.materialize:
-            return b
+            return b.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else b
         from contango.session import run_dir
         path = run_dir(self.spark, "bars")
         b.write.parquet(path)

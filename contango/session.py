@@ -53,3 +53,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of `df` into the shared folder, cutting its lineage.
+
+    Used for the small contract-level tables that several branches of a plan
+    read (one row per contract and rule), so their folds and windows run once
+    and a lost executor does not replay them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -2,10 +2,12 @@
 
 A response body is one contract's full history as CSV: a header line
 (`Date,Open,High,Low,Last,Change,Settle,Volume` plus an open-interest column
-whose name varies, or none), then one line per trading day. Bodies are parsed
-with built-in string and array expressions inside each row, so no Python runs
-per line and a large body never leaves its task. Fields are bound by
-position: the ninth field is open interest whatever its header says.
+whose name varies, or none), then one line per trading day. Bodies are
+exploded into line rows inside the task that read them; every check and every
+field is a plain column expression (whole-stage code generation, no Python).
+A download's verdict is the partial aggregation of its line flags, so only
+one small row per download crosses the shuffle. Fields are bound by position:
+the ninth is open interest whatever its header says.
 """
 
 from __future__ import annotations
@@ -23,76 +25,106 @@ REASONS = ("no_response", "http_error", "not_csv", "malformed")
 
 PARSED_COLUMNS = ["code", "trade_date", *RAW_MEASURES, "fetch_id"]
 
+# Largest field count of a valid line: date, seven measures, open interest.
+MAX_FIELDS = 9
 
-def _lines() -> Column:
-    """Body lines without their CR; the element after the final line end is dropped later."""
-    return F.transform(F.split(F.col("body"), "\n", -1), lambda l: F.regexp_replace(l, "\r\\z", ""))
 
+def body_lines(downloads: DataFrame) -> DataFrame:
+    """One row per line of every answered body: fetch_id, code, line number `ln`, flags and fields.
+
+    `is_tail` marks the text after the last line end: empty when the body
+    ends with a line end, a cut-off line otherwise.
+    """
+    parts = F.split(F.col("body"), "\n", -1)
+    lines = downloads.where(F.col("body").isNotNull() & (F.col("http_status") == 200)).select(
+        "fetch_id", "code", F.size(parts).alias("_n"), F.posexplode(parts).alias("ln", "raw"))
+    line = F.regexp_replace("raw", "\r\\z", "")
+    fields = F.split(line, ",", -1)
+    return lines.select(
+        "fetch_id", "code", "ln", "raw",
+        line.alias("line"),
+        (F.col("ln") == 0).alias("is_header"),
+        (F.col("ln") == F.col("_n") - 1).alias("is_tail"),
+        fields.alias("f"),
+        F.size(fields).alias("nf"),
+    )
+
+
+def _field_ok(pos: int) -> Column:
+    v = F.get(F.col("f"), pos)
+    return v.isNull() | (v == F.lit("")) | v.try_cast("double").isNotNull()
 
-def _field_ok(v: Column) -> Column:
-    return (v == F.lit("")) | v.try_cast("double").isNotNull()
 
+def _line_ok() -> Column:
+    date = F.get(F.col("f"), 0)
+    ok = date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z") & F.try_to_date(date, "yyyy-MM-dd").isNotNull()
+    for pos in range(1, MAX_FIELDS):
+        ok = ok & _field_ok(pos)
+    return ok
 
-def with_body_checks(downloads: DataFrame) -> DataFrame:
-    """Adds `_fields` (data lines split into fields), `_nf` (header field count) and `reason` (NULL when valid)."""
-    df = downloads.withColumns({"_lines": _lines()})
-    df = df.withColumns({"_nf": F.size(F.split(F.get(F.col("_lines"), 0), ",", -1))})
-    header_ok = F.get(F.col("_lines"), 0).startswith(HEADER_PREFIX) & F.col("_nf").isin(8, 9)
-    ends_ok = F.col("body").endswith("\n")
-    data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 2, F.lit(0)))
-    df = df.withColumn("_fields", F.transform(data, lambda l: F.split(l, ",", -1)))
 
-    def line_ok(f: Column) -> Column:
-        date = F.get(f, 0)
-        return (
-            (F.size(f) == F.col("_nf"))
-            & date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z")
-            & F.try_to_date(date, "yyyy-MM-dd").isNotNull()
-            & F.forall(F.slice(f, 2, F.greatest(F.size(f) - 1, F.lit(1))), _field_ok)
-        )
+def download_verdicts(downloads: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Every download with `reason` (NULL when its body is usable) and `nf`, its header's field count.
 
+    Reasons, first that applies: no_response (no status), http_error (status
+    not 200), not_csv (first line is not the expected header), malformed
+    (wrong field count, bad date or number, or no final line end).
+    """
+    lines = body_lines(downloads) if lines is None else lines
+    data = ~F.col("is_header") & ~F.col("is_tail")
+    per_body = lines.groupBy("fetch_id").agg(
+        F.max(F.when(F.col("is_header"), F.col("line").startswith(HEADER_PREFIX) & F.col("nf").isin(8, 9)))
+        .alias("header_ok"),
+        F.max(F.when(F.col("is_header"), F.col("nf"))).alias("nf"),
+        F.max(F.when(F.col("is_tail") & ~F.col("is_header"), F.col("raw") == F.lit(""))).alias("ends_ok"),
+        F.min(F.when(data, F.col("nf"))).alias("min_nf"),
+        F.max(F.when(data, F.col("nf"))).alias("max_nf"),
+        F.min(F.when(data, _line_ok().cast("int"))).alias("lines_ok"),
+    )
+    v = downloads.select("fetch_id", "code", "requested_at", "http_status", F.col("body").isNull().alias("_no_body"))
+    v = v.join(per_body, "fetch_id", "left")
+    same_width = (F.coalesce(F.col("min_nf"), F.col("nf")) == F.col("nf")) & (
+        F.coalesce(F.col("max_nf"), F.col("nf")) == F.col("nf"))
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("no_response"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.col("body").isNull() | ~header_ok, F.lit("not_csv"))
-        .when(~ends_ok | ~F.forall("_fields", line_ok), F.lit("malformed"))
+        .when(F.col("_no_body") | ~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("not_csv"))
+        .when(~F.coalesce(F.col("ends_ok"), F.lit(False)) | ~same_width
+              | (F.coalesce(F.col("lines_ok"), F.lit(1)) == 0), F.lit("malformed"))
     )
-    return df.withColumn("reason", reason).drop("_lines")
+    return v.select("fetch_id", "code", "requested_at", "http_status", reason.alias("reason"), "nf")
 
 
 def quarantine_downloads(downloads: DataFrame) -> DataFrame:
     """Downloads whose body cannot be used as bars, with the first reason that applies."""
-    return with_body_checks(downloads).where(F.col("reason").isNotNull()).select(
+    return download_verdicts(downloads).where(F.col("reason").isNotNull()).select(
         "fetch_id", "code", "http_status", "reason")
 
 
-def latest_valid_downloads(checked: DataFrame) -> DataFrame:
-    """Per code, the valid download with the latest request (ties: greater fetch_id).
+def latest_valid_downloads(verdicts: DataFrame) -> DataFrame:
+    """Per code, the valid download with the latest request (ties: greater fetch_id): code, fetch_id, requested_at."""
+    valid = verdicts.where(F.col("reason").isNull())
+    best = F.max_by(F.struct("fetch_id", "requested_at"), F.struct("requested_at", "fetch_id"))
+    return valid.groupBy("code").agg(best.alias("b")).select("code", "b.fetch_id", "b.requested_at")
 
-    The choice is made on (code, requested_at, fetch_id) only, so response
-    bodies are not shuffled for it; the chosen ids are semi-joined back.
-    """
-    valid = checked.where(F.col("reason").isNull())
-    chosen = valid.groupBy("code").agg(
-        F.max_by("fetch_id", F.struct("requested_at", "fetch_id")).alias("fetch_id"))
-    return valid.join(chosen, ["code", "fetch_id"], "left_semi")
 
+def parse_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Bars of the chosen downloads: code, trade_date, the eight measures by position, fetch_id.
 
-def parse_bodies(checked_valid: DataFrame) -> DataFrame:
-    """One row per data line of each body: code, trade_date, the eight measures by position, fetch_id.
-
-    Empty fields become NULL; a literal NaN stays NaN. A file with eight fields
-    has no open interest.
+    Empty fields become NULL; a literal NaN stays NaN; a file of eight fields
+    has no open interest. The chosen table has one row per contract and is
+    broadcast under Spark's size threshold.
     """
-    lines = checked_valid.select("code", "fetch_id", "_nf", F.explode("_fields").alias("f"))
+    data = lines.where(~F.col("is_header") & ~F.col("is_tail")).join(
+        chosen.select("fetch_id"), "fetch_id", "left_semi")
 
     def num(pos: int) -> Column:
         v = F.get(F.col("f"), pos)
         return F.when(v != F.lit(""), v.try_cast("double"))
 
     cols = {m: num(i + 1) for i, m in enumerate(RAW_MEASURES[:-1])}
-    cols["open_interest"] = F.when(F.col("_nf") == 9, num(8))
-    return lines.select(
+    cols["open_interest"] = F.when(F.col("nf") == 9, num(8))
+    return data.select(
         "code", F.to_date(F.get(F.col("f"), 0), "yyyy-MM-dd").alias("trade_date"),
         *[cols[m].alias(m) for m in RAW_MEASURES], "fetch_id",
     )
@@ -100,12 +132,14 @@ def parse_bodies(checked_valid: DataFrame) -> DataFrame:
 
 def read_contract_bars(downloads: DataFrame) -> DataFrame:
     """Bars of each code's latest valid download; invalid bodies are skipped (see `quarantine_downloads`)."""
-    return parse_bodies(latest_valid_downloads(with_body_checks(downloads))).select(*PARSED_COLUMNS)
+    lines = body_lines(downloads)
+    chosen = latest_valid_downloads(download_verdicts(downloads, lines))
+    return parse_lines(lines, chosen).select(*PARSED_COLUMNS)
 
 
 def valid_download_codes(downloads: DataFrame) -> DataFrame:
     """Codes that have at least one valid download."""
-    return with_body_checks(downloads).where(F.col("reason").isNull()).select("code").distinct()
+    return download_verdicts(downloads).where(F.col("reason").isNull()).select("code").distinct()
 
 
 def resume_refresh(selected: DataFrame, downloads: DataFrame) -> DataFrame:

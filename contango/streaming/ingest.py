@@ -75,29 +75,31 @@ class ContractUpsert:
         return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.state_root}/batch={max(earlier)}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        checked = V.with_body_checks(batch).persist()
+        batch = batch.persist()
         try:
-            (checked.where(F.col("reason").isNotNull())
+            lines = V.body_lines(batch)
+            verdicts = V.download_verdicts(batch, lines).persist()
+            (verdicts.where(F.col("reason").isNotNull())
              .select("fetch_id", "code", "http_status", "reason")
              .write.mode("overwrite").parquet(f"{self.quarantine_root}/batch={batch_id}"))
-            newest = V.latest_valid_downloads(checked)
+            newest = V.latest_valid_downloads(verdicts)
             state = self._state_before(batch_id)
             newer = newest.alias("n").join(state.alias("s"), "code", "left").where(
                 F.col("s.fetch_id").isNull()
                 | (F.struct("n.requested_at", "n.fetch_id") > F.struct("s.requested_at", "s.fetch_id"))
-            ).select("n.*")
-            rows = V.parse_bodies(newer)
+            ).select("code", "n.fetch_id", "n.requested_at")
+            rows = V.parse_lines(lines, newer)
             cols = [*schemas.RAW_COLUMNS, *(["fetch_id"] if self.keep_fetch else [])]
             out = rows.select(*cols)
             if "symbol" in self.partition_by:
                 out = out.withColumn("symbol", root_of("code"))
             (out.repartition(*self.partition_by).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.target))
-            applied = newer.select("code", "requested_at", "fetch_id")
-            new_state = state.join(applied.select("code"), "code", "left_anti").unionByName(applied)
+            new_state = state.join(newer.select("code"), "code", "left_anti").unionByName(newer)
             new_state.write.mode("overwrite").parquet(f"{self.state_root}/batch={batch_id}")
+            verdicts.unpersist()
         finally:
-            checked.unpersist()
+            batch.unpersist()
 
 
 def run_until_caught_up(stream: DataFrame, sink: ContractUpsert, checkpoint: str) -> None:
