@@ -13,18 +13,21 @@ from contango.operators import bars as B
 from contango.operators import catalog as C
 from contango.operators.splice import Splice
 from contango.schemas import MEASURE_COLUMNS, ROLL_RULES
+from contango.session import run_dir
 from contango.sources import tables as T
 
 
 class Inputs:
     """Tables stored as `<data_dir>/<name>.parquet`, with the shared derived frames.
 
-    `bars` (the normalised current history) feeds every branch of a splice
-    (contract summaries, crossovers, stitching, roll legs). It is persisted
-    (memory, spilling to disk) so the de-duplication of stored loads runs once
-    per job instead of once per branch; a lost block is recomputed from its
-    lineage. With `materialize=True` it is instead written once under the
-    shared folder and read back, which also cuts the lineage.
+    `bars` is the normalised current history, left lazy so that narrow jobs
+    (one contract, one column) keep their filters and projections at the scan.
+    `splice_bars` is the same table as a splice reads it from several branches
+    (contract summaries, crossovers, stitching, roll legs): persisted (memory,
+    spilling to disk) so the de-duplication of stored loads runs once per job;
+    a lost block is recomputed from its lineage. With `materialize=True` it is
+    instead written once under the shared folder and read back, which also
+    cuts the lineage.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False, persist: bool = True):
@@ -63,13 +66,16 @@ class Inputs:
 
     @cached_property
     def bars(self) -> DataFrame:
-        b = B.normalize_bars(self.current)
-        if not self.materialize:
-            return b.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else b
-        from contango.session import run_dir
-        path = run_dir(self.spark, "bars")
-        b.write.parquet(path)
-        return self.spark.read.schema(b.schema).parquet(path)
+        return B.normalize_bars(self.current)
+
+    @cached_property
+    def splice_bars(self) -> DataFrame:
+        b = self.bars
+        if self.materialize:
+            path = run_dir(self.spark, "bars")
+            b.write.parquet(path)
+            return self.spark.read.schema(b.schema).parquet(path)
+        return b.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else b
 
     @cached_property
     def spec(self) -> DataFrame:
@@ -82,7 +88,7 @@ class Inputs:
     def splice(self, rules=ROLL_RULES) -> Splice:
         key = tuple(rules)
         if key not in self._splices:
-            self._splices[key] = Splice(self.bars, self.chain, key)
+            self._splices[key] = Splice(self.splice_bars, self.chain, key)
         return self._splices[key]
 
     @cached_property

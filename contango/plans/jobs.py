@@ -75,7 +75,7 @@ def report_package(inp: Inputs, bars: DataFrame) -> DataFrame:
 def combined_report(inp: Inputs, root: str, run_date=None) -> DataFrame:
     """The daily package saved under its run date; a rerun replaces only that date."""
     run_date = inp.as_of(run_date)
-    package = report_package(inp, inp.bars)
+    package = report_package(inp, inp.splice_bars)
     return S.write_chart_package(package, f"{root}/reports", run_date)
 
 

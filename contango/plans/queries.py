@@ -211,7 +211,7 @@ def combined_report(spark: SparkSession, data_dir: str, run_date=None) -> DataFr
 def write_chart_package(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     """The daily report saved per run date and symbol."""
     inp = Inputs(spark, data_dir)
-    package = J.report_package(inp, inp.bars)
+    package = J.report_package(inp, inp.splice_bars)
     return S.write_chart_package(package, f"{run_dir(spark, 'package')}/reports", inp.as_of(run_date),
                                  by_symbol=True)
 
