@@ -61,10 +61,10 @@ FROM (SELECT *, unnest(generate_series(1, length(priced_cycle))) AS pos
 """
 
 # The splice of every symbol and rule, as a chain of CTEs; queries append a final SELECT.
-SPLICE_CTES = f"""
+SPLICE_CTES_TEMPLATE = """
 WITH RECURSIVE
-b AS ({NORMALIZE_BARS_SQL}),
-chain AS ({CONTRACT_CHAIN_SQL}),
+b AS ({bars}),
+chain AS ({CHAIN}),
 life AS (SELECT code, min(trade_date) AS first_date, max(trade_date) AS last_date FROM b GROUP BY code),
 cc AS (
   SELECT ch.symbol, ch.seq AS chain_seq,
@@ -204,8 +204,8 @@ report AS (
 """
 
 
-def _splice(select: str) -> str:
-    return SPLICE_CTES + select
+def _splice(select: str, bars: str = NORMALIZE_BARS_SQL) -> str:
+    return SPLICE_CTES_TEMPLATE.replace("{bars}", bars).replace("{CHAIN}", CONTRACT_CHAIN_SQL) + select
 
 
 # EMA of close with span 20 and at least 20 closes: the weighted recursion over row positions.
@@ -413,3 +413,181 @@ ORACLE_SQL: dict[str, str] = {
                  || 'Roll: open_interest'
         FROM report r JOIN ({CHAIN_SPEC_SQL}) sp USING (symbol) GROUP BY r.symbol, sp.name"""),
 }
+
+
+# Vendor responses: lines, one verdict per download, and the bars of each code's newest valid one.
+_HEADER = "Date,Open,High,Low,Last,Change,Settle,Volume"
+
+DOWNLOAD_CTES = f"""
+dl_lines AS (
+  SELECT fetch_id, code, n, ln, raw,
+         CASE WHEN suffix(raw, chr(13)) THEN left(raw, length(raw) - 1) ELSE raw END AS line
+  FROM (SELECT fetch_id, code, len(parts) AS n, unnest(parts) AS raw, unnest(range(len(parts))) AS ln
+        FROM (SELECT *, string_split(body, chr(10)) AS parts FROM downloads
+              WHERE http_status = 200 AND body IS NOT NULL))
+),
+dl_fields AS (SELECT *, string_split(line, ',') AS f, len(string_split(line, ',')) AS nf FROM dl_lines),
+dl_body AS (
+  SELECT fetch_id,
+         bool_or(ln = 0 AND starts_with(line, '{_HEADER}') AND nf IN (8, 9)) AS header_ok,
+         max(CASE WHEN ln = 0 THEN nf END) AS nf,
+         bool_or(ln = n - 1 AND ln > 0 AND raw = '') AS ends_ok,
+         min(CASE WHEN ln > 0 AND ln < n - 1 THEN nf END) AS min_nf,
+         max(CASE WHEN ln > 0 AND ln < n - 1 THEN nf END) AS max_nf,
+         coalesce(bool_and(CASE WHEN ln > 0 AND ln < n - 1 THEN
+             regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(f[1] AS DATE) IS NOT NULL
+             AND list_bool_and(list_transform(f[2:], lambda v: v = '' OR TRY_CAST(v AS DOUBLE) IS NOT NULL)) END), true)
+           AS lines_ok
+  FROM dl_fields GROUP BY fetch_id
+),
+verdicts AS (
+  SELECT d.fetch_id, d.code, d.requested_at, d.http_status, b.nf,
+         CASE WHEN d.http_status IS NULL THEN 'no_response'
+              WHEN d.http_status <> 200 THEN 'http_error'
+              WHEN d.body IS NULL OR NOT coalesce(b.header_ok, false) THEN 'not_csv'
+              WHEN NOT coalesce(b.ends_ok, false) OR coalesce(b.min_nf, b.nf) <> b.nf OR coalesce(b.max_nf, b.nf) <> b.nf
+                   OR NOT b.lines_ok THEN 'malformed' END AS reason
+  FROM downloads d LEFT JOIN dl_body b ON b.fetch_id = d.fetch_id
+),
+chosen AS (
+  SELECT code, fetch_id FROM verdicts WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY requested_at DESC, fetch_id DESC) = 1
+),
+incoming AS (
+  SELECT l.code, CAST(l.f[1] AS DATE) AS trade_date,
+         TRY_CAST(nullif(l.f[2], '') AS DOUBLE) AS open, TRY_CAST(nullif(l.f[3], '') AS DOUBLE) AS high,
+         TRY_CAST(nullif(l.f[4], '') AS DOUBLE) AS low, TRY_CAST(nullif(l.f[5], '') AS DOUBLE) AS "last",
+         TRY_CAST(nullif(l.f[6], '') AS DOUBLE) AS change, TRY_CAST(nullif(l.f[7], '') AS DOUBLE) AS settle,
+         TRY_CAST(nullif(l.f[8], '') AS DOUBLE) AS volume,
+         CASE WHEN l.nf = 9 THEN TRY_CAST(nullif(l.f[9], '') AS DOUBLE) END AS open_interest, l.fetch_id
+  FROM dl_fields l JOIN chosen c ON c.fetch_id = l.fetch_id
+  WHERE l.ln > 0 AND l.ln < l.n - 1
+)
+"""
+
+_RAW = 'code, trade_date, open, high, low, "last", change, settle, volume, open_interest'
+
+# The store after an update refresh: selected contracts with a valid download carry its rows only.
+REFRESHED_STORE_SQL = f"""
+WITH {DOWNLOAD_CTES},
+cur AS ({CURRENT_BARS_SQL}),
+sel AS (SELECT code FROM ({_SELECTED}) s WHERE mode = 'update'),
+refreshed AS (SELECT DISTINCT code FROM incoming WHERE code IN (SELECT code FROM sel))
+SELECT {_RAW} FROM cur WHERE code NOT IN (SELECT code FROM refreshed)
+UNION ALL
+SELECT {_RAW} FROM incoming WHERE code IN (SELECT code FROM refreshed)
+"""
+
+# The newest valid file of every code that has one, other codes as stored.
+STREAMED_STORE_SQL = f"""
+WITH {DOWNLOAD_CTES},
+cur AS ({CURRENT_BARS_SQL})
+SELECT {_RAW} FROM cur WHERE code NOT IN (SELECT code FROM incoming)
+UNION ALL
+SELECT {_RAW} FROM incoming
+"""
+
+FULL_LOAD_SQL = f"""
+WITH {DOWNLOAD_CTES},
+cur AS ({CURRENT_BARS_SQL}),
+sel AS (SELECT code FROM ({_SELECTED}) s WHERE mode = 'full')
+SELECT {_RAW} FROM incoming WHERE code IN (SELECT code FROM sel)
+UNION ALL
+SELECT {_RAW} FROM cur WHERE code IN (SELECT code FROM sel) AND code NOT IN (SELECT code FROM incoming)
+"""
+
+
+def _panel_ctes(source: str, key: list[str]) -> str:
+    """CTE `panels`: daily, weekly and monthly rows of `source` per `key` with EMA, last 80, x, ticks, labels."""
+    k = ", ".join(key)
+    kt = key + ["timeframe"]
+    kts = ", ".join(kt)
+    return (_period_ctes(source, key, "weekly", "wk") + _period_ctes(source, key, "monthly", "mo") + f""",
+tf_rows AS (
+  SELECT {k}, 'daily' AS timeframe, trade_date, open, high, low, close, volume, open_interest FROM {source}
+  UNION ALL SELECT {k}, 'weekly', period_end, open, high, low, close, volume, open_interest FROM wk
+  UNION ALL SELECT {k}, 'monthly', period_end, open, high, low, close, volume, open_interest FROM mo
+)""" + _ema_ctes("tf_rows", kt) + f""",
+kept AS (
+  SELECT t.*, e.ema FROM tf_rows t JOIN ema_out e USING ({kts}, trade_date)
+  QUALIFY row_number() OVER (PARTITION BY {kts} ORDER BY trade_date DESC) <= 80
+),
+panels AS (
+  SELECT {kts}, CAST(row_number() OVER (PARTITION BY {kts} ORDER BY trade_date) - 1 AS INTEGER) AS x,
+         trade_date, open, high, low, close, volume, open_interest, ema,
+         CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN close >= open END AS is_up,
+         CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN least(open, close) END AS body_low,
+         CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN greatest(open, close) END AS body_high,
+         (row_number() OVER (PARTITION BY {kts} ORDER BY trade_date) - 1) % 11 = 0 AS is_tick,
+         CASE timeframe WHEN 'daily' THEN strftime(trade_date, '%b %-d')
+                        WHEN 'weekly' THEN strftime(trade_date, '%b %y''')
+                        ELSE strftime(trade_date, '%b %Y') END AS label
+  FROM kept
+)
+""")
+
+
+_PANEL_COLS = ("timeframe, x, trade_date, open, high, low, close, volume, open_interest, ema, is_up, body_low, "
+               "body_high, is_tick, label")
+
+_PACKAGE_SELECT = f"""
+SELECT p.symbol, i.ordinal AS page,
+       sp.name || ' (' || p.symbol || ')' || chr(10) || strftime(a.as_of, '%m/%-d/%y') || chr(10)
+         || 'Roll: open_interest' AS title, {", ".join("p." + c.strip() for c in _PANEL_COLS.split(","))}
+FROM panels p JOIN instruments i ON i.symbol = p.symbol
+JOIN ({CHAIN_SPEC_SQL}) sp ON sp.symbol = p.symbol
+JOIN (SELECT symbol, max(trade_date) AS as_of FROM report GROUP BY symbol) a ON a.symbol = p.symbol
+"""
+
+CHART_PACKAGE_SQL = _splice(_panel_ctes("report", ["symbol"]) + _PACKAGE_SELECT)
+
+
+def _with_run_date(sql_select: str) -> str:
+    return f"SELECT DATE '{AS_OF}' AS run_date, * FROM ({sql_select})"
+
+
+_REFRESHED_BARS = f"""
+SELECT substr(code, 1, length(code) - 5) AS symbol, code, substr(code, length(code) - 4, 1) AS month_code,
+       CAST(right(code, 4) AS INTEGER) AS year, trade_date,
+       {_nan('open')} AS open, {_nan('high')} AS high, {_nan('low')} AS low,
+       coalesce({_nan('"last"')}, {_nan('settle')}) AS close,
+       {_nan('volume')} AS volume, {_nan('open_interest')} AS open_interest
+FROM ({REFRESHED_STORE_SQL}) st
+WHERE {_SHAPE.format(c='code')}
+"""
+
+ORACLE_SQL.update({
+    "read_contract_bars": f"WITH {DOWNLOAD_CTES} SELECT * FROM incoming",
+    "stream_download_ingest": f"WITH {DOWNLOAD_CTES} SELECT * FROM incoming",
+    "quarantine_downloads": f"WITH {DOWNLOAD_CTES} SELECT fetch_id, code, http_status, reason FROM verdicts "
+                            "WHERE reason IS NOT NULL",
+    "resume_refresh": f"""
+        WITH {DOWNLOAD_CTES}
+        SELECT s.symbol, s.code, CAST(count(d.fetch_id) AS BIGINT) AS attempts,
+               arg_max(d.http_status, (d.requested_at, d.fetch_id)) AS last_status
+        FROM ({_SELECTED}) s LEFT JOIN downloads d ON d.code = s.code
+        WHERE s.mode = 'update' AND s.code NOT IN (SELECT code FROM verdicts WHERE reason IS NULL)
+        GROUP BY s.symbol, s.code""",
+    "write_contract_bars": f"SELECT {_RAW}, substr(code, 1, length(code) - 5) AS symbol FROM ({CURRENT_BARS_SQL}) c",
+    "refresh_contract_bars": REFRESHED_STORE_SQL,
+    "update_load": REFRESHED_STORE_SQL,
+    "stream_refresh_store": STREAMED_STORE_SQL,
+    "full_history_load": FULL_LOAD_SQL,
+    "publish_reference_tables": """
+        SELECT 'instruments' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM instruments
+        UNION ALL SELECT 'contract_catalog', CAST(count(*) AS BIGINT) FROM contract_catalog""",
+    "chart_panels": _splice(_panel_ctes("report", ["symbol"]) + f"SELECT symbol, {_PANEL_COLS} FROM panels"),
+    "chart_package": CHART_PACKAGE_SQL,
+    "combined_report": _splice(_panel_ctes("report", ["symbol"]) + _with_run_date(_PACKAGE_SELECT)),
+    "write_chart_package": _splice(_panel_ctes("report", ["symbol"]) + _with_run_date(_PACKAGE_SELECT)),
+    "daily_email_update": _splice(_panel_ctes("report", ["symbol"]) + _with_run_date(_PACKAGE_SELECT),
+                                  bars=_REFRESHED_BARS),
+    "variant_report": _splice(_panel_ctes("variants", ["symbol", "roll_rule", "backadjusted"]) + f"""
+        SELECT p.roll_rule, p.backadjusted, p.symbol,
+               CAST(CASE p.roll_rule WHEN 'expiration' THEN 0 WHEN 'open_interest' THEN 2 ELSE 4 END
+                    + CASE WHEN p.backadjusted THEN 1 ELSE 0 END AS INTEGER) AS page,
+               sp.name || ' (' || p.symbol || ') ' || chr(10) || ' Roll: ' || p.roll_rule
+                 || CASE WHEN p.backadjusted THEN ', backadjusted' ELSE '' END AS title,
+               {", ".join("p." + c.strip() for c in _PANEL_COLS.split(","))}
+        FROM panels p JOIN ({CHAIN_SPEC_SQL}) sp ON sp.symbol = p.symbol"""),
+})
