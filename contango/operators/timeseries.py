@@ -56,33 +56,34 @@ def aggregate_periods(series: DataFrame, key: list[str], timeframe: str) -> Data
 def fill_empty_periods(periods: DataFrame, key: list[str], timeframe: str) -> DataFrame:
     """Adds the periods without bars between a series' first and last period.
 
-    Each period row emits the empty periods up to the next non-empty one
-    (`lead` over the series), so no calendar table or join is needed. Empty
-    periods have NULL prices and open interest, volume 0 and `is_empty` true.
+    Each period row emits itself followed by the empty periods up to the next
+    non-empty one (`lead` over the series), in one pass: no calendar table,
+    join or union. Empty periods have NULL prices and open interest, volume 0
+    and `is_empty` true.
     """
     w = Window.partitionBy(*key).orderBy("period_end")
     nxt = F.lead("period_end").over(w)
-    with_next = periods.select(*key, "period_end", nxt.alias("_next"))
+    pe = F.col("period_end")
     if timeframe == "weekly":
-        start, stop = F.date_add("period_end", 7), F.date_sub("_next", 7)
+        start, stop = F.date_add(pe, 7), F.date_sub("_next", 7)
         gap = F.sequence(start, stop, F.expr("INTERVAL 7 DAYS"))
-        has_gap = F.col("_next") > F.date_add("period_end", 7)
-        fix = F.col("_p")
+        has_gap = F.col("_next") > F.date_add(pe, 7)
     else:
-        start = F.add_months(F.trunc("period_end", "month"), 1)
+        start = F.add_months(F.trunc(pe, "month"), 1)
         stop = F.add_months(F.trunc("_next", "month"), -1)
-        gap = F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))
+        gap = F.transform(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")), lambda d: F.last_day(d))
         has_gap = stop >= start
-        fix = F.last_day("_p")
-    empties = (
-        with_next.where(F.col("_next").isNotNull() & has_gap)
-        .select(*key, F.explode(gap).alias("_p"))
-        .select(*key, fix.alias("period_end"),
-                *[F.lit(None).cast("double").alias(c) for c in ["open", "high", "low", "close"]],
-                F.lit(0.0).alias("volume"), F.lit(None).cast("double").alias("open_interest"),
-                F.lit(True).alias("is_empty"))
+    ends = F.concat(F.array(pe), F.when(F.col("_next").isNotNull() & has_gap, gap)
+                    .otherwise(F.array().cast("array<date>")))
+    rows = periods.withColumn("_next", nxt).withColumn("_p", F.explode(ends))
+    empty = F.col("_p") != pe
+    return rows.select(
+        *key, F.col("_p").alias("period_end"),
+        *[F.when(~empty, F.col(c)).alias(c) for c in ["open", "high", "low", "close"]],
+        F.when(empty, F.lit(0.0)).otherwise(F.col("volume")).alias("volume"),
+        F.when(~empty, F.col("open_interest")).alias("open_interest"),
+        empty.alias("is_empty"),
     )
-    return periods.withColumn("is_empty", F.lit(False)).unionByName(empties)
 
 
 def period_bars(series: DataFrame, key: list[str], timeframe: str) -> DataFrame:

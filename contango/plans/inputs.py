@@ -91,15 +91,20 @@ class Inputs:
             self._splices[key] = Splice(self.splice_bars, self.chain, key)
         return self._splices[key]
 
+    def _series(self, df: DataFrame) -> DataFrame:
+        """Series are read by the daily, weekly and monthly branches of a report; one row per series and
+        date (bounded by the calendar), persisted so the splice runs once."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+
     @cached_property
     def report_series(self) -> DataFrame:
         """The report's series: open-interest roll, unadjusted; key `symbol`."""
         s = self.splice(("open_interest",)).continuous(False)
-        return s.select("symbol", "trade_date", "code", *MEASURE_COLUMNS)
+        return self._series(s.select("symbol", "trade_date", "code", *MEASURE_COLUMNS))
 
     @cached_property
     def variants(self) -> DataFrame:
-        return self.splice().variants()
+        return self._series(self.splice().variants())
 
     @cached_property
     def run_date(self) -> dt.date:

@@ -56,11 +56,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df):
-    """Reliable checkpoint of `df` into the shared folder, cutting its lineage.
+    """Writes `df` as Parquet below the shared folder and returns it read back, cutting its lineage.
 
     Used for the small contract-level tables that several branches of a plan
     read (one row per contract and rule), so their folds and windows run once
-    and a lost executor does not replay them.
+    and a lost executor does not replay them. Unlike `DataFrame.checkpoint`,
+    which computes an unpersisted plan twice (once to count, once to save),
+    this runs one job and keeps the table columnar.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
