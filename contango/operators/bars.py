@@ -67,3 +67,28 @@ def contract_lifetimes(bars: DataFrame) -> DataFrame:
         F.count("open_interest").alias("bars_with_oi"),
         F.count("close").alias("bars_with_close"),
     ).select("code", "symbol", "first_date", "last_date", "bars", "bars_with_oi", "bars_with_close")
+
+
+def store_loads(daily_bars: DataFrame) -> DataFrame:
+    """Load history of each stored contract, to audit the store before a refresh.
+
+    Per code: number of loads, latest load time, rows of the latest load
+    (`current_rows`, equal to its `current_bars` rows), dates held only by
+    earlier loads (`dropped_dates`, which the current history loses) and
+    rows written more than once within a load (`repeated_rows`). Every step
+    is a partial aggregation; no load is collected into one task.
+    """
+    per_row = daily_bars.groupBy("code", "loaded_at", "trade_date").agg(F.count(F.lit(1)).alias("_copies"))
+    per_date = per_row.groupBy("code", "trade_date").agg(
+        F.max("loaded_at").alias("_last_seen"), F.sum(F.col("_copies") - 1).alias("_repeats"))
+    per_code = per_row.groupBy("code").agg(
+        F.count_distinct("loaded_at").alias("loads"), F.max("loaded_at").alias("latest_load"))
+    joined = per_date.join(per_code, "code")
+    return joined.groupBy("code", "loads", "latest_load").agg(
+        F.count(F.when(F.col("_last_seen") == F.col("latest_load"), 1)).alias("current_rows"),
+        F.count(F.when(F.col("_last_seen") < F.col("latest_load"), 1)).alias("dropped_dates"),
+        F.sum("_repeats").alias("repeated_rows"),
+    ).select("code", F.col("loads").cast("bigint").alias("loads"), "latest_load",
+             F.col("current_rows").cast("bigint").alias("current_rows"),
+             F.col("dropped_dates").cast("bigint").alias("dropped_dates"),
+             F.col("repeated_rows").cast("bigint").alias("repeated_rows"))

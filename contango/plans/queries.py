@@ -123,6 +123,11 @@ def contract_history(spark: SparkSession, data_dir: str, code: str = "ZRZ2026")
     return B.contract_history(Inputs(spark, data_dir).bars, code)
 
 
+def store_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored contract: loads, latest load, current rows, dates dropped by later loads, repeated rows."""
+    return B.store_loads(Inputs(spark, data_dir).daily_bars)
+
+
 def contract_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract: first and last bar, bar count, bars with open interest and with a close."""
     return B.contract_lifetimes(Inputs(spark, data_dir).bars)

@@ -591,3 +591,18 @@ ORACLE_SQL.update({
                {", ".join("p." + c.strip() for c in _PANEL_COLS.split(","))}
         FROM panels p JOIN ({CHAIN_SPEC_SQL}) sp ON sp.symbol = p.symbol"""),
 })
+
+# Load history per stored contract.
+STORE_LOADS_SQL = """
+WITH per_row AS (SELECT code, loaded_at, trade_date, count(*) AS copies FROM daily_bars GROUP BY ALL),
+per_code AS (SELECT code, count(DISTINCT loaded_at) AS loads, max(loaded_at) AS latest_load FROM per_row GROUP BY code),
+per_date AS (SELECT code, trade_date, max(loaded_at) AS last_seen, sum(copies - 1) AS repeats FROM per_row GROUP BY ALL)
+SELECT c.code, CAST(c.loads AS BIGINT) AS loads, c.latest_load,
+       CAST(count(*) FILTER (WHERE d.last_seen = c.latest_load) AS BIGINT) AS current_rows,
+       CAST(count(*) FILTER (WHERE d.last_seen < c.latest_load) AS BIGINT) AS dropped_dates,
+       CAST(sum(d.repeats) AS BIGINT) AS repeated_rows
+FROM per_code c JOIN per_date d ON d.code = c.code
+GROUP BY c.code, c.loads, c.latest_load
+"""
+
+ORACLE_SQL["store_loads"] = STORE_LOADS_SQL

@@ -70,3 +70,10 @@ def test_adjustment_laws(spark, sf001):
     last = v.groupBy("symbol", "roll_rule", "backadjusted").agg(F.max_by("close", "trade_date").alias("c"))
     pivot = last.groupBy("symbol", "roll_rule").agg(F.collect_set("c").alias("cs"))
     assert pivot.where(F.size("cs") > 1).count() == 0
+
+
+def test_store_loads_accounts_for_current_rows(spark, sf001):
+    loads = Q.store_loads(spark, sf001)
+    total = loads.agg(F.sum("current_rows")).first()[0]
+    assert total == Q.current_bars(spark, sf001).count()
+    assert loads.where("loads > 1").count() > 0
