@@ -13,7 +13,7 @@ from contango.operators import bars as B
 from contango.operators import catalog as C
 from contango.operators.splice import Splice
 from contango.schemas import MEASURE_COLUMNS, ROLL_RULES
-from contango.session import run_dir
+from contango.session import input_bytes, run_dir
 from contango.sources import tables as T
 
 
@@ -23,18 +23,24 @@ class Inputs:
     `bars` is the normalised current history, left lazy so that narrow jobs
     (one contract, one column) keep their filters and projections at the scan.
     `splice_bars` is the same table as a splice reads it from several branches
-    (contract summaries, crossovers, stitching, roll legs): persisted (memory,
-    spilling to disk) so the de-duplication of stored loads runs once per job;
-    a lost block is recomputed from its lineage. With `materialize=True` it is
-    instead written once under the shared folder and read back, which also
-    cuts the lineage.
+    (contract summaries, crossovers, stitching, roll legs), so the
+    de-duplication of stored loads runs once per job. Small inputs are
+    persisted (memory, spilling to disk; a lost block is recomputed from its
+    lineage). Inputs over `persist_limit_bytes` on disk, or any input with
+    `materialize=True`, are written once as Parquet under the shared folder
+    and read back instead: columnar, lineage cut, and nothing large held on
+    executors.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False, persist: bool = True):
+    PERSIST_LIMIT_BYTES = 8 << 30
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool | None = None, persist: bool = True,
+                 persist_limit_bytes: int = PERSIST_LIMIT_BYTES):
         self.spark = spark
         self.data_dir = data_dir
-        self.materialize = materialize
+        self._materialize = materialize
         self.persist = persist
+        self.persist_limit_bytes = persist_limit_bytes
         self._splices: dict[tuple[str, ...], Splice] = {}
 
     def path(self, name: str) -> str:
@@ -68,6 +74,13 @@ class Inputs:
     def bars(self) -> DataFrame:
         return B.normalize_bars(self.current)
 
+    @cached_property
+    def materialize(self) -> bool:
+        """Whether splice bars are written out rather than persisted; by the stored size unless given."""
+        if self._materialize is not None:
+            return self._materialize
+        return input_bytes(self.spark, self.path("daily_bars")) > self.persist_limit_bytes
+
     @cached_property
     def splice_bars(self) -> DataFrame:
         b = self.bars

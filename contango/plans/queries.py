@@ -422,9 +422,10 @@ def chart_package(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six titled pages per symbol with three panels each."""
+    """Six titled pages per symbol with three panels each, saved as one report per symbol."""
     inp = Inputs(spark, data_dir)
-    return RP.variant_report(inp.variants, inp.spec)
+    report = RP.variant_report(inp.variants, inp.spec)
+    return S.write_per_symbol(report, f"{run_dir(spark, 'variant_report')}/reports")
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {

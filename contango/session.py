@@ -55,6 +55,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under `path`, from the file system's summary (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def cut_lineage(df):
     """Writes `df` as Parquet below the shared folder and returns it read back, cutting its lineage.
 

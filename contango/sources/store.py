@@ -91,3 +91,11 @@ def write_chart_package(package: DataFrame, root: str, run_date, by_symbol: bool
     schema = out.select("run_date", *package.columns).schema
     back = package.sparkSession.read.schema(schema).parquet(root)
     return back.where(F.col("run_date") == F.lit(run_date)).select("run_date", *package.columns)
+
+
+def write_per_symbol(report: DataFrame, root: str) -> DataFrame:
+    """Saves a report with one partition per symbol, replacing only the symbols written; returns it read back."""
+    _dynamic(report.repartition("symbol").write.partitionBy("symbol")).parquet(root)
+    back = report.sparkSession.read.schema(report.select(
+        *[c for c in report.columns if c != "symbol"], "symbol").schema).parquet(root)
+    return back.select(*report.columns)

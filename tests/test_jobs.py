@@ -77,3 +77,9 @@ def test_store_loads_accounts_for_current_rows(spark, sf001):
     total = loads.agg(F.sum("current_rows")).first()[0]
     assert total == Q.current_bars(spark, sf001).count()
     assert loads.where("loads > 1").count() > 0
+
+
+def test_written_splice_bars_give_the_same_series(spark, sf001):
+    persisted = Inputs(spark, sf001, materialize=False).splice(("open_interest",)).continuous(True)
+    written = Inputs(spark, sf001, persist_limit_bytes=0).splice(("open_interest",)).continuous(True)
+    assert sorted(map(key, written.collect())) == sorted(map(key, persisted.collect()))
