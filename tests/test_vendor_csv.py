@@ -126,3 +126,43 @@ def test_sf001_downloads_match_brute_force(spark, sf001):
     df = spark.read.schema(DOWNLOADS).parquet(path)
     got = sorted(map(key, V.read_contract_bars(df).collect()))
     assert got == sorted(map(key, brute_bars(rows)))
+
+
+def random_body(rng):
+    """A vendor-like body with random damage; made up for the test."""
+    oi = rng.random() < 0.7
+    header = HEADER + (",Open Interest" if oi else "")
+    nl = "\r\n" if rng.random() < 0.3 else "\n"
+    lines = [header]
+    day = dt.date(2026, 1, 1)
+    for _ in range(rng.randint(0, 6)):
+        day += dt.timedelta(days=rng.randint(1, 3))
+        vals = [rng.choice(["", "NaN", str(rng.randint(1, 99)), f"{rng.random() * 100:.2f}"]) for _ in range(8 if oi else 7)]
+        lines.append(",".join([day.isoformat(), *vals]))
+    body = nl.join(lines) + nl
+    damage = rng.random()
+    if damage < 0.1:
+        body = body[:-rng.randint(1, 5)]
+    elif damage < 0.2 and len(lines) > 1:
+        body = body.replace(",", ",,", 1) if rng.random() < 0.5 else body.replace("2026-", "2026-1", 1)
+    elif damage < 0.3:
+        body = body.replace(".", "x", 1)
+    elif damage < 0.35:
+        body = "<html>down</html>"
+    return body
+
+
+def test_random_bodies_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for k in range(300):
+        status = rng.choice([200] * 8 + [404, 429, None])
+        body = None if status is None else random_body(rng)
+        rows.append((k, f"Z{rng.choice('FGHJ')}2027", T0 + dt.timedelta(seconds=rng.randint(0, 50)), status,
+                     "text/csv", body))
+    df = spark.createDataFrame(rows, DOWNLOADS)
+    got = {r.fetch_id: r.reason for r in V.download_verdicts(df).collect()}
+    assert got == {r[0]: brute_reason(r[3], r[5]) for r in rows}
+    assert sorted(map(key, V.read_contract_bars(df).collect())) == sorted(map(key, brute_bars(rows)))
