@@ -61,19 +61,23 @@ def bars_on_chain(bars: DataFrame, cc: DataFrame) -> DataFrame:
 def open_interest_crossovers(bars: DataFrame, cc: DataFrame) -> DataFrame:
     """Days on which contract i+1 has strictly more open interest than contract i.
 
-    A self-join of the chain bars on (symbol, trade_date, i) = (symbol,
-    trade_date, i_next - 1); both sides keep only bars with open interest, a
-    filter that runs before the shuffle. The join key includes the date, so a
-    deep symbol spreads over many tasks.
+    Bars with open interest are ordered by chain position within each
+    (symbol, trade_date) and compared with the next one (`lead`); the pair
+    counts only when the next row is contract i+1. One shuffle, keyed by date,
+    so a deep symbol spreads over its trading days and each window holds only
+    the contracts trading that day.
     """
     oi = bars_on_chain(bars.where(F.col("open_interest").isNotNull())
                        .select("code", "symbol", "trade_date", "open_interest"), cc)
-    cur = oi.select("symbol", "i", "code", "trade_date", "open_interest")
-    nxt = oi.select("symbol", (F.col("i") - 1).alias("i"), F.col("code").alias("next_code"), "trade_date",
-                    F.col("open_interest").alias("next_open_interest"))
+    w = Window.partitionBy("symbol", "trade_date").orderBy("i")
+    paired = oi.select(
+        "symbol", "i", "code", "trade_date", "open_interest",
+        F.lead("i").over(w).alias("_next_i"),
+        F.lead("code").over(w).alias("next_code"),
+        F.lead("open_interest").over(w).alias("next_open_interest"),
+    )
     return (
-        cur.join(nxt, ["symbol", "i", "trade_date"])
-        .where(F.col("next_open_interest") > F.col("open_interest"))
+        paired.where((F.col("_next_i") == F.col("i") + 1) & (F.col("next_open_interest") > F.col("open_interest")))
         .select("symbol", F.col("i").alias("seq"), "code", "next_code", "trade_date",
                 "open_interest", "next_open_interest")
     )
