@@ -74,3 +74,23 @@ def read_daily_bars(spark: SparkSession, path: str) -> DataFrame:
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     """Responses of a refresh run, one row per request."""
     return spark.read.schema(schemas.DOWNLOADS).parquet(path)
+
+
+# Vendor CSV columns by position; the ninth (open interest) has no fixed header.
+VENDOR_FILE_SCHEMA = (
+    "trade_date date, open double, high double, low double, last double, change double, settle double, "
+    "volume double, open_interest double"
+)
+
+
+def read_vendor_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw bars from a tree of per-contract vendor CSV files, e.g. `<root>/*/daily/*.csv`.
+
+    One scan for all files: columns are bound by position (headers are
+    skipped, whatever the open-interest column is called; a file with eight
+    columns has no open interest), and the contract code is the file name.
+    """
+    raw = (spark.read.option("header", True).option("enforceSchema", True).option("mode", "PERMISSIVE")
+           .schema(VENDOR_FILE_SCHEMA).csv(path))
+    code = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
+    return raw.select(code.alias("code"), "*")
