@@ -219,3 +219,21 @@ class Splice:
             F.coalesce("cut_by_stop_rule", F.lit(False)).alias("cut_by_stop_rule"),
             (F.coalesce("rolls", F.lit(0)) - (F.col("admitted") - 1)).cast("bigint").alias("skipped_contracts"),
         )
+
+
+def continuous_futures(bars: DataFrame, chain: DataFrame, roll_rule: str = "open_interest",
+                       backadjusted: bool = False) -> DataFrame:
+    """The continuous series of every symbol in `chain` for one roll rule, raw or back-adjusted."""
+    return Splice(bars, chain, (roll_rule,)).continuous(backadjusted)
+
+
+def continuous_futures_audit(bars: DataFrame, chain: DataFrame, roll_rule: str = "open_interest") -> DataFrame:
+    """The adjusted series with its `gap` and `adjustment` columns kept, for checking a splice by hand."""
+    audit = Splice(bars, chain, (roll_rule,)).audit
+    return back_adjust(audit).select("symbol", "roll_rule", F.lit(True).alias("backadjusted"), "trade_date",
+                                     "code", *MEASURE_COLUMNS, "gap", "adjustment")
+
+
+def roll_variants(bars: DataFrame, chain: DataFrame) -> DataFrame:
+    """Six series per symbol: every roll rule, raw and back-adjusted."""
+    return Splice(bars, chain, ROLL_RULES).variants()

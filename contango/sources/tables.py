@@ -83,13 +83,17 @@ VENDOR_FILE_SCHEMA = (
 )
 
 
-def read_vendor_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw bars from a tree of per-contract vendor CSV files, e.g. `<root>/*/daily/*.csv`.
-
-    One scan for all files: columns are bound by position (headers are
-    skipped, whatever the open-interest column is called; a file with eight
-    columns has no open interest), and the contract code is the file name.
+def read_vendor_files(spark: SparkSession, path: str, symbols=None) -> DataFrame:
+    """Raw bars from a tree of per-contract vendor CSV files kept as `<root>/<symbol>/daily/<code>.csv`.
+
+    `path` is the root (or any glob of files); with `symbols`, only those
+    roots' folders are listed and read. One scan for all files: columns are
+    bound by position (headers are skipped, whatever the open-interest column
+    is called; a file with eight columns has no open interest), and the
+    contract code is the file name.
     """
+    if symbols is not None:
+        path = f"{path.rstrip('/')}/{{{','.join(symbols)}}}/daily/*.csv"
     raw = (spark.read.option("header", True).option("enforceSchema", True).option("mode", "PERMISSIVE")
            .schema(VENDOR_FILE_SCHEMA).csv(path))
     code = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)

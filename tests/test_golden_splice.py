@@ -106,3 +106,15 @@ def test_checkpointed_splice_matches(spark):
     a = Splice(bars, chain, checkpoint=True).variants().collect()
     b = Splice(bars, chain, checkpoint=False).variants().collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_operator_level_functions(spark):
+    from contango.operators import splice as SP
+
+    bars = bars_frame(spark, "ES", list(GOLDEN.items()))
+    chain = chain_frame(spark, "ES", list(GOLDEN))
+    closes = [r.close for r in SP.continuous_futures(bars, chain, "open_interest", True).orderBy("trade_date").collect()]
+    assert closes == [108.0, 109.0, 105.0, 112.0, 113.0, 114.0, 115.0]
+    audit = SP.continuous_futures_audit(bars, chain, "expiration").orderBy("trade_date").collect()
+    assert [r.adjustment for r in audit] == [9.0, 9.0, 9.0, 3.0, 3.0, 0.0, 0.0]
+    assert SP.roll_variants(bars, chain).count() == 42

@@ -34,3 +34,7 @@ def test_vendor_files_bind_by_position(spark, tmp_path):
     assert rows[0].open_interest == 10.0 and rows[0].last is None and rows[0].settle == 1.75
     assert math.isnan(rows[1].open) and rows[1].open_interest == 12.0
     assert rows[2].open_interest is None and rows[2].volume == 4.0
+
+    only = T.read_vendor_files(spark, str(root), symbols=["AA"]).count()
+    assert only == 3
+    assert T.read_vendor_files(spark, str(root), symbols=["ZZ", "AA"]).select("code").distinct().count() == 2
