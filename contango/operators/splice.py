@@ -117,7 +117,12 @@ class Splice:
         self.checkpoint = checkpoint
 
     def _small(self, df: DataFrame) -> DataFrame:
-        """Contract-level tables are read by several branches; checkpointing them runs each fold once."""
+        """Contract-level tables read by several branches are written once, so each fold runs once.
+
+        Only the chain contracts and the segments are cut: everything after the
+        splice reads just these two, and the roll tables in between are small
+        projections of them.
+        """
         return cut_lineage(df) if self.checkpoint else df
 
     @cached_property
@@ -130,7 +135,7 @@ class Splice:
 
     @cached_property
     def oi_rolls(self) -> DataFrame:
-        return self._small(R.roll_dates_open_interest(self.contracts, self.crossovers))
+        return R.roll_dates_open_interest(self.contracts, self.crossovers)
 
     def roll_dates(self, rule: str) -> DataFrame:
         if rule == "open_interest":
@@ -144,7 +149,7 @@ class Splice:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return self._small(out.select("symbol", "roll_rule", "seq", "code", "next_code", "roll_date"))
+        return out.select("symbol", "roll_rule", "seq", "code", "next_code", "roll_date")
 
     @cached_property
     def schedule(self) -> DataFrame:
