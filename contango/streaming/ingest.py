@@ -19,6 +19,7 @@ only ever moves to a newer (requested_at, fetch_id).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,19 +61,20 @@ class ContractUpsert:
         return f"{self.root}/quarantine"
 
     def _state_before(self, batch_id: int) -> DataFrame:
-        """The applied-response state as of the last batch before `batch_id`."""
+        """The applied-response state as of the last batch before `batch_id`.
+
+        The state is one small table per batch (`state/batch=<id>`); a write
+        that did not commit leaves no data files, so it is never read.
+        """
         empty = self.spark.createDataFrame([], STATE_SCHEMA)
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.state_root)
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
+        try:
+            versions = self.spark.read.parquet(self.state_root).select("batch")
+        except AnalysisException:
             return empty
-        versions = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(jvm_path)
-                    if st.getPath().getName().startswith("batch=")
-                    and fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-        earlier = [v for v in versions if v < batch_id]
-        if not earlier:
+        latest = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        if latest is None:
             return empty
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.state_root}/batch={max(earlier)}")
+        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.state_root}/batch={latest}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
