@@ -22,10 +22,9 @@ from contango.operators import splice as SP
 from contango.operators import timeseries as TS
 from contango.plans import jobs as J
 from contango.plans.inputs import Inputs
-from contango.schemas import MEASURE_COLUMNS, ROLL_RULES
+from contango.schemas import MEASURE_COLUMNS
 from contango.session import run_dir
 from contango.sources import store as S
-from contango.sources import tables as T
 from contango.sources import vendor_csv as V
 from contango.streaming import ingest as ST
 
@@ -430,4 +429,4 @@ def variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "DataFrame", "SparkSession", "F", "schemas", "FC", "FL", "B", "C", "RP", "R", "SP", "TS",
-    "J", "Inputs", "MEASURE_COLUMNS", "ROLL_RULES", "run_dir", "S", "T", "V", "ST", "VARIANT_KEY"}]
+    "J", "Inputs", "MEASURE_COLUMNS", "run_dir", "S", "V", "ST", "VARIANT_KEY"}]

@@ -3,8 +3,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
-
 from contango.functions import codes as FC
 from contango.functions import labels as FL
 from contango.operators import bars as B
