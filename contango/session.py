@@ -56,8 +56,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under `path`, from the file system's summary (no data is read)."""
-    jvm = spark.sparkContext._jvm
+    """Bytes stored under `path`, from the file system's summary (no data is read).
+
+    Returns -1 when the session gives no access to the Hadoop file system
+    (a remote client session); callers then keep their default.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:
+        return -1
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(p).getLength())
