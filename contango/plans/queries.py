@@ -8,6 +8,8 @@ date defaults to the day of the refresh run whose responses are in the folder.
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -427,6 +429,5 @@ def variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.write_per_symbol(report, f"{run_dir(spark, 'variant_report')}/reports")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "DataFrame", "SparkSession", "F", "schemas", "FC", "FL", "B", "C", "RP", "R", "SP", "TS",
-    "J", "Inputs", "MEASURE_COLUMNS", "run_dir", "S", "V", "ST", "VARIANT_KEY"}]
+__all__ = sorted(name for name, value in list(globals().items())
+                 if inspect.isfunction(value) and value.__module__ == __name__)
