@@ -6,7 +6,7 @@ Every reader takes a path; Parquet is the default, the reference layouts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contango import schemas
@@ -33,17 +33,16 @@ def read_instruments(spark: SparkSession, path: str, format: str = "parquet") ->
 
     Names are kept exactly as stored. A CSV file in the vendor layout has no
     ordinal column; its row position becomes the ordinal. The list has one row
-    per tracked instrument, so numbering it in one task is cheap.
+    per tracked instrument, so it is read by one task, where
+    `monotonically_increasing_id` is exactly the 0-based row position.
     """
     if format == "parquet":
         return spark.read.schema(schemas.INSTRUMENTS).parquet(path)
     raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     raw = raw.select([F.col(f"`{src}`").alias(dst) for src, dst in INSTRUMENT_CSV_COLUMNS.items()])
-    pos = F.monotonically_increasing_id()
     return (
         raw.coalesce(1)
-        .withColumn("_pos", pos)
-        .withColumn("ordinal", (F.row_number().over(Window.orderBy("_pos")) - 1).cast("int"))
+        .withColumn("ordinal", F.monotonically_increasing_id().cast("int"))
         .select(
             *[F.col(c).cast(schemas.INSTRUMENTS[c].dataType) for c in INSTRUMENT_CSV_COLUMNS.values()],
             "ordinal",
