@@ -111,3 +111,20 @@ def roll_report(segments: DataFrame, gaps: DataFrame) -> DataFrame:
     ).where(F.col("from_code").isNotNull())
     return segs.join(gaps, ["symbol", "roll_rule", "seq"], "left").select(
         "symbol", "roll_rule", "seq", "from_code", "to_code", "roll_date", "entry_date", "gap_date", "gap")
+
+
+def front_contracts(series: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per (symbol, rule): the contract of the series' last bar, its entry date and rows it supplies.
+
+    `series` is the de-duplicated series (symbol, roll_rule, trade_date, seq,
+    code); `segments` the admitted contracts with entry dates. Every step is a
+    partial aggregation per series key.
+    """
+    last = series.groupBy("symbol", "roll_rule").agg(
+        F.max_by(F.struct("seq", "code"), "trade_date").alias("front"), F.max("trade_date").alias("as_of"))
+    rows = series.groupBy("symbol", "roll_rule", "seq").agg(F.count(F.lit(1)).alias("front_rows"))
+    out = last.select("symbol", "roll_rule", "as_of", F.col("front.seq").alias("seq"),
+                      F.col("front.code").alias("code"))
+    out = out.join(segments.select("symbol", "roll_rule", "seq", "entry_date"), ["symbol", "roll_rule", "seq"])
+    return out.join(rows, ["symbol", "roll_rule", "seq"]).select(
+        "symbol", "roll_rule", "as_of", "code", "entry_date", F.col("front_rows").cast("bigint").alias("front_rows"))

@@ -333,6 +333,12 @@ def series_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.series_as_of(Inputs(spark, data_dir).variants, VARIANT_KEY)
 
 
+def front_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and rule: the contract the series is on at its last date, its entry date and rows."""
+    sp = Inputs(spark, data_dir).splice()
+    return RP.front_contracts(sp.series, sp.segments)
+
+
 def roll_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per effective roll with contracts, dates and gap."""
     sp = Inputs(spark, data_dir).splice()

@@ -606,3 +606,12 @@ GROUP BY c.code, c.loads, c.latest_load
 """
 
 ORACLE_SQL["store_loads"] = STORE_LOADS_SQL
+
+# The contract each series is on at its last date.
+ORACLE_SQL["front_contracts"] = _splice("""
+SELECT l.symbol, l.roll_rule, l.as_of, l.code, g.entry_date,
+       CAST((SELECT count(*) FROM series s WHERE s.symbol = l.symbol AND s.roll_rule = l.roll_rule
+             AND s.seq = l.seq) AS BIGINT) AS front_rows
+FROM (SELECT symbol, roll_rule, trade_date AS as_of, code, seq FROM series
+      QUALIFY row_number() OVER (PARTITION BY symbol, roll_rule ORDER BY trade_date DESC) = 1) l
+JOIN segs g ON g.symbol = l.symbol AND g.roll_rule = l.roll_rule AND g.seq = l.seq""")

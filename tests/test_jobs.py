@@ -83,3 +83,9 @@ def test_written_splice_bars_give_the_same_series(spark, sf001):
     persisted = Inputs(spark, sf001, materialize=False).splice(("open_interest",)).continuous(True)
     written = Inputs(spark, sf001, persist_limit_bytes=0).splice(("open_interest",)).continuous(True)
     assert sorted(map(key, written.collect())) == sorted(map(key, persisted.collect()))
+
+
+def test_front_contracts_laws(spark, sf001):
+    fronts = Q.front_contracts(spark, sf001).collect()
+    assert len(fronts) == Q.splice_diagnostics(spark, sf001).count()
+    assert all(f.entry_date <= f.as_of and f.front_rows >= 1 for f in fronts)
