@@ -38,3 +38,18 @@ def test_vendor_files_bind_by_position(spark, tmp_path):
     only = T.read_vendor_files(spark, str(root), symbols=["AA"]).count()
     assert only == 3
     assert T.read_vendor_files(spark, str(root), symbols=["ZZ", "AA"]).select("code").distinct().count() == 2
+
+
+def test_catalog_csv_with_multiline_descriptions(spark, tmp_path):
+    # A catalog extract with quoted, multi-line HTML descriptions, made up for the test.
+    text = ('code,name,description,refreshed_at,from_date,to_date\n'
+            'AAH2027,"Coastal Ethanol, March 2027, AAH2027","<p>Line one,\nline ""two""</p>",'
+            '2027-01-06 04:29:01,2026-01-22,2027-01-05\n'
+            'AA3,"Coastal Ethanol continuous",,2027-01-06 04:29:01,2020-01-02,\n')
+    path = tmp_path / "catalog.csv"
+    path.write_text(text)
+    full = T.read_catalog_table(spark, str(path), format="csv").orderBy("code").collect()
+    assert [r.code for r in full] == ["AA3", "AAH2027"]
+    assert full[1].description == '<p>Line one,\nline "two"</p>'
+    assert full[0].to_date is None and str(full[1].to_date) == "2027-01-05"
+    assert T.read_catalog(spark, str(path), format="csv").columns == ["code", "to_date"]
