@@ -1,0 +1 @@
+"""Column expressions: contract codes, manifest addresses, chart labels, titles and candles."""

@@ -1,0 +1 @@
+"""Structured Streaming ingest of vendor responses with whole-contract upserts."""
