@@ -17,6 +17,7 @@ from contango.llm import (
     quality_rules,
     quality_vote,
     simhash,
+    suffix_dedup,
     token_lengths,
 )
 from contango.llm.text import count_words, doc_id, shown_id
@@ -73,3 +74,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_vote.train(docs, labels.where(~held_out))
     return quality_vote.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from every document because an earlier one holds them, with a digest of what stays."""
+    return suffix_dedup.repeat_report(table(spark, data_dir, "documents"))
