@@ -9,6 +9,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,24 @@ def _packets(parts, blocks, data) -> pa.RecordBatch:
                                        pa.array(data, pa.binary())], ["part", "block", "data"])
 
 
+def _pack(*content) -> bytes:
+    """Texts and suffixes leave a task compressed; they make up nearly all that is exchanged."""
+    return zstandard.compress(pickle.dumps(content), 3)
+
+
+def _unpack(data: pa.Scalar) -> tuple:
+    return pickle.loads(zstandard.decompress(data.as_py()))
+
+
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The first bytes of all numbers, then the second ones and so on: unused high bytes compress to nothing."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.copy()
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    return planes.T.copy().view(np.uint64).reshape(-1)
+
+
 def _split(key: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """(value, parts of the columns) for each value of `key`."""
     order = np.argsort(key, kind="stable")
@@ -50,7 +69,9 @@ def _seed_hashes(parts: int):
             starts = np.flatnonzero(np.r_[True, (h[1:] != h[:-1]) | (block[1:] != block[:-1])])
             several = np.minimum.reduceat(text, starts) != np.maximum.reduceat(text, starts)
             h, block = h[starts], block[starts]
-            rows = [(p, pickle.dumps(x)) for p, *x in _split(h % np.uint64(parts), h, block, several)]
+            # Within a part the hashes still ascend, so steps between them are small numbers.
+            rows = [(p, _pack(_planes(np.diff(x, prepend=np.uint64(0))), _planes(b), np.packbits(f)))
+                    for p, x, b, f in _split(h % np.uint64(parts), h, block, several)]
             yield _packets([p for p, _ in rows], [None] * len(rows), [d for _, d in rows])
 
     return run
@@ -58,20 +79,30 @@ def _seed_hashes(parts: int):
 
 def _shared_hashes(table: pa.Table) -> pa.Table:
     """Of one part of the hash space: per block, the hashes that more than one document holds."""
-    h, block, several = (np.concatenate(c) for c in zip(*(pickle.loads(d.as_py()) for d in table.column("data"))))
+    packets = ((np.cumsum(_numbers(h)), _numbers(b), f) for h, b, f in map(_unpack, table.column("data")))
+    h, block, several = (np.concatenate(c) for c in zip(*(
+        (h, b.astype(np.int64), np.unpackbits(f, count=len(h)).astype(bool)) for h, b, f in packets)))
     order = np.argsort(h, kind="stable")
     h, block, several = h[order], block[order], several[order]
     starts = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
     sizes = np.diff(np.r_[starts, len(h)])
     shared = np.repeat((sizes > 1) | np.logical_or.reduceat(several, starts), sizes)
-    rows = [(b, np.unique(x).tobytes()) for b, x in _split(block[shared], h[shared])]
+    rows = [(b, _pack(_planes(np.diff(np.unique(x), prepend=np.uint64(0))))) for b, x in _split(block[shared], h[shared])]
     return pa.Table.from_batches([_packets([None] * len(rows), [b for b, _ in rows], [d for _, d in rows])])
 
 
+def _text_packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids and texts, put together by block."""
+    for b in batches:
+        blocks: dict[int, list[tuple[int, bytes]]] = defaultdict(list)
+        for block, i, t in zip(*(b.column(c).to_pylist() for c in ("block", "id")), b.column("text").cast(pa.binary())):
+            blocks[block].append((i, t.as_py() or b""))
+        yield _packets([None] * len(blocks), list(blocks), [_pack(rows) for rows in blocks.values()])
+
+
 def _texts(table: pa.Table) -> tuple[list[int], list[bytes]]:
     """Ids and texts of one block, in an order that only they decide."""
-    rows = sorted(zip(table.column("id").to_pylist(), (t or b"" for t in table.column("text").cast(
-        pa.binary()).to_pylist())))
+    rows = sorted(row for d in table.column("data") for row in _unpack(d)[0])
     return [i for i, _ in rows], [t for _, t in rows]
 
 
@@ -83,7 +114,7 @@ def _sorted_runs(parts: int):
             return pa.Table.from_batches([_packets([], [], [])])
         block = docs.column("block")[0].as_py()
         ids, texts = _texts(docs)
-        shared = np.sort(np.concatenate([np.frombuffer(d.as_py(), np.uint64) for d in hashes.column("data")]))
+        shared = np.sort(np.concatenate([np.cumsum(_numbers(_unpack(d)[0])) for d in hashes.column("data")]))
         found = places(texts)
         at = np.minimum(np.searchsorted(shared, found.hash), len(shared) - 1)
         found = Places(*(c[shared[at] == found.hash] for c in found))
@@ -102,9 +133,9 @@ def _sorted_runs(parts: int):
             for k, key in enumerate(ordered):
                 key_number[own[key]] = base + k
                 key_least.append(min(ids[found.text[i]] for i in own[key]))
-            out.append((part, pickle.dumps((base, front_code(ordered), np.array(key_least[base:], np.int64)))))
+            out.append((part, _pack(base, front_code(ordered), np.array(key_least[base:], np.int64))))
         # Without a part: what the block needs to read the answers.
-        out.append((None, pickle.dumps((found.text, found.first, found.n, key_number, np.array(key_least, np.int64)))))
+        out.append((None, _pack(found.text, found.first, found.n, key_number, np.array(key_least, np.int64))))
         return pa.Table.from_batches([_packets([p for p, _ in out], [block] * len(out), [d for _, d in out])])
 
     return run
@@ -135,7 +166,7 @@ def _family(members: list[tuple[bytes, int, list[tuple[int, int]]]]) -> Iterator
 
 def _merge(table: pa.Table) -> pa.Table:
     """Merges all runs of one part and tells every block the smallest id that holds each of its keys."""
-    runs = [(b.as_py(), *pickle.loads(d.as_py())) for b, d in zip(table.column("block"), table.column("data"))]
+    runs = [(b.as_py(), *_unpack(d)) for b, d in zip(table.column("block"), table.column("data"))]
     position = [0] * len(runs)
     answers: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
 
@@ -159,7 +190,7 @@ def _merge(table: pa.Table) -> pa.Table:
             members.append((key, least, [(r, number)]))
     settle(members)
     return pa.Table.from_batches([_packets([0] * len(answers), list(answers), [
-        pickle.dumps(np.array(a, np.int64)) for a in answers.values()])])
+        _pack(np.array(a, np.int64)) for a in answers.values()])])
 
 
 def _removed(docs: pa.Table, packets: pa.Table) -> pa.Table:
@@ -167,14 +198,16 @@ def _removed(docs: pa.Table, packets: pa.Table) -> pa.Table:
     ids, texts = _texts(docs)
     start = np.r_[0, np.cumsum([len(t) for t in texts])].astype(np.int64)
     change = np.zeros(start[-1] + 1, np.int32)
-    data = [(p.as_py(), pickle.loads(d.as_py())) for p, d in zip(packets.column("part"), packets.column("data"))]
+    data = [(p.as_py(), _unpack(d)) for p, d in zip(packets.column("part"), packets.column("data"))]
     own = next((d for p, d in data if p is None), None)
     if own is not None:
         text, first, n, number, least = own
+        least = least.copy()
         mask = np.zeros(len(least), np.int64)
         for p, answer in data:
-            if p is not None and len(answer):
-                least[answer[:, 0]], mask[answer[:, 0]] = answer[:, 1], answer[:, 2]
+            if p is not None:
+                key, smallest, bits = answer[0].T
+                least[key], mask[key] = smallest, bits
         later = np.array(ids, np.int64)[text] > least[number]
         begin = start[text] + first
         np.add.at(change, begin[later], 1)
@@ -217,10 +250,11 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     parts = total // block_bytes + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
     shared = rows.mapInArrow(_seed_hashes(parts), PACKET).groupBy("part").applyInArrow(_shared_hashes, PACKET)
-    runs = cut_lineage(rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_sorted_runs(parts), PACKET))
+    texts = rows.mapInArrow(_text_packets, PACKET)
+    runs = cut_lineage(texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_sorted_runs(parts), PACKET))
     answers = runs.where("part is not null").groupBy("part").applyInArrow(_merge, PACKET)
     packets = runs.where("part is null").unionByName(answers)
-    return rows.groupBy("block").cogroup(packets.groupBy("block")).applyInArrow(_removed, RESULT)
+    return texts.groupBy("block").cogroup(packets.groupBy("block")).applyInArrow(_removed, RESULT)
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
