@@ -101,7 +101,9 @@ def copies(units: DataFrame, seed: int = 0) -> DataFrame:
     done = []
     while True:
         last = most == 1
-        settled = cut_lineage(pending.select("id", "part", "size", "whole", "share", "group").groupBy("part", "group")
+        # Dealt out by group as well, or all groups of a large source would meet in one task.
+        settled = cut_lineage(pending.select("id", "part", "size", "whole", "share", "group")
+                              .repartition("part", "group").groupBy("part", "group")
                               .applyInPandas(_settler(seed, last), columns))
         done.append(settled.where(~F.col("open")))
         if last:
