@@ -118,10 +118,10 @@ def ema(df: DataFrame, key: list[str], value: str = "close", span: int = 20, min
     values are seen; a row without a value repeats the previous result.
 
     A running sum of x * w^-n overflows on long series, so rows are cut into
-    blocks of B rows with w^B < 1e-17. Within a block, running sums of
-    x * w^-j (j the position in the block) are exact; the previous block's
-    final sums enter scaled by w^B, older blocks weigh less than 1e-17 and are
-    left out. Every step is a built-in window expression.
+    blocks of B rows. Within a block, running sums of x * w^-j (j the position
+    in the block) are exact. What all earlier blocks add up to is carried into
+    each block, T(b) = S(b) + w^B * T(b-1), blocks without values included.
+    Every step is a built-in expression.
     """
     pos = df if "_n" in df.columns else with_positions(df, key, order)
     x = F.col(value)
@@ -145,15 +145,20 @@ def ema(df: DataFrame, key: list[str], value: str = "close", span: int = 20, min
     # Rows are ordered by (_blk, _n), the same sort the block window used.
     ordered = Window.partitionBy(*key).orderBy("_blk", "_n")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    block_end = F.col("_j") == block - 1
-    p1 = F.last(F.when(block_end, F.col("_s1")), ignorenulls=True).over(before)
-    p0 = F.last(F.when(block_end, F.col("_s0")), ignorenulls=True).over(before)
-    raw = F.when(x.isNotNull(), (F.col("_s1") + F.lit(wb) * F.coalesce(p1, F.lit(0.0)))
-                 / (F.col("_s0") + F.lit(wb) * F.coalesce(p0, F.lit(0.0))))
+    zero = F.lit(0.0)
+    total = F.struct(F.coalesce("_s1", zero).alias("s1"), F.coalesce("_s0", zero).alias("s0"))
+    ended = F.collect_list(F.when(F.col("_j") == block - 1, total)).over(before)
+    carried = F.aggregate(ended, F.struct(zero.alias("s1"), zero.alias("s0")), lambda t, s: F.struct(
+        (s["s1"] + F.lit(wb) * t["s1"]).alias("s1"), (s["s0"] + F.lit(wb) * t["s0"]).alias("s0")))
+    pos = pos.withColumn("_carried", F.when(F.col("_j") == 0, carried))
+    pos = pos.withColumn("_carried", F.first("_carried").over(within))
+    p1, p0 = F.col("_carried.s1"), F.col("_carried.s0")
+    raw = F.when(x.isNotNull(), (F.col("_s1") + F.lit(wb) * p1)
+                 / (F.col("_s0") + F.lit(wb) * p0))
     pos = pos.withColumns({"_raw": raw, "_seen": F.count(x).over(ordered.rowsBetween(Window.unboundedPreceding, 0))})
     filled = F.last("_raw", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
     return pos.withColumn(out, F.when(F.col("_seen") >= min_periods, filled)).drop(
-        "_blk", "_j", "_s1", "_s0", "_raw", "_seen")
+        "_blk", "_j", "_s1", "_s0", "_raw", "_seen", "_carried")
 
 
 def last_n_bars(df: DataFrame, key: list[str], n: int = 80, order: str = "trade_date") -> DataFrame:

@@ -5,54 +5,60 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contango.functions.codes import root_of
 from contango.operators import bars as B
 from contango.operators import catalog as C
 from contango.operators.splice import Splice
 from contango.schemas import MEASURE_COLUMNS, ROLL_RULES
-from contango.session import input_bytes, run_dir
+from contango.session import cut_lineage
 from contango.sources import tables as T
 
 
+# The day the stored refresh run is dated by, unless a job is given another.
+RUN_DATE = dt.date(2027, 1, 5)
+
+
 class Inputs:
     """Tables stored as `<data_dir>/<name>.parquet`, with the shared derived frames.
 
     `bars` is the normalised current history, left lazy so that narrow jobs
     (one contract, one column) keep their filters and projections at the scan.
     `splice_bars` is the same table as a splice reads it from several branches
-    (contract summaries, crossovers, stitching, roll legs), so the
-    de-duplication of stored loads runs once per job. Small inputs are
-    persisted (memory, spilling to disk; a lost block is recomputed from its
-    lineage). Inputs over `persist_limit_bytes` on disk, or any input with
-    `materialize=True`, are written once as Parquet under the shared folder
-    and read back instead: columnar, lineage cut, and nothing large held on
-    executors.
-    """
+    (contract summaries, crossovers, stitching, roll legs): it is written once
+    as Parquet under the shared folder and read back, whatever its size, and so
+    are the series that several panels read.
 
-    PERSIST_LIMIT_BYTES = 8 << 30
+    With `symbol`, only that instrument, its catalog rows and its contracts are
+    read; the filter on the start of the code reaches the scan. `downloads`
+    names the table of responses to load from.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool | None = None, persist: bool = True,
-                 persist_limit_bytes: int = PERSIST_LIMIT_BYTES):
+    def __init__(self, spark: SparkSession, data_dir: str, symbol: str | None = None, downloads: str = "downloads"):
         self.spark = spark
         self.data_dir = data_dir
-        self._materialize = materialize
-        self.persist = persist
-        self.persist_limit_bytes = persist_limit_bytes
+        self.symbol = symbol
+        self.downloads_name = downloads
         self._splices: dict[tuple[str, ...], Splice] = {}
 
+    def _of_symbol(self, df: DataFrame) -> DataFrame:
+        if self.symbol is None:
+            return df
+        return df.where(F.col("code").startswith(self.symbol) & (root_of("code") == self.symbol))
+
     def path(self, name: str) -> str:
         return T.table_path(self.data_dir, name)
 
     @cached_property
     def instruments(self) -> DataFrame:
-        return T.read_instruments(self.spark, self.path("instruments"))
+        table = T.read_instruments(self.spark, self.path("instruments"))
+        return table if self.symbol is None else table.where(F.col("symbol") == self.symbol)
 
     @cached_property
     def catalog_table(self) -> DataFrame:
-        return T.read_catalog_table(self.spark, self.path("contract_catalog"))
+        return self._of_symbol(T.read_catalog_table(self.spark, self.path("contract_catalog")))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -60,11 +66,11 @@ class Inputs:
 
     @cached_property
     def daily_bars(self) -> DataFrame:
-        return T.read_daily_bars(self.spark, self.path("daily_bars"))
+        return self._of_symbol(T.read_daily_bars(self.spark, self.path("daily_bars")))
 
     @cached_property
     def downloads(self) -> DataFrame:
-        return T.read_downloads(self.spark, self.path("downloads"))
+        return T.read_downloads(self.spark, self.path(self.downloads_name))
 
     @cached_property
     def current(self) -> DataFrame:
@@ -74,21 +80,9 @@ class Inputs:
     def bars(self) -> DataFrame:
         return B.normalize_bars(self.current)
 
-    @cached_property
-    def materialize(self) -> bool:
-        """Whether splice bars are written out rather than persisted; by the stored size unless given."""
-        if self._materialize is not None:
-            return self._materialize
-        return input_bytes(self.spark, self.path("daily_bars")) > self.persist_limit_bytes
-
     @cached_property
     def splice_bars(self) -> DataFrame:
-        b = self.bars
-        if self.materialize:
-            path = run_dir(self.spark, "bars")
-            b.write.parquet(path)
-            return self.spark.read.schema(b.schema).parquet(path)
-        return b.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else b
+        return cut_lineage(self.bars)
 
     @cached_property
     def spec(self) -> DataFrame:
@@ -104,30 +98,17 @@ class Inputs:
             self._splices[key] = Splice(self.splice_bars, self.chain, key)
         return self._splices[key]
 
-    def _series(self, df: DataFrame) -> DataFrame:
-        """Series are read by the daily, weekly and monthly branches of a report; one row per series and
-        date (bounded by the calendar), persisted so the splice runs once."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
-
     @cached_property
     def report_series(self) -> DataFrame:
         """The report's series: open-interest roll, unadjusted; key `symbol`."""
         s = self.splice(("open_interest",)).continuous(False)
-        return self._series(s.select("symbol", "trade_date", "code", *MEASURE_COLUMNS))
+        return cut_lineage(s.select("symbol", "trade_date", "code", *MEASURE_COLUMNS))
 
     @cached_property
     def variants(self) -> DataFrame:
-        return self._series(self.splice().variants())
-
-    @cached_property
-    def run_date(self) -> dt.date:
-        """Day of the refresh run whose responses are in the folder: the day of its latest request."""
-        latest = self.downloads.agg(F.max("requested_at")).first()[0]
-        if latest is None:
-            raise ValueError("no downloads to date the run by; pass as_of")
-        return latest.date()
+        return cut_lineage(self.splice().variants())
 
     def as_of(self, value=None) -> dt.date:
         if value is None:
-            return self.run_date
+            return RUN_DATE
         return dt.date.fromisoformat(value) if isinstance(value, str) else value

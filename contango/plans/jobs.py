@@ -3,15 +3,18 @@
 Each job writes under an output root:
 
     <root>/reference/{instruments,contract_catalog}   dimension snapshots
-    <root>/quarantine/{downloads,catalog}             rows a run set aside
+    <root>/quarantine/{downloads,catalog}/run=..      rows a run set aside
+    <root>/refreshed/written_on=..                    contracts a run replaced
     <root>/manifest                                   what a fetcher must request
     <root>/store/symbol=../code=../                   contract bars
+    <root>/store_complete                             there once the first load has written all of them
     <root>/reports/run_date=../                       chart packages
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contango import schemas
 from contango.functions.codes import fetch_manifest
@@ -20,6 +23,7 @@ from contango.operators import catalog as C
 from contango.operators import report as RP
 from contango.operators.splice import Splice
 from contango.plans.inputs import Inputs
+from contango.session import path_exists
 from contango.sources import store as S
 from contango.sources import vendor_csv as V
 
@@ -27,28 +31,48 @@ from contango.sources import vendor_csv as V
 VENDOR_BASE_URL = "https://vendor.example/api/v3/datasets"
 
 
-def publish_and_quarantine(inp: Inputs, root: str) -> None:
+def publish_and_quarantine(inp: Inputs, root: str, run: str = "full") -> None:
     """Writes the dimension snapshots and the quarantined downloads and catalog rows."""
     S.publish_reference_tables(inp.instruments, inp.catalog_table, f"{root}/reference")
-    V.quarantine_downloads(inp.downloads).write.mode("overwrite").parquet(f"{root}/quarantine/downloads")
-    C.catalog_quarantine(inp.catalog, inp.instruments).write.mode("overwrite").parquet(f"{root}/quarantine/catalog")
+    V.quarantine_downloads(inp.downloads).write.mode("overwrite").parquet(f"{root}/quarantine/downloads/run={run}")
+    C.catalog_quarantine(inp.catalog, inp.instruments).write.mode("overwrite").parquet(
+        f"{root}/quarantine/catalog/run={run}")
+
+
+def start_store(inp: Inputs, bars: DataFrame, root: str) -> None:
+    """Writes all contracts of `bars`, then a mark that tells later loads to continue from them.
+
+    Without the mark, a load that stopped half-way starts over.
+    """
+    S.write_contract_bars(bars, f"{root}/store")
+    inp.spark.range(1).write.mode("overwrite").parquet(f"{root}/store_complete")
 
 
 def update_load(inp: Inputs, root: str, as_of=None) -> DataFrame:
     """Refreshes contracts active in the lookback window from the run's downloads; returns the store.
 
-    The store starts as the current history of every stored contract. Each
-    selected contract with a valid download is replaced as a whole; a rerun
-    rewrites the same partitions with the same rows.
+    A store that exists under `root` is continued; otherwise it starts as the
+    current history of every stored contract. Each selected contract with
+    a valid download is replaced as a whole and all others keep their files; a
+    rerun rewrites the same partitions with the same rows.
     """
     as_of = inp.as_of(as_of)
-    publish_and_quarantine(inp, root)
+    publish_and_quarantine(inp, root, str(as_of))
     selected = C.select_contracts(inp.catalog, inp.instruments, update=True, as_of=as_of)
     fetch_manifest(selected, VENDOR_BASE_URL).write.mode("overwrite").parquet(f"{root}/manifest")
     store_root = f"{root}/store"
-    S.write_contract_bars(inp.current, store_root)
-    return S.apply_refresh(inp.spark, store_root, V.read_contract_bars(inp.downloads), selected).select(
-        *schemas.RAW_COLUMNS)
+    if not path_exists(inp.spark, f"{root}/store_complete"):
+        start_store(inp, inp.current, root)
+    incoming, valid = V.read_refresh(inp.downloads)
+    replaced = S.write_table(valid.join(selected.select("code"), "code", "left_semi"),
+                             f"{root}/refreshed/written_on={as_of}")
+    return S.apply_refresh(inp.spark, store_root, incoming, selected, replaced).select(*schemas.RAW_COLUMNS)
+
+
+def with_written_on(store: DataFrame, root: str) -> DataFrame:
+    """Adds `written_on`, the date of the last run under `root` that replaced the contract; null if none did."""
+    runs = store.sparkSession.read.schema("code string, written_on date").parquet(f"{root}/refreshed")
+    return store.join(runs.groupBy("code").agg(F.max("written_on").alias("written_on")), "code", "left")
 
 
 def full_history_load(inp: Inputs, root: str) -> DataFrame:
@@ -56,13 +80,13 @@ def full_history_load(inp: Inputs, root: str) -> DataFrame:
     publish_and_quarantine(inp, root)
     selected = C.select_contracts(inp.catalog, inp.instruments, update=False)
     fetch_manifest(selected, VENDOR_BASE_URL).write.mode("overwrite").parquet(f"{root}/manifest")
-    incoming = V.read_contract_bars(inp.downloads).join(selected.select("code"), "code", "left_semi")
+    incoming, valid = V.read_refresh(inp.downloads)
+    incoming = incoming.join(selected.select("code"), "code", "left_semi")
     stored = (inp.current.join(selected.select("code"), "code", "left_semi")
-              .join(incoming.select("code").distinct(), "code", "left_anti"))
+              .join(valid, "code", "left_anti"))
     rows = incoming.select(*schemas.RAW_COLUMNS).unionByName(stored.select(*schemas.RAW_COLUMNS))
-    store_root = f"{root}/store"
-    S.write_contract_bars(rows, store_root)
-    return S.read_store(inp.spark, store_root).select(*schemas.RAW_COLUMNS)
+    start_store(inp, rows, root)
+    return S.read_store(inp.spark, f"{root}/store").select(*schemas.RAW_COLUMNS)
 
 
 def report_package(inp: Inputs, bars: DataFrame) -> DataFrame:
@@ -93,4 +117,4 @@ def quarantined(df: DataFrame, path: str) -> DataFrame:
 
 
 __all__ = ["update_load", "full_history_load", "combined_report", "daily_email_update", "quarantined",
-           "publish_and_quarantine", "report_package", "VENDOR_BASE_URL"]
+           "publish_and_quarantine", "with_written_on", "report_package", "VENDOR_BASE_URL"]

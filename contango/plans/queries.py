@@ -8,6 +8,7 @@ date defaults to the day of the refresh run whose responses are in the folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,13 @@ from contango.functions import codes as FC
 from contango.functions import labels as FL
 from contango.operators import bars as B
 from contango.operators import catalog as C
+from contango.operators import curve as CV
 from contango.operators import report as RP
 from contango.operators import rolls as R
 from contango.operators import splice as SP
 from contango.operators import timeseries as TS
 from contango.plans import jobs as J
-from contango.plans.inputs import Inputs
+from contango.plans.inputs import RUN_DATE, Inputs
 from contango.schemas import MEASURE_COLUMNS
 from contango.session import run_dir
 from contango.sources import store as S
@@ -185,7 +187,16 @@ def refresh_contract_bars(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     selected = C.select_contracts(inp.catalog, inp.instruments, update=True, as_of=inp.as_of(as_of))
     root = f"{run_dir(spark, 'refresh')}/store"
     S.write_contract_bars(inp.current, root)
-    return S.apply_refresh(spark, root, V.read_contract_bars(inp.downloads), selected).select(*schemas.RAW_COLUMNS)
+    incoming, valid = V.read_refresh(inp.downloads)
+    return S.apply_refresh(spark, root, incoming, selected, valid).select(*schemas.RAW_COLUMNS)
+
+
+def refresh_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """What a refresh changes in the stored history: days added, removed or revised, and in which fields."""
+    inp = Inputs(spark, data_dir)
+    selected = C.select_contracts(inp.catalog, inp.instruments, update=True, as_of=inp.as_of(as_of))
+    incoming, valid = V.read_refresh(inp.downloads)
+    return S.refresh_changes(inp.current, incoming, valid.join(selected.select("code"), "code", "left_semi"))
 
 
 def publish_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +215,14 @@ def update_load(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return J.update_load(Inputs(spark, data_dir), run_dir(spark, "update_load"), as_of)
 
 
+def successive_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after the scheduled loads of two days, the second continuing from the first one's store."""
+    root = run_dir(spark, "successive_updates")
+    J.update_load(Inputs(spark, data_dir), root, RUN_DATE)
+    store = J.update_load(Inputs(spark, data_dir, downloads="next_downloads"), root, RUN_DATE + dt.timedelta(days=1))
+    return J.with_written_on(store, root)
+
+
 def daily_email_update(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Scheduled run: refresh, rebuild the daily report from the refreshed store, save it by run date."""
     return J.daily_email_update(Inputs(spark, data_dir), run_dir(spark, "daily_update"), as_of)
@@ -412,8 +431,8 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily report titles and the six variant titles per symbol."""
     inp = Inputs(spark, data_dir)
-    report_as_of = RP.series_as_of(inp.report_series, ["symbol"])
     variant_keys = RP.series_as_of(inp.variants, VARIANT_KEY)
+    report_as_of = variant_keys.where("roll_rule = 'open_interest' and not backadjusted").select("symbol", "as_of")
     return RP.chart_titles(inp.spec, report_as_of, variant_keys)
 
 
@@ -428,6 +447,19 @@ def chart_package(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.chart_package(inp.report_series, inp.instruments, inp.spec)
 
 
+def forward_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instrument's contracts in delivery order on every trading day, with their spread to the nearest."""
+    inp = Inputs(spark, data_dir)
+    return CV.forward_curve(inp.bars, inp.instruments)
+
+
+def symbol_report(spark: SparkSession, data_dir: str, symbol: str = "ZR") -> DataFrame:
+    """The six-page report of one instrument, from that instrument's contracts alone."""
+    inp = Inputs(spark, data_dir, symbol=symbol)
+    report = RP.variant_report(inp.variants, inp.spec)
+    return S.write_per_symbol(report, f"{run_dir(spark, 'symbol_report')}/reports")
+
+
 def variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six titled pages per symbol with three panels each, saved as one report per symbol."""
     inp = Inputs(spark, data_dir)

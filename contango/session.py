@@ -55,27 +55,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under `path`, from the file system's summary (no data is read).
-
-    Returns -1 when the session gives no access to the Hadoop file system
-    (a remote client session); callers then keep their default.
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-    except Exception:
-        return -1
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def cut_lineage(df):
     """Writes `df` as Parquet below the shared folder and returns it read back, cutting its lineage.
 
-    Used for the small contract-level tables that several branches of a plan
-    read (one row per contract and rule), so their folds and windows run once
-    and a lost executor does not replay them. Unlike `DataFrame.checkpoint`,
+    Used for tables that several branches of a plan read, so that they are
+    computed once and a lost executor does not replay them. Unlike `DataFrame.checkpoint`,
     which computes an unpersisted plan twice (once to count, once to save),
     this runs one job and keeps the table columnar.
     """

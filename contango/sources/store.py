@@ -22,37 +22,74 @@ def _dynamic(writer):
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The stored bars in the raw layout plus `symbol`; partition columns are typed by the schema."""
-    return spark.read.schema(schemas.STORE).parquet(root).select(*schemas.RAW_COLUMNS, "symbol")
+    """The stored bars in the raw layout plus `symbol`; partition columns are typed by the schema.
+
+    Rows without a date only mark contracts that were replaced (see `write_contract_bars`).
+    """
+    return spark.read.schema(schemas.STORE).parquet(root).where("trade_date is not null").select(
+        *schemas.RAW_COLUMNS, "symbol")
+
+
+def with_marks(bars: DataFrame, codes: DataFrame) -> DataFrame:
+    """`bars` and one row without a date per code, so that a contract left without bars is still overwritten."""
+    return bars.unionByName(codes.select("code").distinct(), allowMissingColumns=True)
 
 
-def write_contract_bars(bars: DataFrame, root: str, format: str = "parquet") -> None:
+def write_contract_bars(bars: DataFrame, root: str, format: str = "parquet", replaced: DataFrame | None = None) -> None:
     """Writes raw-layout bars under `symbol=<root>/code=<code>/`, replacing only the contracts present.
 
     Rows are hash-partitioned by (symbol, code) first, so each contract is
     written by one task into one file, and a deep symbol spreads over as many
-    tasks as it has contracts.
+    tasks as it has contracts. Contracts in `replaced` are overwritten even if
+    `bars` has no rows of them.
     """
-    out = bars.select(*schemas.RAW_COLUMNS).withColumn("symbol", root_of("code"))
+    out = bars.select(*schemas.RAW_COLUMNS)
+    out = (out if replaced is None else with_marks(out, replaced)).withColumn("symbol", root_of("code"))
     (_dynamic(out.repartition("symbol", "code").write.partitionBy("symbol", "code"))
      .format(format).save(root))
 
 
-def refresh_contract_bars(store: DataFrame, incoming: DataFrame, selected: DataFrame) -> DataFrame:
-    """The store after replacing each selected contract that has incoming bars by those bars.
+def refresh_contract_bars(store: DataFrame, incoming: DataFrame, selected: DataFrame,
+                          valid: DataFrame | None = None) -> DataFrame:
+    """The store after replacing each selected contract in `valid` (by default: with incoming bars) by its bars.
 
     A date missing from the incoming file disappears; other contracts keep
     their stored rows, including selected ones without a valid download.
     """
     refreshed = incoming.join(selected.select("code").distinct(), "code", "left_semi")
-    kept = store.join(refreshed.select("code").distinct(), "code", "left_anti")
+    codes = (incoming if valid is None else valid).join(selected.select("code"), "code", "left_semi")
+    kept = store.join(codes.select("code").distinct(), "code", "left_anti")
     return kept.select(*schemas.RAW_COLUMNS).unionByName(refreshed.select(*schemas.RAW_COLUMNS))
 
 
-def apply_refresh(spark: SparkSession, root: str, incoming: DataFrame, selected: DataFrame) -> DataFrame:
-    """Overwrites, in the store at `root`, only the partitions of refreshed contracts; returns the store."""
+def refresh_changes(store: DataFrame, incoming: DataFrame, codes: DataFrame) -> DataFrame:
+    """The days on which the new files of `codes` differ from their stored bars.
+
+    `change_type` is added, removed or revised; `fields` names the measures a
+    revised day differs in. Null equals null and NaN equals NaN.
+    """
+    of = lambda df, name: df.join(codes.select("code").distinct(), "code", "left_semi").select(
+        "code", "trade_date", F.struct(*schemas.RAW_MEASURES).alias(name))
+    both = of(store, "old").join(of(incoming, "new"), ["code", "trade_date"], "full")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{m}").eqNullSafe(F.col(f"new.{m}")), F.lit(m)) for m in schemas.RAW_MEASURES]))
+    kind = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+            .when(F.size(differing) > 0, "revised"))
+    return both.withColumn("change_type", kind).where("change_type is not null").select(
+        "code", "trade_date", "change_type",
+        F.when(F.col("change_type") == "revised", F.array_join(differing, ",")).alias("fields"),
+        *[F.col(f"{side}.{m}").alias(f"{side}_{m}") for m in ("settle", "open_interest") for side in ("old", "new")])
+
+
+def apply_refresh(spark: SparkSession, root: str, incoming: DataFrame, selected: DataFrame,
+                  valid: DataFrame | None = None) -> DataFrame:
+    """Overwrites, in the store at `root`, only the partitions of refreshed contracts; returns the store.
+
+    `valid` lists the codes with a usable file; one whose file has no data lines is left without rows.
+    """
     refreshed = incoming.join(selected.select("code").distinct(), "code", "left_semi")
-    write_contract_bars(refreshed, root)
+    codes = None if valid is None else valid.join(selected.select("code"), "code", "left_semi")
+    write_contract_bars(refreshed, root, replaced=codes)
     return read_store(spark, root)
 
 

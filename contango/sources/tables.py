@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contango import schemas
+from contango.sources.vendor_csv import read_contract_bars
 
 # Header of the instrument CSV, mapped to our column names.
 INSTRUMENT_CSV_COLUMNS = {
@@ -51,13 +52,11 @@ def read_instruments(spark: SparkSession, path: str, format: str = "parquet") ->
 
 
 def read_catalog_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """The whole vendor catalog. CSV descriptions hold line breaks, so CSV is read multi-line."""
+    """The whole vendor catalog. CSV columns go by their names; descriptions hold line breaks, so it is read multi-line."""
     if format == "parquet":
         return spark.read.schema(schemas.CATALOG).parquet(path)
-    return (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .schema(schemas.CATALOG).csv(path)
-    )
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return raw.select(*[F.col(f"`{c.name}`").cast(c.dataType).alias(c.name) for c in schemas.CATALOG])
 
 
 def read_catalog(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
@@ -75,25 +74,19 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.DOWNLOADS).parquet(path)
 
 
-# Vendor CSV columns by position; the ninth (open interest) has no fixed header.
-VENDOR_FILE_SCHEMA = (
-    "trade_date date, open double, high double, low double, last double, change double, settle double, "
-    "volume double, open_interest double"
-)
-
-
 def read_vendor_files(spark: SparkSession, path: str, symbols=None) -> DataFrame:
-    """Raw bars from a tree of per-contract vendor CSV files kept as `<root>/<symbol>/daily/<code>.csv`.
+    """Raw bars from a tree of per-contract vendor CSV files kept as `<path>/<symbol>/daily/<code>.csv`.
 
-    `path` is the root (or any glob of files); with `symbols`, only those
-    roots' folders are listed and read. One scan for all files: columns are
-    bound by position (headers are skipped, whatever the open-interest column
-    is called; a file with eight columns has no open interest), and the
-    contract code is the file name.
+    With `symbols`, only those roots' folders are listed and read. A file is
+    one contract's history and is checked and parsed like a downloaded one:
+    columns are bound by position, and a file that is cut off or holds anything
+    but dates and numbers gives no bars. The code is the file name.
     """
-    if symbols is not None:
-        path = f"{path.rstrip('/')}/{{{','.join(symbols)}}}/daily/*.csv"
-    raw = (spark.read.option("header", True).option("enforceSchema", True).option("mode", "PERMISSIVE")
-           .schema(VENDOR_FILE_SCHEMA).csv(path))
-    code = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
-    return raw.select(code.alias("code"), "*")
+    folder = "*" if symbols is None else f"{{{','.join(symbols)}}}"
+    files = spark.read.text(f"{path.rstrip('/')}/{folder}/daily/*.csv", wholetext=True)
+    bodies = files.select(
+        F.xxhash64("_metadata.file_path").alias("fetch_id"),
+        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1).alias("code"),
+        F.col("_metadata.file_modification_time").alias("requested_at"), F.lit(200).alias("http_status"),
+        F.col("value").alias("body"))
+    return read_contract_bars(bodies).drop("fetch_id")

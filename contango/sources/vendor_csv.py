@@ -50,9 +50,13 @@ def body_lines(downloads: DataFrame) -> DataFrame:
     )
 
 
+# Decimal numbers as files hold them; a cast alone would also take forms such as `1d`.
+NUMBER = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)?\z"
+
+
 def _field_ok(pos: int) -> Column:
     v = F.get(F.col("f"), pos)
-    return v.isNull() | (v == F.lit("")) | v.try_cast("double").isNotNull()
+    return v.isNull() | v.rlike(NUMBER)
 
 
 def _line_ok() -> Column:
@@ -130,11 +134,19 @@ def parse_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def read_contract_bars(downloads: DataFrame) -> DataFrame:
-    """Bars of each code's latest valid download; invalid bodies are skipped (see `quarantine_downloads`)."""
+def read_refresh(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bars of each code's latest valid download, and the codes that have one.
+
+    A valid file without data lines gives its code no bars, which differs from having no file.
+    """
     lines = body_lines(downloads)
     chosen = latest_valid_downloads(download_verdicts(downloads, lines))
-    return parse_lines(lines, chosen).select(*PARSED_COLUMNS)
+    return parse_lines(lines, chosen).select(*PARSED_COLUMNS), chosen.select("code")
+
+
+def read_contract_bars(downloads: DataFrame) -> DataFrame:
+    """Bars of each code's latest valid download; invalid bodies are skipped (see `quarantine_downloads`)."""
+    return read_refresh(downloads)[0]
 
 
 def valid_download_codes(downloads: DataFrame) -> DataFrame:

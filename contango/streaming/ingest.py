@@ -19,13 +19,14 @@ only ever moves to a newer (requested_at, fetch_id).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contango import schemas
 from contango.functions.codes import root_of
+from contango.session import path_exists
 from contango.sources import vendor_csv as V
+from contango.sources.store import read_store, with_marks
 
 STATE_SCHEMA = "code string, requested_at timestamp_ntz, fetch_id bigint"
 
@@ -67,10 +68,9 @@ class ContractUpsert:
         that did not commit leaves no data files, so it is never read.
         """
         empty = self.spark.createDataFrame([], STATE_SCHEMA)
-        try:
-            versions = self.spark.read.parquet(self.state_root).select("batch")
-        except AnalysisException:
+        if not path_exists(self.spark, self.state_root):
             return empty
+        versions = self.spark.read.schema(f"{STATE_SCHEMA}, batch bigint").parquet(self.state_root).select("batch")
         latest = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
         if latest is None:
             return empty
@@ -92,7 +92,7 @@ class ContractUpsert:
             ).select("code", "n.fetch_id", "n.requested_at")
             rows = V.parse_lines(lines, newer)
             cols = [*schemas.RAW_COLUMNS, *(["fetch_id"] if self.keep_fetch else [])]
-            out = rows.select(*cols)
+            out = with_marks(rows.select(*cols), newer)
             if "symbol" in self.partition_by:
                 out = out.withColumn("symbol", root_of("code"))
             (out.repartition(*self.partition_by).write.mode("overwrite")
@@ -119,7 +119,7 @@ def stream_download_ingest(spark: SparkSession, folder: str, root: str, glob: st
     run_until_caught_up(download_stream(spark, folder, glob, files_per_batch), sink, f"{root}/checkpoint")
     schema = "trade_date date, open double, high double, low double, last double, change double, " \
              "settle double, volume double, open_interest double, fetch_id bigint, code string"
-    return spark.read.schema(schema).parquet(target).select(*V.PARSED_COLUMNS)
+    return spark.read.schema(schema).parquet(target).where("trade_date is not null").select(*V.PARSED_COLUMNS)
 
 
 def quarantine_of(spark: SparkSession, root: str) -> DataFrame:
@@ -133,5 +133,4 @@ def stream_refresh_store(spark: SparkSession, store_root: str, folder: str, root
     """Applies arriving responses to the store at `store_root` as whole-contract upserts; returns the store."""
     sink = ContractUpsert(spark, root, store_root, ("symbol", "code"), keep_fetch=False)
     run_until_caught_up(download_stream(spark, folder, glob, files_per_batch), sink, f"{root}/checkpoint")
-    from contango.sources.store import read_store
     return read_store(spark, store_root).select(*schemas.RAW_COLUMNS)

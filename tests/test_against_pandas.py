@@ -33,7 +33,8 @@ def to_spark(spark, pdf):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-@pytest.mark.parametrize("seed,n,hole", [(1, 300, None), (2, 2500, (700, 1800)), (3, 60, (0, 30))])
+@pytest.mark.parametrize("seed,n,hole", [(1, 300, None), (2, 2500, (700, 1800)), (3, 60, (0, 30)),
+                                         (4, 1300, (400, 800)), (5, 1700, (800, 1600)), (6, 1500, (399, 1200))])
 def test_ema_matches_pandas(spark, seed, n, hole):
     pdf = random_series(seed, n, hole)
     want = pdf["close"].ewm(span=20, min_periods=20).mean().to_numpy()

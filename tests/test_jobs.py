@@ -14,10 +14,6 @@ def key(row):
     return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
 
 
-def test_run_date_from_downloads(spark, sf001):
-    assert Inputs(spark, sf001).run_date == dt.date(2027, 1, 5)
-
-
 def test_update_load_is_idempotent_and_matches_refresh(spark, sf001, tmp_path):
     root = str(tmp_path / "run")
     first = sorted(map(key, J.update_load(Inputs(spark, sf001), root).collect()))
@@ -79,10 +75,29 @@ def test_store_loads_accounts_for_current_rows(spark, sf001):
     assert loads.where("loads > 1").count() > 0
 
 
-def test_written_splice_bars_give_the_same_series(spark, sf001):
-    persisted = Inputs(spark, sf001, materialize=False).splice(("open_interest",)).continuous(True)
-    written = Inputs(spark, sf001, persist_limit_bytes=0).splice(("open_interest",)).continuous(True)
-    assert sorted(map(key, written.collect())) == sorted(map(key, persisted.collect()))
+def test_selections_need_no_downloads(spark, sf001, tmp_path):
+    for name in ("instruments", "contract_catalog"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    assert Q.count_contracts(spark, str(tmp_path)).collect() == Q.count_contracts(spark, sf001).collect()
+
+
+def test_second_load_keeps_what_it_does_not_refresh(spark, sf001):
+    rows = Q.successive_updates(spark, sf001)
+    days = {r.code: (r.written_on, r.last) for r in rows.groupBy("code").agg(
+        F.max("written_on").alias("written_on"), F.max("trade_date").alias("last")).collect()}
+    assert rows.groupBy("code").agg(F.count_distinct("written_on").alias("n")).where("n > 1").count() == 0
+    first = {r.code: r.last for r in Q.update_load(spark, sf001).groupBy("code").agg(
+        F.max("trade_date").alias("last")).collect()}
+    second = dt.date(2027, 1, 6)
+    assert {w for w, _ in days.values()} == {None, dt.date(2027, 1, 5), second}
+    assert all(last == first[code] for code, (written, last) in days.items() if written != second)
+
+
+def test_symbol_report_equals_its_part_of_the_variant_report(spark, sf001):
+    symbol = Q.variant_report(spark, sf001).where("symbol <> 'ZR'").first().symbol
+    one = Q.symbol_report(spark, sf001, symbol)
+    whole = Q.variant_report(spark, sf001).where(F.col("symbol") == symbol)
+    assert sorted(map(key, one.collect()), key=str) == sorted(map(key, whole.collect()), key=str)
 
 
 def test_front_contracts_laws(spark, sf001):

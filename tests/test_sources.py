@@ -28,7 +28,7 @@ def test_vendor_files_bind_by_position(spark, tmp_path):
         "2026-01-02,1.5,2,1,,,1.75,0,10\r\n2026-01-05,NaN,2,1,1.5,0.25,1.5,3,12\r\n")
     (root / "AA" / "daily" / "AAM2027.csv").write_text(
         "Date,Open,High,Low,Last,Change,Settle,Volume\n2026-01-02,1,2,1,1.5,,1.5,4\n")
-    rows = T.read_vendor_files(spark, str(root / "*" / "daily" / "*.csv")).orderBy("code", "trade_date").collect()
+    rows = T.read_vendor_files(spark, str(root)).orderBy("code", "trade_date").collect()
     assert [(r.code, str(r.trade_date)) for r in rows] == [
         ("AAH2027", "2026-01-02"), ("AAH2027", "2026-01-05"), ("AAM2027", "2026-01-02")]
     assert rows[0].open_interest == 10.0 and rows[0].last is None and rows[0].settle == 1.75
@@ -40,6 +40,25 @@ def test_vendor_files_bind_by_position(spark, tmp_path):
     assert T.read_vendor_files(spark, str(root), symbols=["ZZ", "AA"]).select("code").distinct().count() == 2
 
 
+def test_cut_off_or_wrong_vendor_files_give_no_bars(spark, tmp_path):
+    # Files made up for the test: one ends in mid-line, one holds a number no file should, one is in order.
+    folder = tmp_path / "AA" / "daily"
+    folder.mkdir(parents=True)
+    head = "Date,Open,High,Low,Last,Change,Settle,Volume\n"
+    (folder / "AAH2027.csv").write_text(head + "2026-01-02,1,2,1,1.5,,1.5,4\n2026-01-0")
+    (folder / "AAM2027.csv").write_text(head + "2026-01-02,1d,2,1,1.5,,1.5,4\n")
+    (folder / "AAU2027.csv").write_text(head + "2026-01-02,-.5,2e0,1,NaN,,1.5,4\n")
+    assert [r.code for r in T.read_vendor_files(spark, str(tmp_path)).collect()] == ["AAU2027"]
+
+
+def test_catalog_csv_columns_go_by_name(spark, tmp_path):
+    path = tmp_path / "catalog.csv"
+    path.write_text("to_date,code,name,from_date,refreshed_at,description\n"
+                    "2027-01-05,AAH2027,Coastal Ethanol,2026-01-22,2027-01-06 04:29:01,none\n")
+    row = T.read_catalog(spark, str(path), format="csv").first()
+    assert (row.code, str(row.to_date)) == ("AAH2027", "2027-01-05")
+
+
 def test_catalog_csv_with_multiline_descriptions(spark, tmp_path):
     # A catalog extract with quoted, multi-line HTML descriptions, made up for the test.
     text = ('code,name,description,refreshed_at,from_date,to_date\n'

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from contango import schemas
+from contango.operators.bars import normalize_bars
+from contango.operators.curve import forward_curve
 from contango.sources import store as S
 
 NAN = float("nan")
@@ -67,3 +69,31 @@ def test_publish_reference_tables_counts(spark, tmp_path):
     S.publish_reference_tables(inst, cat, root)
     out = {r.table_name: r.row_count for r in S.publish_reference_tables(inst, cat, root).collect()}
     assert out == {"instruments": 2, "contract_catalog": 1}
+
+
+def test_valid_file_without_bars_leaves_no_rows(spark, tmp_path):
+    root = str(tmp_path / "store")
+    stored = raw(spark, [("AAH2027", 2, 1.0, 1.0), ("AAM2027", 2, 5.0, 1.0)])
+    S.write_contract_bars(stored, root)
+    codes = spark.createDataFrame([("AAH2027",)], "code string")
+    got = S.apply_refresh(spark, root, raw(spark, []), codes, codes)
+    assert [r.code for r in got.collect()] == ["AAM2027"]
+    assert [r.code for r in S.refresh_contract_bars(stored, raw(spark, []), codes, codes).collect()] == ["AAM2027"]
+
+
+def test_refresh_changes(spark):
+    old = raw(spark, [("AAH2027", 2, 1.0, NAN), ("AAH2027", 3, 1.0, 1.0), ("AAH2027", 4, 1.0, None), ("AAM2027", 2, 5.0, 1.0)])
+    new = raw(spark, [("AAH2027", 2, 1.0, NAN), ("AAH2027", 4, 1.5, NAN), ("AAH2027", 5, 2.0, 1.0)])
+    codes = spark.createDataFrame([("AAH2027",)], "code string")
+    got = {r.trade_date.day: (r.change_type, r.fields, r.old_settle, r.new_settle)
+           for r in S.refresh_changes(old, new, codes).collect()}
+    assert got == {3: ("removed", None, 1.0, None), 4: ("revised", "settle,open_interest", 1.0, 1.5),
+                   5: ("added", None, None, 2.0)}
+
+
+def test_forward_curve(spark):
+    bars = normalize_bars(raw(spark, [("AAZ2026", 2, 4.0, 1.0), ("AAH2027", 2, 6.0, 1.0), ("AAF2027", 2, None, 1.0),
+                                      ("AAH2027", 3, 7.0, 1.0), ("BBH2027", 3, 7.0, 1.0)]))
+    rows = forward_curve(bars, spark.createDataFrame([("AA",)], "symbol string")).collect()
+    assert sorted((r.trade_date.day, r.position, r.code, r.months_out, r.spread) for r in rows) == [
+        (2, 0, "AAZ2026", 0, 0.0), (2, 1, "AAH2027", 3, 2.0), (3, 0, "AAH2027", 0, 0.0)]

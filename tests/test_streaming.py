@@ -1,5 +1,6 @@
 """Streaming ingest equals the batch result, whatever the batches and across a restart."""
 
+import datetime as dt
 import math
 import os
 
@@ -62,3 +63,19 @@ def test_refresh_store_stream_equals_batch_refresh(spark, sf001, tmp_path):
     every_code = incoming_bars.select("code").distinct()
     want = S.refresh_contract_bars(current_bars(bars), incoming_bars, every_code)
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+
+
+def test_newer_file_without_data_lines_empties_the_contract(spark, tmp_path):
+    """Made-up responses: a file with one day, then a valid one with a header only, in every order and batching."""
+    head = "Date,Open,High,Low,Last,Change,Settle,Volume\n"
+    rows = [(1, "AAH2027", dt.datetime(2027, 1, 5, 8), 200, "text/csv", head + "2027-01-04,1,1,1,1,,1,1\n"),
+            (2, "AAH2027", dt.datetime(2027, 1, 5, 9), 200, "text/csv", head),
+            (3, "AAM2027", dt.datetime(2027, 1, 5, 9), 200, "text/csv", head + "2027-01-04,2,2,2,2,,2,2\n")]
+    table = spark.createDataFrame(rows, schemas.DOWNLOADS).toArrow()
+    for name, batches in (("one", [[0, 1, 2]]), ("two", [[0, 2], [1]]), ("reversed", [[1], [0, 2]])):
+        incoming = tmp_path / name / "incoming"
+        incoming.mkdir(parents=True)
+        for k, batch in enumerate(batches):
+            pq.write_table(table.take(batch), incoming / f"downloads-{k}.parquet")
+            got = ST.stream_download_ingest(spark, str(incoming), str(tmp_path / name / "out"))
+        assert [r.code for r in got.collect()] == ["AAM2027"], name
