@@ -46,9 +46,12 @@ def terms(text: bytes | None) -> np.ndarray:
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Model:
-    """Latent semantic analysis of the labelled documents' terms: inverse document frequencies and leading axes."""
+    """Latent semantic analysis of the labelled documents' terms: inverse document frequencies and leading axes.
+
+    Overwrites `rows`.
+    """
     idf = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = rows * idf
+    weighted = np.multiply(rows, idf, out=rows)
     values, left = np.linalg.eigh(weighted @ weighted.T)
     keep = np.argsort(values)[::-1][:dimensions]
     keep = keep[values[keep] > 1e-6]
@@ -91,8 +94,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
         run, "doc_id long, label int, terms binary").collect())
     if not rows:
         raise ValueError("no labelled documents to learn from")
-    return fit(np.stack([np.frombuffer(r.terms, np.float16) for r in rows]).astype(np.float32),
-               np.array([r.label for r in rows]))
+    labels = np.array([r.label for r in rows])
+    vectors = np.empty((len(rows), TRIGRAMS + REPEATS), np.float32)
+    for i in range(len(rows)):
+        vectors[i] = np.frombuffer(rows[i].terms, np.float16)
+        rows[i] = None
+    return fit(vectors, labels)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
