@@ -6,6 +6,7 @@ contracts, not with the number of bars. The two recurrences (the
 open-interest roll and the admission of contracts) are ordered folds per
 symbol, written as higher-order `aggregate` expressions over the symbol's
 contract summaries; a symbol has at most a few hundred chain contracts.
+Crossover days, of which there are many more, are thinned out before the fold.
 """
 
 from __future__ import annotations
@@ -106,16 +107,36 @@ _OI_OUT = T.ArrayType(T.StructType([
 ]))
 
 
+def reachable_crossovers(cc: DataFrame, crossovers: DataFrame) -> DataFrame:
+    """The crossovers `(symbol, seq, trade_date)` on which a roll can fall at all.
+
+    A contract rolls on its first crossover after the previous contract's
+    roll, which is one of that contract's own crossovers or its last day. So
+    only a crossover that directly follows such a day can be taken; of a
+    long run of days with more open interest in the next contract, one is left.
+    Each pair of contracts is searched by itself, in date order.
+    """
+    day = lambda seq, date, kind: F.struct(seq.alias("seq"), date.alias("date"), F.lit(kind).alias("starts"))
+    own = crossovers.select("symbol", F.explode(F.array(
+        day(F.col("seq"), F.col("trade_date"), False), day(F.col("seq") + 1, F.col("trade_date"), True))).alias("d"))
+    other = cc.select("symbol", F.explode(F.array_compact(F.array(
+        F.when(F.col("i") == 0, day(F.col("i"), F.lit(NO_PREVIOUS_ROLL), True)),
+        day(F.col("i") + 1, F.col("last_date"), True)))).alias("d"))
+    # On one date a crossover comes first: a roll on that day can't take it.
+    w = Window.partitionBy("symbol", "seq").orderBy("date", "starts")
+    return (own.unionByName(other).select("symbol", "d.*").withColumn("_after", F.lag("starts").over(w))
+            .where(~F.col("starts") & F.col("_after")).select("symbol", "seq", F.col("date").alias("trade_date")))
+
+
 def roll_dates_open_interest(cc: DataFrame, crossovers: DataFrame) -> DataFrame:
     """Roll on the first crossover strictly after the previous roll, else on the last bar date.
 
     Each roll bounds the next, so this is a fold in chain order. Every
-    contract is reduced to (i, last_date, sorted crossover dates with its
-    successor); the summaries of one symbol are folded with `aggregate`,
-    carrying the previous roll date. The fallback may lie before the previous
-    roll.
+    contract is reduced to (i, last_date, the few crossovers it can roll on);
+    the summaries of one symbol are folded with `aggregate`, carrying the
+    previous roll date. The fallback may lie before the previous roll.
     """
-    xs = crossovers.groupBy("symbol", "seq").agg(F.array_sort(F.collect_list("trade_date")).alias("xs"))
+    xs = reachable_crossovers(cc, crossovers).groupBy("symbol", "seq").agg(F.array_sort(F.collect_list("trade_date")).alias("xs"))
     items = _with_successor(cc).join(xs, (cc.symbol == xs.symbol) & (cc.i == xs.seq), "left").select(
         cc.symbol, F.struct(
             cc.i.alias("seq"), cc.last_date.alias("last_date"),

@@ -26,19 +26,16 @@ from contango.session import cut_lineage
 SERIES_KEY = ["symbol", "roll_rule"]
 
 
-def stitch_contracts(bars: DataFrame, cc: DataFrame, segments: DataFrame) -> DataFrame:
+def stitch_contracts(bars: DataFrame, segments: DataFrame) -> DataFrame:
     """Each admitted contract's bars from its entry date on; nothing is cut at the far end.
 
-    An equi-join on (symbol, i) with the residual `trade_date >= entry_date`.
+    An equi-join on the contract code with the residual `trade_date >= entry_date`.
     The segment table has one row per admitted contract and rule and is
     broadcast when under the threshold.
     """
-    b = R.bars_on_chain(bars, cc).select("symbol", "i", "code", "trade_date", *MEASURE_COLUMNS)
-    seg = segments.select("symbol", "roll_rule", F.col("seq").alias("i"), "entry_date",
-                          F.col("roll_date").alias("_roll_date"))
-    joined = b.join(seg, ["symbol", "i"]).where(F.col("trade_date") >= F.col("entry_date"))
-    return joined.select("symbol", "roll_rule", F.col("i").alias("seq"), "code", "trade_date",
-                         *MEASURE_COLUMNS, "_roll_date")
+    seg = segments.select("symbol", "roll_rule", "seq", "code", "entry_date", F.col("roll_date").alias("_roll_date"))
+    joined = bars.select("code", "trade_date", *MEASURE_COLUMNS).join(seg, "code").where("trade_date >= entry_date")
+    return joined.select("symbol", "roll_rule", "seq", "code", "trade_date", *MEASURE_COLUMNS, "_roll_date")
 
 
 def dedupe_latest_contract(stitched: DataFrame) -> DataFrame:
@@ -161,7 +158,7 @@ class Splice:
 
     @cached_property
     def stitched(self) -> DataFrame:
-        return stitch_contracts(self.bars, self.contracts, self.segments)
+        return stitch_contracts(self.bars, self.segments)
 
     @cached_property
     def series(self) -> DataFrame:
