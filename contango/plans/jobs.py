@@ -23,9 +23,10 @@ from contango.operators import catalog as C
 from contango.operators import report as RP
 from contango.operators.splice import Splice
 from contango.plans.inputs import Inputs
-from contango.session import path_exists
+from contango.session import cut_lineage, path_exists
 from contango.sources import store as S
 from contango.sources import vendor_csv as V
+from contango.sources.tables import read_exported_files
 
 # Base address of the vendor's dataset API used in fetch manifests.
 VENDOR_BASE_URL = "https://vendor.example/api/v3/datasets"
@@ -89,6 +90,12 @@ def full_history_load(inp: Inputs, root: str) -> DataFrame:
     return S.read_store(inp.spark, f"{root}/store").select(*schemas.RAW_COLUMNS)
 
 
+def series_from_files(inp: Inputs, path: str) -> DataFrame:
+    """All six series of every symbol, spliced from a tree of exported contract files alone."""
+    bars = cut_lineage(B.normalize_bars(read_exported_files(inp.spark, path)))
+    return Splice(bars, inp.chain).variants()
+
+
 def report_package(inp: Inputs, bars: DataFrame) -> DataFrame:
     """The daily chart package built from normalised bars."""
     series = Splice(bars, inp.chain, ("open_interest",)).continuous(False)
@@ -117,4 +124,4 @@ def quarantined(df: DataFrame, path: str) -> DataFrame:
 
 
 __all__ = ["update_load", "full_history_load", "combined_report", "daily_email_update", "quarantined",
-           "publish_and_quarantine", "with_written_on", "report_package", "VENDOR_BASE_URL"]
+           "publish_and_quarantine", "series_from_files", "with_written_on", "report_package", "VENDOR_BASE_URL"]

@@ -20,6 +20,7 @@ from contango.functions import labels as FL
 from contango.operators import bars as B
 from contango.operators import catalog as C
 from contango.operators import curve as CV
+from contango.operators import outlook as O
 from contango.operators import report as RP
 from contango.operators import rolls as R
 from contango.operators import splice as SP
@@ -215,6 +216,13 @@ def update_load(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return J.update_load(Inputs(spark, data_dir), run_dir(spark, "update_load"), as_of)
 
 
+def file_tree_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded history laid out as one vendor CSV file per contract, and all series spliced from those files."""
+    inp, root = Inputs(spark, data_dir), run_dir(spark, "file_tree")
+    S.write_vendor_files(J.full_history_load(inp, root), f"{root}/files")
+    return J.series_from_files(inp, f"{root}/files")
+
+
 def successive_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the scheduled loads of two days, the second continuing from the first one's store."""
     root = run_dir(spark, "successive_updates")
@@ -358,6 +366,18 @@ def front_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.front_contracts(sp.series, sp.segments)
 
 
+def roll_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each roll that a crossover of open interest set has lasted."""
+    sp = Inputs(spark, data_dir).splice(("open_interest",))
+    return O.roll_stability(sp.bars, sp.contracts, sp.schedule, sp.oi_rolls)
+
+
+def roll_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next expected roll of every symbol and rule."""
+    sp = Inputs(spark, data_dir).splice()
+    return O.roll_calendar(sp.bars, sp.contracts, sp.schedule, sp.segments, sp.crossovers)
+
+
 def roll_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per effective roll with contracts, dates and gap."""
     sp = Inputs(spark, data_dir).splice()
@@ -428,6 +448,12 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.latest_snapshot(TS.ema(inp.report_series, ["symbol"]), inp.instruments)
 
 
+def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which way every instrument trends on its daily, weekly and monthly chart, and since when."""
+    inp = Inputs(spark, data_dir)
+    return O.trend_summary(inp.report_series, inp.instruments)
+
+
 def chart_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily report titles and the six variant titles per symbol."""
     inp = Inputs(spark, data_dir)

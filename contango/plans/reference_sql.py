@@ -546,13 +546,13 @@ def _with_run_date(sql_select: str) -> str:
     return f"SELECT DATE '{AS_OF}' AS run_date, * FROM ({sql_select})"
 
 
-_REFRESHED_BARS = f"""
+_STORED_BARS = f"""
 SELECT substr(code, 1, length(code) - 5) AS symbol, code, substr(code, length(code) - 4, 1) AS month_code,
        CAST(right(code, 4) AS INTEGER) AS year, trade_date,
        {_nan('open')} AS open, {_nan('high')} AS high, {_nan('low')} AS low,
        coalesce({_nan('"last"')}, {_nan('settle')}) AS close,
        {_nan('volume')} AS volume, {_nan('open_interest')} AS open_interest
-FROM ({REFRESHED_STORE_SQL}) st
+FROM ({{store}}) st
 WHERE {_SHAPE.format(c='code')}
 """
 
@@ -581,7 +581,7 @@ ORACLE_SQL.update({
     "combined_report": _splice(_panel_ctes("report", ["symbol"]) + _with_run_date(_PACKAGE_SELECT)),
     "write_chart_package": _splice(_panel_ctes("report", ["symbol"]) + _with_run_date(_PACKAGE_SELECT)),
     "daily_email_update": _splice(_panel_ctes("report", ["symbol"]) + _with_run_date(_PACKAGE_SELECT),
-                                  bars=_REFRESHED_BARS),
+                                  bars=_STORED_BARS.replace("{store}", REFRESHED_STORE_SQL)),
     "variant_report": _splice(_panel_ctes("variants", ["symbol", "roll_rule", "backadjusted"]) + f"""
         SELECT p.roll_rule, p.backadjusted, p.symbol,
                CAST(CASE p.roll_rule WHEN 'expiration' THEN 0 WHEN 'open_interest' THEN 2 ELSE 4 END
@@ -615,3 +615,63 @@ SELECT l.symbol, l.roll_rule, l.as_of, l.code, g.entry_date,
 FROM (SELECT symbol, roll_rule, trade_date AS as_of, code, seq FROM series
       QUALIFY row_number() OVER (PARTITION BY symbol, roll_rule ORDER BY trade_date DESC) = 1) l
 JOIN segs g ON g.symbol = l.symbol AND g.roll_rule = l.roll_rule AND g.seq = l.seq""")
+
+# All series, spliced from the loaded history.
+ORACLE_SQL["file_tree_series"] = _splice("SELECT * FROM variants", bars=_STORED_BARS.replace("{store}", FULL_LOAD_SQL))
+
+# The side of its EMA that each close is on, and the run of equal sides that ends at the last bar.
+ORACLE_SQL["trend_summary"] = _splice(_panel_ctes("report", ["symbol"]) + """,
+sides AS (
+  SELECT symbol, timeframe, trade_date, close, ema,
+         CASE WHEN abs(close - ema) <= 1e-9 * abs(ema) THEN 'flat' WHEN close > ema THEN 'up' ELSE 'down' END AS trend
+  FROM ema_out WHERE close IS NOT NULL AND ema IS NOT NULL
+),
+newest AS (
+  SELECT * FROM sides QUALIFY row_number() OVER (PARTITION BY symbol, timeframe ORDER BY trade_date DESC) = 1
+),
+run AS (
+  SELECT n.symbol, n.timeframe, min(s.trade_date) AS since, count(*) AS bars
+  FROM newest n JOIN sides s ON s.symbol = n.symbol AND s.timeframe = n.timeframe
+  WHERE s.trade_date > coalesce((SELECT max(o.trade_date) FROM sides o WHERE o.symbol = n.symbol
+                                 AND o.timeframe = n.timeframe AND o.trend <> n.trend), DATE '1900-01-01')
+  GROUP BY ALL
+)
+SELECT n.symbol, n.timeframe, i.name, n.trade_date AS as_of, n.close, n.ema, n.trend, r.since, r.bars
+FROM newest n JOIN run r ON r.symbol = n.symbol AND r.timeframe = n.timeframe JOIN instruments i ON i.symbol = n.symbol""")
+
+# Open interest of both contracts after each roll that a crossover set.
+ORACLE_SQL["roll_stability"] = _splice("""
+SELECT s.symbol, s.seq, s.from_code, s.to_code, s.roll_date, count(n.code) AS later_days,
+       count(n.code) FILTER (WHERE n.open_interest <= f.open_interest) AS reversed_days,
+       arg_min(n.open_interest > f.open_interest, n.trade_date) AS held,
+       CAST(l.last_date - s.roll_date AS INTEGER) AS days_early
+FROM sched s JOIN oi_rec o ON o.symbol = s.symbol AND o.seq = s.seq AND o.from_crossover
+JOIN life l ON l.code = s.from_code
+LEFT JOIN b f ON f.code = s.from_code AND f.trade_date > s.roll_date AND f.open_interest IS NOT NULL
+LEFT JOIN b n ON n.code = s.to_code AND n.trade_date = f.trade_date AND n.open_interest IS NOT NULL
+WHERE s.roll_rule = 'open_interest'
+GROUP BY s.symbol, s.seq, s.from_code, s.to_code, s.roll_date, l.last_date""")
+
+# The next roll: the usual lead before the delivery month, or at once after a crossover on the last day.
+_MONTH_START = "make_date(CAST(right({c}, 4) AS INTEGER), strpos('FGHJKMNQUVXZ', substr({c}, length({c}) - 4, 1)), 1)"
+ORACLE_SQL["roll_calendar"] = _splice(f""",
+leads AS (
+  SELECT symbol, roll_rule, lead, row_number() OVER w AS nth, count(*) OVER (PARTITION BY symbol, roll_rule) AS n
+  FROM (SELECT *, {_MONTH_START.format(c='from_code')} - roll_date AS lead FROM sched)
+  WINDOW w AS (PARTITION BY symbol, roll_rule ORDER BY lead)
+),
+front AS (
+  SELECT g.symbol, g.roll_rule, g.code, c.next_code, c.last_date, b.open_interest,
+         CAST(l.lead AS INTEGER) AS lead_days, (SELECT max(a.last_date) FROM cc a WHERE a.symbol = g.symbol) AS today
+  FROM (SELECT * FROM segs QUALIFY row_number() OVER (PARTITION BY symbol, roll_rule ORDER BY seq DESC) = 1) g
+  JOIN cc c ON c.code = g.code JOIN b ON b.code = g.code AND b.trade_date = c.last_date
+  LEFT JOIN leads l ON l.symbol = g.symbol AND l.roll_rule = g.roll_rule AND l.nth = (l.n + 1) // 2
+),
+due AS (
+  SELECT *, roll_rule = 'open_interest' AND EXISTS (
+    SELECT 1 FROM xo WHERE xo.code = front.code AND xo.trade_date = front.today) AS pending FROM front
+)
+SELECT symbol, roll_rule, code AS front_code, next_code, last_date, open_interest, lead_days, pending,
+       CASE WHEN pending THEN today WHEN next_code IS NOT NULL AND lead_days IS NOT NULL
+            THEN greatest({_MONTH_START.format(c='code')} - lead_days, today + 1) END AS expected_roll
+FROM due""")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from contango import schemas
 from contango.functions.codes import root_of
+from contango.sources.vendor_csv import HEADER_PREFIX
 
 
 def _dynamic(writer):
@@ -49,6 +50,14 @@ def write_contract_bars(bars: DataFrame, root: str, format: str = "parquet", rep
      .format(format).save(root))
 
 
+def write_vendor_files(bars: DataFrame, root: str) -> None:
+    """Writes one CSV file per contract, `symbol=<root>/code=<code>/*.csv`, with the vendor's header and field order."""
+    header = dict(zip(["trade_date", *schemas.RAW_MEASURES], [*HEADER_PREFIX.split(","), "Previous Day Open Interest"]))
+    rows = bars.select(*schemas.RAW_COLUMNS).withColumn("symbol", root_of("code"))
+    (rows.repartition("symbol", "code").sortWithinPartitions("symbol", "code", "trade_date").withColumnsRenamed(header)
+     .write.partitionBy("symbol", "code").csv(root, header=True))
+
+
 def refresh_contract_bars(store: DataFrame, incoming: DataFrame, selected: DataFrame,
                           valid: DataFrame | None = None) -> DataFrame:
     """The store after replacing each selected contract in `valid` (by default: with incoming bars) by its bars.

@@ -1,6 +1,6 @@
 """Readers of the input tables with explicit schemas.
 
-Every reader takes a path; Parquet is the default, the reference layouts
+Every reader takes a path; Parquet is the default, the vendor layouts
 (instrument CSV, catalog CSV) are read with `format="csv"`.
 """
 
@@ -83,10 +83,19 @@ def read_vendor_files(spark: SparkSession, path: str, symbols=None) -> DataFrame
     but dates and numbers gives no bars. The code is the file name.
     """
     folder = "*" if symbols is None else f"{{{','.join(symbols)}}}"
-    files = spark.read.text(f"{path.rstrip('/')}/{folder}/daily/*.csv", wholetext=True)
-    bodies = files.select(
+    return _bars_of_files(spark, f"{path.rstrip('/')}/{folder}/daily/*.csv", r"([^/]*)\.csv$")
+
+
+def read_exported_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw bars from the files that `write_vendor_files` made, checked and parsed like downloaded ones."""
+    return _bars_of_files(spark, f"{path.rstrip('/')}/symbol=*/code=*/*.csv", r"/code=([^/]*)/[^/]*$")
+
+
+def _bars_of_files(spark: SparkSession, files: str, code: str) -> DataFrame:
+    """The bars of one contract a file; the pattern `code` finds the contract in the file's path."""
+    bodies = spark.read.text(files, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("fetch_id"),
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1).alias("code"),
+        F.regexp_extract(F.col("_metadata.file_path"), code, 1).alias("code"),
         F.col("_metadata.file_modification_time").alias("requested_at"), F.lit(200).alias("http_status"),
         F.col("value").alias("body"))
     return read_contract_bars(bodies).drop("fetch_id")

@@ -1,7 +1,10 @@
-"""Readers of the reference file layouts: the instrument list CSV and per-contract vendor files."""
+"""Readers of the vendor file layouts: the instrument list CSV and per-contract vendor files."""
 
+import datetime as dt
 import math
 
+from contango import schemas
+from contango.sources import store as S
 from contango.sources import tables as T
 
 
@@ -72,3 +75,18 @@ def test_catalog_csv_with_multiline_descriptions(spark, tmp_path):
     assert full[1].description == '<p>Line one,\nline "two"</p>'
     assert full[0].to_date is None and str(full[1].to_date) == "2027-01-05"
     assert T.read_catalog(spark, str(path), format="csv").columns == ["code", "to_date"]
+
+
+def test_exported_files_hold_the_same_bars(spark, tmp_path):
+    # Bars made up for the test, with missing values, NaN and numbers that need many digits.
+    rows = [("AAH2027", dt.date(2026, 1, 5), 0.1, None, 1e17, math.nan, -2.5, 1 / 3, 12345678.0, None),
+            ("AAH2027", dt.date(2026, 1, 2), None, 1.0, 2.0, 3.0, None, 1e-9, 0.0, 4.0),
+            ("AM2027", dt.date(2026, 1, 2), *[None] * 8)]
+    bars = spark.createDataFrame(rows, schemas.RAW_BARS)
+    S.write_vendor_files(bars, str(tmp_path / "files"))
+    files = list((tmp_path / "files").rglob("*.csv"))
+    assert sorted(f.parent.relative_to(tmp_path / "files").as_posix() for f in files) == [
+        "symbol=A/code=AM2027", "symbol=AA/code=AAH2027"]
+    assert all(f.read_text().startswith("Date,Open,High,Low,Last,Change,Settle,Volume,Previous Day Open") for f in files)
+    back = T.read_exported_files(spark, str(tmp_path / "files")).select(*schemas.RAW_COLUMNS)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, bars.collect()))
