@@ -78,7 +78,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Fits a model on up to `sample` labelled documents, chosen by a hash of their ids.
 
     `labels` holds `(doc_id, quality)` with 0 or 1; others are left out. Only
-    the sampled documents' fixed-size term vectors reach the driver.
+    the sampled documents' fixed-size term vectors reach the driver, one each
+    even if rows repeat. Without any labelled document every score is 0.5.
     """
     known = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -90,10 +91,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("label"), pa.array(vectors, pa.binary())],
                                              ["doc_id", "label", "terms"])
 
-    rows = sorted(texts.select("doc_id", F.col("label").cast("int").alias("label"), "text").mapInArrow(
-        run, "doc_id long, label int, terms binary").collect())
+    found = texts.select("doc_id", F.col("label").cast("int").alias("label"), "text").mapInArrow(
+        run, "doc_id long, label int, terms binary")
+    rows = found.groupBy("doc_id").agg(F.min("label").alias("label"), F.min("terms").alias("terms")).orderBy("doc_id").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        size = TRIGRAMS + REPEATS
+        return Model(np.ones(size, np.float32), np.zeros((size, 1), np.float32), np.zeros((1, 1), np.float32),
+                     np.full(1, 0.5, np.float32), 0.5)
     labels = np.array([r.label for r in rows])
     vectors = np.empty((len(rows), TRIGRAMS + REPEATS), np.float32)
     for i in range(len(rows)):

@@ -84,6 +84,17 @@ def test_votes_on_held_out_labels(spark, data_root):
         assert sum((r.score >= 0.5) == label for r in own) > 0.95 * len(own)
 
 
+def test_quality_votes_without_labels_and_with_repeated_rows(spark):
+    # Two kinds of made-up text; every labelled row is stored three times.
+    docs = texts(spark, [(i, ("calm rivers run deep " if i % 2 else "$$$ buy now !!! ") * 9) for i in range(20)] * 3)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
+    model = quality_vote.train(docs, labels)
+    assert len(model.labels) == 10
+    assert all((r.score >= 0.5) == r.doc_id % 2 for r in quality_vote.score_documents(docs, model).collect())
+    unknown = quality_vote.train(docs, labels.where("false"))
+    assert {r.score for r in quality_vote.score_documents(docs, unknown).collect()} == {0.5}
+
+
 def test_pipeline_keeps_columns_and_takes_effect(spark, sf001):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
