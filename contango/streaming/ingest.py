@@ -6,8 +6,8 @@ parsed with the batch operators of `contango.sources.vendor_csv`:
 * invalid responses are appended to a quarantine table, one partition per
   batch id, overwritten if the batch is replayed;
 * per contract, the newest valid response of the batch is compared with the
-  newest one applied so far (a small state table, one row per contract, kept
-  as one version per batch); where the batch's is newer, the contract's rows
+  newest one applied so far (a small state table, one row per contract, of
+  which the versions of the last two batches are kept); where the batch's is newer, the contract's rows
   in the target table are replaced as a whole by dynamic partition overwrite.
 
 Every write of a batch is keyed by the batch id or replaces whole contracts,
@@ -61,20 +61,15 @@ class ContractUpsert:
     def quarantine_root(self) -> str:
         return f"{self.root}/quarantine"
 
+    def _state_path(self, batch_id: int) -> str:
+        """Batches take turns in two places, so a replayed batch still finds the state that it started from."""
+        return f"{self.state_root}/turn={batch_id % 2}"
+
     def _state_before(self, batch_id: int) -> DataFrame:
-        """The applied-response state as of the last batch before `batch_id`.
-
-        The state is one small table per batch (`state/batch=<id>`); a write
-        that did not commit leaves no data files, so it is never read.
-        """
-        empty = self.spark.createDataFrame([], STATE_SCHEMA)
-        if not path_exists(self.spark, self.state_root):
-            return empty
-        versions = self.spark.read.schema(f"{STATE_SCHEMA}, batch bigint").parquet(self.state_root).select("batch")
-        latest = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-        if latest is None:
-            return empty
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.state_root}/batch={latest}")
+        """The newest response applied per contract, as the batch before `batch_id` left it."""
+        if batch_id == 0 or not path_exists(self.spark, self._state_path(batch_id - 1)):
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self._state_path(batch_id - 1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -98,7 +93,7 @@ class ContractUpsert:
             (out.repartition(*self.partition_by).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.target))
             new_state = state.join(newer.select("code"), "code", "left_anti").unionByName(newer)
-            new_state.write.mode("overwrite").parquet(f"{self.state_root}/batch={batch_id}")
+            new_state.write.mode("overwrite").parquet(self._state_path(batch_id))
             verdicts.unpersist()
         finally:
             batch.unpersist()
