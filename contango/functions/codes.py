@@ -18,32 +18,32 @@ def root_of(code: str | Column) -> Column:
     return F.substring(code, F.lit(1), F.length(code) - 5)
 
 
+def names_delivery(code: str | Column) -> Column:
+    """Whether a stored code ends in a month letter and four digits after at least one more character."""
+    return _c(code).rlike(f"(?s)\\A.+[{MONTH_LETTERS}][0-9]{{4}}\\z")
+
+
 def is_contract_code(code: str | Column) -> Column:
-    """Contract shape: six or more characters, a month letter fifth from the end, four digits at the end."""
-    code = _c(code)
-    month = F.substring(code, -5, 1)
-    return (
-        (F.length(code) >= 6)
-        & F.instr(F.lit(MONTH_LETTERS), month).between(1, 12)
-        & (F.length(month) == 1)
-        & code.rlike("[0-9]{4}\\z")
-    )
+    """Whether a code is a single contract: ASCII letters or digits, a month letter and four digits, nothing else.
+
+    Spreads such as `ESH2018-ESM2018` are not.
+    """
+    return _c(code).rlike(f"\\A[A-Za-z0-9]+[{MONTH_LETTERS}][0-9]{{4}}\\z")
 
 
-def parse_code_columns(code: str | Column) -> dict[str, Column]:
-    """symbol, month_code and year of a code; all NULL for codes of other shapes."""
+def code_parts(code: str | Column) -> dict[str, Column]:
+    """symbol, month_code and year of a code that ends in a delivery month."""
     code = _c(code)
-    ok = is_contract_code(code)
     return {
-        "symbol": F.when(ok, F.substring(code, F.lit(1), F.length(code) - 5)),
-        "month_code": F.when(ok, F.substring(code, -5, 1)),
-        "year": F.when(ok, F.substring(code, -4, 4).cast("int")),
+        "symbol": root_of(code),
+        "month_code": F.substring(code, -5, 1),
+        "year": F.substring(code, -4, 4).cast("int"),
     }
 
 
 def parse_contract_codes(df: DataFrame, code: str = "code") -> DataFrame:
     """Adds symbol, month_code and year parsed from `code` (NULL when it is not a contract code)."""
-    return df.withColumns(parse_code_columns(code))
+    return df.withColumns({k: F.when(is_contract_code(code), part) for k, part in code_parts(code).items()})
 
 
 def contract_code(symbol: str | Column, month_code: str | Column, year: str | Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contango import schemas
-from contango.functions.codes import is_contract_code, parse_code_columns
+from contango.functions.codes import code_parts, names_delivery
 
 
 def current_bars(daily_bars: DataFrame) -> DataFrame:
@@ -32,11 +32,11 @@ def normalize_bars(raw: DataFrame) -> DataFrame:
     """Typed contract bars: symbol, month and year from the code, NaN as NULL, one close.
 
     close is `last`, or `settle` when `last` is missing (zero is a price, not a
-    gap). `change` is dropped. Rows whose code is not a contract code are left
+    gap). `change` is dropped. Rows whose code names no delivery month are left
     out.
     """
-    parsed = parse_code_columns("code")
-    return raw.where(is_contract_code("code")).select(
+    parsed = code_parts("code")
+    return raw.where(names_delivery("code")).select(
         parsed["symbol"].alias("symbol"),
         "code",
         parsed["month_code"].alias("month_code"),

@@ -23,10 +23,13 @@ FROM (SELECT *, max(loaded_at) OVER (PARTITION BY code) AS latest FROM daily_bar
 WHERE loaded_at = latest
 """
 
-# Contract-shaped codes: six or more characters, a month letter fifth from the end, four digits at the end.
+# Stored codes that name a delivery month: six or more characters, a month letter fifth from the end, four digits at the end.
 _SHAPE = ("length({c}) >= 6 AND strpos('FGHJKMNQUVXZ', substr({c}, length({c}) - 4, 1)) > 0 "
           "AND regexp_full_match(right({c}, 4), '[0-9]{{4}}')")
 
+# A single contract, not a spread of two.
+_SINGLE = "regexp_full_match(code, '[A-Za-z0-9]+[FGHJKMNQUVXZ][0-9]{4}')"
+
 
 def _nan(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
@@ -300,9 +303,9 @@ ORACLE_SQL: dict[str, str] = {
     "first_n_rows": "SELECT code, name, to_date FROM contract_catalog ORDER BY code LIMIT 5",
     "parse_contract_codes": f"""
         SELECT code,
-               CASE WHEN {_SHAPE.format(c='code')} THEN substr(code, 1, length(code) - 5) END AS symbol,
-               CASE WHEN {_SHAPE.format(c='code')} THEN substr(code, length(code) - 4, 1) END AS month_code,
-               CASE WHEN {_SHAPE.format(c='code')} THEN CAST(right(code, 4) AS INTEGER) END AS year
+               CASE WHEN {_SINGLE} THEN substr(code, 1, length(code) - 5) END AS symbol,
+               CASE WHEN {_SINGLE} THEN substr(code, length(code) - 4, 1) END AS month_code,
+               CASE WHEN {_SINGLE} THEN CAST(right(code, 4) AS INTEGER) END AS year
         FROM contract_catalog""",
     "chain_spec": CHAIN_SPEC_SQL,
     "contract_chain": CONTRACT_CHAIN_SQL,

@@ -73,16 +73,17 @@ def test_chain_spec_last_year_and_chain(spark):
 
 
 def test_parse_codes_shapes(spark):
-    codes = ["ESZ2018", "AZ2026", "AA3", "AAZ2026-AAH2027", "AAWZ2026", "AA7Z2026", "ESA2018", "ESZ20188"]
+    codes = ["ESZ2018", "AZ2026", "AA3", "AAZ2026-AAH2027", "AAWZ2026", "AA7Z2026", "ESA2018", "ESZ20188",
+             "Z2026", "É1Z2026", " ESZ2018", "ESZ2018\n", "ES\nZ2018"]
     out = {r.code: (r.symbol, r.month_code, r.year)
            for r in FC.parse_contract_codes(spark.createDataFrame([(c,) for c in codes], "code string")).collect()}
     assert out["ESZ2018"] == ("ES", "Z", 2018)
     assert out["AZ2026"] == ("A", "Z", 2026)
     assert out["AAWZ2026"] == ("AAW", "Z", 2026)
     assert out["AA3"] == (None, None, None)
-    assert out["AAZ2026-AAH2027"] == ("AAZ2026-AA", "H", 2027)  # shape test only, as specified
-    assert out["ESA2018"] == (None, None, None)
-    assert out["ESZ20188"] == (None, None, None)
+    assert out["AA7Z2026"] == ("AA7", "Z", 2026)
+    others = ["AAZ2026-AAH2027", "ESA2018", "ESZ20188", "Z2026", "É1Z2026", " ESZ2018", "ESZ2018\n", "ES\nZ2018"]
+    assert {out[c] for c in others} == {(None, None, None)}
 
 
 def test_exp_month_roll_dates(spark):
