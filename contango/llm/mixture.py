@@ -58,7 +58,7 @@ def _settle(pdf: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
     pdf = pdf.sort_values(["id", "size"], kind="stable").reset_index(drop=True)
     name = f"{seed}:{pdf['part'][0]}:{pdf['group'][0]}:{pdf['id'][0]}".encode()
     rng = random.Random(int.from_bytes(hashlib.sha256(name).digest()[:8], "big"))
-    share, size = pdf["share"].tolist(), pdf["size"].tolist()
+    share, size = pdf["share"].tolist(), (pdf["size"] * pdf["rows"]).tolist()
     held = None
     for i in range(len(share)):
         if SETTLED < share[i] < 1 - SETTLED:
@@ -81,19 +81,19 @@ def _settle(pdf: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
 
 
 def copies(units: DataFrame, seed: int = 0) -> DataFrame:
-    """Whole numbers of copies for `units` of `(id, part, size, expected)`, with the added column `taken_copies`.
+    """Whole numbers of copies for `units` of `(id, part, size, rows, expected)`: `(id, part, size, taken_copies)`.
 
-    `part` numbers the source and `expected` is the wanted mean number of
-    copies. A document gets its expected number rounded down or up, and each
+    `part` numbers the source, `rows` tells how many equal rows of `size` words
+    a unit stands for, and `expected` is the wanted mean number of copies. A document gets its expected number rounded down or up, and each
     part's words come within one document of what is expected. Groups of
     documents are settled in parallel; what stays open in each, one document
     at most, meets the others' in a tree of ever fewer groups. A source with
     most of the rows is thus spread over as many tasks as it needs. The same
     input and seed give the same copies.
     """
-    columns = "id long, part long, size long, whole long, share double, group long, open boolean"
+    columns = "id long, part long, size long, rows long, whole long, share double, group long, open boolean"
     pending = (units.where("size > 0")
-               .select("id", "part", "size", F.floor("expected").alias("whole"),
+               .select("id", "part", "size", "rows", F.floor("expected").alias("whole"),
                        (F.col("expected") - F.floor("expected")).alias("share")))
     parts = pending.groupBy("part").agg(F.ceil(F.count("*") / LEAF).alias("groups"))
     most = parts.agg(F.max("groups")).first()[0] or 1
@@ -102,7 +102,7 @@ def copies(units: DataFrame, seed: int = 0) -> DataFrame:
     while True:
         last = most == 1
         # Dealt out by group as well, or all groups of a large source would meet in one task.
-        settled = cut_lineage(pending.select("id", "part", "size", "whole", "share", "group")
+        settled = cut_lineage(pending.select("id", "part", "size", "rows", "whole", "share", "group")
                               .repartition("part", "group").groupBy("part", "group")
                               .applyInPandas(_settler(seed, last), columns))
         done.append(settled.where(~F.col("open")))
@@ -123,7 +123,8 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_copies: int = 3,
 
     `weights` maps `source` to a positive `weight`; without it the sources, in
     code point order with null last, weigh 1, 2, 3, 1, 2, 3 and so on. Rows that
-    repeat id, source and size are taken or left together and give one row.
+    repeat id, source and size are taken or left together and give one row;
+    `taken_copies` is then the copies of each of them.
     Documents without words are not taken.
     """
     units = cut_lineage(docs.groupBy("id", "source", "size").agg(F.count("*").alias("rows")))
@@ -139,7 +140,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_copies: int = 3,
     named = cut_lineage(targets.join(sizes.select(F.col("source").alias("of"), "part"),
                                      F.col("source").eqNullSafe(F.col("of"))).drop("of"))
     rows = units.join(named.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
-        "id", "part", (F.col("size") * F.col("rows")).alias("size"), "rows",
+        "id", "part", "size", "rows",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("expected"))
     taken = copies(rows, seed).join(named, "part")
     return taken.select("id", "source", "size", "source_size", "target", "taken_copies")

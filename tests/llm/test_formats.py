@@ -106,3 +106,11 @@ def test_pipeline_keeps_columns_and_takes_effect(spark, sf001):
             assert 0 < docs.count() <= before and docs.count() == docs.select("doc_id").distinct().count()
             before = docs.count()
     assert docs.where("copy > 3").count() == 0 and docs.select("doc_id").distinct().count() <= before
+
+
+def test_repeated_rows_stay_in_the_mix(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(i, "some words " * (i % 5 + 1), "en", "one source", 0) for i in range(40)] * 2,
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = pipeline.mix_sources(spark, docs, "").groupBy("doc_id").count().collect()
+    assert {(r.doc_id, r["count"]) for r in mixed} == {(i, 2) for i in range(40)}
