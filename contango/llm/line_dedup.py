@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contango.llm.text import WHITE, ascii_lower, doc_id, let, shown_id
+from contango.session import cut_lineage
 
 # Seeds a second, independent 64-bit hash of a line, so that 128 bits tell lines apart.
 SECOND = "line"
+# The most frequent shared lines, and the tasks that the rows of each of them are dealt to.
+FREQUENT, TASKS = 1000, 256
 
 
 def _lines(text: Column) -> Column:
@@ -21,9 +24,10 @@ def shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Dat
     Lines are compared without white space at their ends and with A-Z
     lower-cased. A line of at least `min_chars` characters that at least
     `min_docs` documents hold stays in the document with the smallest id only.
-    Only hashes cross the shuffle, and the count per line is aggregated before
-    it, so a line that every document holds costs no more than others. `body`
-    is a hash of the text that tells apart different texts under one id.
+    Only hashes cross the shuffle. The count per line is aggregated before it,
+    and the rows of the most frequent lines are dealt to many tasks, so a line
+    that every document holds makes no task slow. `body` is a hash of the text
+    that tells apart different texts under one id.
     """
     line = (docs.select(doc_id(docs).alias("id"), F.xxhash64("text").alias("body"), F.posexplode(_lines(docs["text"])))
             .select("id", "body", "pos", ascii_lower(F.btrim("col", F.lit(WHITE))).alias("key"))
@@ -33,9 +37,16 @@ def shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Dat
         many = F.min("id") != F.max("id")
     else:
         many = F.count_distinct("id") >= min_docs
-    held = (line.groupBy("h1", "h2").agg(F.min("id").alias("keeper"), many.alias("many"))
-            .where("many").select("h1", "h2", "keeper"))
-    return (line.join(held, ["h1", "h2"]).where("id <> keeper")
+    held = cut_lineage(line.groupBy("h1", "h2").agg(F.min("id").alias("keeper"), many.alias("many"), F.count("*").alias("rows"))
+                       .where("many").select("h1", "h2", "keeper", "rows"))
+    # Any other line has at most one in FREQUENT of all rows.
+    frequent = F.broadcast(held.orderBy(F.desc("rows"), "h1", "h2").limit(FREQUENT).select(
+        "h1", "h2", F.lit(TASKS).alias("tasks")))
+    tasks = F.coalesce("tasks", F.lit(1))
+    dealt = line.join(frequent, ["h1", "h2"], "left").withColumn("task", F.pmod(F.xxhash64("id", "pos"), tasks)).drop("tasks")
+    keepers = held.join(frequent, ["h1", "h2"], "left").select(
+        "h1", "h2", "keeper", F.explode(F.sequence(F.lit(0).cast("long"), tasks.cast("long") - 1)).alias("task"))
+    return (dealt.join(keepers, ["h1", "h2", "task"]).where("id <> keeper")
             .groupBy("id", "body").agg(F.sort_array(F.collect_set("pos")).alias("drops")))
 
 

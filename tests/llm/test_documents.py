@@ -52,6 +52,12 @@ def test_lines(docs):
     assert sorted(map(tuple, line_dedup.line_report(docs).collect())) == sorted(brute.line_dedup(pairs(docs)))
 
 
+def test_frequent_lines_are_dealt_out(spark, odd, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FREQUENT", 1)
+    monkeypatch.setattr(line_dedup, "TASKS", 3)
+    assert sorted(map(tuple, line_dedup.line_report(odd).collect())) == sorted(brute.line_dedup(pairs(odd)))
+
+
 def test_contamination(spark, docs, sf001):
     bench = spark.createDataFrame(ITEMS, "item_id long, text string").unionByName(
         spark.read.parquet(f"{sf001}/benchmark.parquet").where("item_id >= 20"))
@@ -143,12 +149,22 @@ def test_mix_of_odd_rows(spark):
     assert len(got) == 6 and all(r.taken_copies <= 3 for r in got)
 
 
+def test_mix_of_repeated_rows(spark):
+    """Equal rows share one number of copies, and together they meet their source's target."""
+    rows = [(i, "ab"[i % 2], 10 + i % 7) for i in range(300)] * 3
+    got = mixture.mix(spark.createDataFrame(rows, "id long, source string, size long")).collect()
+    assert {(r.id, r.source, r.size) for r in got} == set(rows) and len(got) == 300
+    for s in "ab":
+        mine = [r for r in got if r.source == s]
+        assert abs(sum(3 * r.size * r.taken_copies for r in mine) - mine[0].target) <= 3 * 16
+
+
 def test_deep_reduction_tree(spark, monkeypatch):
     """Many small groups over several levels still meet the expected words."""
     monkeypatch.setattr(mixture, "LEAF", 10)
     monkeypatch.setattr(mixture, "FAN_IN", 4)
     units = spark.range(2000).select("id", F.lit(1).cast("long").alias("part"), (F.col("id") % 90 + 1).alias("size"),
-                                     F.lit(1.3).alias("expected"))
+                                     F.lit(1).cast("long").alias("rows"), F.lit(1.3).alias("expected"))
     got = mixture.copies(units).agg(F.sum(F.col("size") * F.col("taken_copies")), F.sum("size"), F.count("*")).first()
     assert abs(got[0] - 1.3 * got[1]) <= 90 and got[2] == 2000
 
