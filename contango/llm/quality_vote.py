@@ -18,6 +18,8 @@ REPEAT_WEIGHT = 0.5
 # The labelled documents kept as neighbours, the dimensions of the latent space, and how many neighbours vote.
 SAMPLE, DIMENSIONS, NEIGHBOURS = 3000, 64, 15
 BLOCK = 256
+# Passes over the terms that find the axes, and the dimensions beyond the wanted ones that speed them up.
+PASSES, SPARE = 12, 32
 
 
 class Model(NamedTuple):
@@ -48,14 +50,18 @@ def terms(text: bytes | None) -> np.ndarray:
 def fit(rows: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Model:
     """Latent semantic analysis of the labelled documents' terms: inverse document frequencies and leading axes.
 
-    Overwrites `rows`.
+    The axes come from repeated products with a thin block, so that nothing but
+    `rows` itself, which is overwritten, takes much memory.
     """
-    idf = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
+    idf = np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))).astype(np.float32) + 1
     weighted = np.multiply(rows, idf, out=rows)
-    values, left = np.linalg.eigh(weighted @ weighted.T)
+    block = np.random.default_rng(0).standard_normal((len(rows), dimensions + SPARE), np.float32)
+    for _ in range(PASSES):
+        basis = np.linalg.qr(weighted.T @ block)[0]
+        block = weighted @ basis
+    values, turn = np.linalg.eigh(block.T @ block)
     keep = np.argsort(values)[::-1][:dimensions]
-    keep = keep[values[keep] > 1e-6]
-    axes = (weighted.T @ left[:, keep] / np.sqrt(values[keep])).astype(np.float32)
+    axes = basis @ turn[:, keep[values[keep] > 1e-4]]
     return Model(idf, axes, _unit(weighted @ axes), labels.astype(np.float32), float(labels.mean()))
 
 
