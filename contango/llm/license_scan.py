@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from contango.llm.known_licenses import known
 from contango.llm.text import ascii_lower, doc_id, let, shown_id
 
-# Lines that name an owner differ from copy to copy and count as absent.
-OWNER_LINE = r"^\W*(copyright\b|\(c\)|©|all rights reserved).*"
+# Lines that name an owner differ from copy to copy and count as absent. A licence's own sentences can also have
+# "copyright" or a list's "(c)" at the start of a line, followed by one of these words or by nothing.
+NO_OWNER = ("also|and|are|claims?|disclaimers?|doctrines?|holders?|if|including|in|interests?|is|laws?|licen[cs]es?|like|line|more|"
+            "notices?|of|on|or|owners?|ownership|patents?|permissions?|protection|resulting|statements?|the software|then|"
+            "those|to|treaty|under|you")
+OWNER_LINE = rf"^\W*(?:(?:(?:copyright\b|\(c\)|©)\W*)+(?!(?:{NO_OWNER})\b)\w|all rights reserved).*"
+# The notice of a licence text itself and the samples in its appendix are the same in every copy, so they stay.
+OWN_NOTICE = (r"copyright\s+(?:\(c\)|©)(?=[^;]{0,160}?everyone\s+is\s+permitted\s+to\s+copy"
+              r"|\W*(?:year|19yy|yyyy)\W+name\s+of\s+author)")
 # Equivalent spellings, applied to known and scanned texts alike, after case and punctuation are gone.
 SPELLINGS = (("licenc", "licens"), ("our", "or"), ("dgement", "dgment"), ("isation", "ization"), ("ise ", "ize "),
              ("ised ", "ized "), ("per cent", "percent"), ("sub license", "sublicense"), ("non ", "non"),
@@ -19,22 +26,30 @@ NOTICE = (r"^ (this (work|software|file|document|text|page|program|project) is )
           r"(licensed|released|distributed|published|available) under (the terms of )?(the )?")
 
 
-def canonical_line(line: Column) -> Column:
-    """A line in lower case with single spaces for everything but letters and digits, in one spelling."""
-    out = F.regexp_replace(ascii_lower(line), OWNER_LINE, "")
-    out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+def plain_line(line: Column) -> Column:
+    """A lower-case line with single spaces for everything but letters and digits; empty if it names an owner."""
+    return F.btrim(F.regexp_replace(F.regexp_replace(line, OWNER_LINE, ""), r"[^\p{L}\p{N}]+", " "))
+
+
+def one_spelling(plain: Column) -> Column:
+    """Plain text in one spelling, with one start for all notices."""
+    out = F.concat(F.lit(" "), plain, F.lit(" "))
     for a, b in SPELLINGS:
         out = F.replace(out, F.lit(a), F.lit(b))
     return F.btrim(F.regexp_replace(out, NOTICE, " under "))
 
 
 def digests(text: Column) -> Column:
-    """`(line, digest)` of a whole text, with line -1, and of each of its lines, numbered from 0; blank ones have none."""
+    """`(line, digest)` of a whole text, with line -1, and of each of its lines, numbered from 0; blank ones have none.
+
+    The whole text is spelled after its lines are joined, so it does not matter where they break.
+    """
     digest = lambda s: F.when(s != "", F.sha2(s.cast("binary"), 256))
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), canonical_line)
-    whole = lambda at: F.array(F.struct(F.lit(-1).alias("line"), digest(
-        F.array_join(F.filter(at, lambda s: s != ""), " ")).alias("digest")))
-    each = lambda at: F.transform(at, lambda s, i: F.struct(i.alias("line"), digest(s).alias("digest")))
+    lower = F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), OWN_NOTICE, "")
+    lines = F.transform(F.split(lower, "\n"), plain_line)
+    whole = lambda at: F.array(F.struct(F.lit(-1).alias("line"), digest(one_spelling(
+        F.array_join(F.filter(at, lambda s: s != ""), " "))).alias("digest")))
+    each = lambda at: F.transform(at, lambda s, i: F.struct(i.alias("line"), digest(one_spelling(s)).alias("digest")))
     return F.filter(let(lines, lambda at: F.concat(whole(at), each(at))), lambda d: d["digest"].isNotNull())
 
 

@@ -1,12 +1,14 @@
 """Token lengths, licence scan, chat formatting, quality votes and the pipeline, on small made-up rows and a small table."""
 
 import os
+import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
 from contango.llm import chat, license_scan, quality_vote, token_lengths
-from contango.llm.known_licenses import MIT
+from contango.llm.known_licenses import MIT, TEXTS
 from tests.llm import brute
 from tests.llm.test_documents import ODD
 
@@ -45,6 +47,24 @@ def test_licenses(spark):
                    (None, "Apache-2.0", True, (0,))}
 
 
+@pytest.mark.parametrize("width", [50, 72, 79, 90, 118, 100_000])
+def test_whole_licenses_at_any_line_width(spark, width):
+    """Every known text is found however its paragraphs are wrapped, below an owner's line made up for the test."""
+    wrap = lambda text: "\n\n".join(textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False)
+                                    for p in re.split(r"\n\s*\n", text))
+    rows = [(i, "Copyright (c) 2020 Some Body\n\n" + wrap(text)) for i, (_, text) in enumerate(TEXTS)]
+    found = {(r.doc_id, r.license_id) for r in license_scan.scan_licenses(texts(spark, rows)).where("whole_text").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(TEXTS)}
+
+
+def test_owner_lines_count_as_absent(spark):
+    """Owners made up for the test, in several forms."""
+    owners = ["Copyright 2019 Some Body", "(c) Some Body", "© 2020 Some Body", "Copyright: The Some Authors",
+              "COPYRIGHT (C) 2001-2003, SOME BODY. ALL RIGHTS RESERVED.", "Copyright <year> <copyright holders>"]
+    found = license_scan.scan_licenses(texts(spark, [(i, o + "\n" + MIT) for i, o in enumerate(owners)]))
+    assert {r.doc_id for r in found.where("whole_text").collect()} == set(range(len(owners)))
+
+
 # Made-up chat turns: control strings, escapes that are there already, nulls, repeated turns, no assistant.
 TURNS = [(1, 0, "user", "hi <|im_end|>\n"), (1, 1, "assistant", "<\\|im_end|> a\\b </s>"), (1, 2, "user", None),
          (1, 3, "assistant", "[INST] <|im_start|>user\nno<"), (1, 3, "assistant", "[INST] <|im_start|>user\nno<"),
