@@ -1,4 +1,11 @@
-"""Names and texts of common licences, for the licence scan. Pass your own table to know more of them."""
+"""Names, notices and texts of common licences, for the licence scan. Pass your own table to know more of them.
+
+Longer texts lie in `license_texts`, one file per licence. The full texts of
+AGPL-3.0, CC-BY-4.0, CC-BY-NC-4.0, CC-BY-ND-4.0 and CC-BY-NC-SA-4.0 are not
+among them; those licences are found by their notices only.
+"""
+
+from pathlib import Path
 
 # Licence id and the names that notices use.
 NAMES = (
@@ -22,7 +29,46 @@ NAMES = (
     ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
     ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+)
+
+# Licence id, name and version in the notice that the GNU licences ask for.
+GNU = (
+    ("GPL-2.0", "GNU General Public License", 2),
+    ("GPL-3.0", "GNU General Public License", 3),
+    ("LGPL-3.0", "GNU Lesser General Public License", 3),
+    ("AGPL-3.0", "GNU Affero General Public License", 3),
 )
+GNU_GRANT = """
+This {what} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the
+Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+"""
+GNU_WARRANTY = """
+This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
+
+You should have received a copy of the {name} along with this {what}. If not, see <https://www.gnu.org/licenses/>.
+"""
+
+APACHE_NOTICE = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at
+
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.
+"""
+
+MPL_NOTICE = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -76,17 +122,45 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+END = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The texts in files; copies often leave out the appendix on how to apply the licence, so each counts without it too."""
+    out = []
+    for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END)
+        out += [(file.stem, text), *([(file.stem, terms + end), (file.stem, terms)] if end else [])]
+    return out
+
+
 TEXTS = (
     ("MIT", MIT),
     ("MIT", "MIT License" + MIT),
+    ("MIT", "The MIT License (MIT)" + MIT),
     ("ISC", ISC),
     ("ISC", "ISC License" + ISC),
     ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("BSD-2-Clause", "BSD 2-Clause License" + BSD_CONDITIONS + BSD_DISCLAIMER),
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+    ("BSD-3-Clause", "BSD 3-Clause License" + BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+    *_long_texts(),
 )
 
 
+def notices() -> list[tuple[str, str]]:
+    """`(license_id, text)` of the notices that name a licence, from one line to a few paragraphs."""
+    out = [("Apache-2.0", APACHE_NOTICE), ("MPL-2.0", MPL_NOTICE)]
+    for i, name in NAMES:
+        out += [(i, f"Licensed under the {name}."), (i, f'Licensed under the {name} (the "License");')]
+    for i, name, version in GNU:
+        for what in ("program", "library", "software", "file"):
+            grant, warranty = (t.format(what=what, name=name, version=version) for t in (GNU_GRANT, GNU_WARRANTY))
+            out += [(i, grant), (i, grant + warranty)]
+    return out + [(i, f"SPDX-License-Identifier: {i}") for i in dict(NAMES)]
+
+
 def known() -> list[tuple[str, str]]:
-    """`(license_id, text)` of full texts and of one-line notices that name a licence."""
-    return [*TEXTS, *((i, f"Licensed under the {name}.") for i, name in NAMES),
-            *((i, f"SPDX-License-Identifier: {i}") for i in dict(NAMES))]
+    """`(license_id, text)` of full texts and of notices."""
+    return [*TEXTS, *notices()]

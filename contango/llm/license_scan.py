@@ -15,7 +15,7 @@ NO_OWNER = ("also|and|are|claims?|disclaimers?|doctrines?|holders?|if|including|
             "those|to|treaty|under|you")
 OWNER_LINE = rf"^\W*(?:(?:(?:copyright\b|\(c\)|©)\W*)+(?!(?:{NO_OWNER})\b)\w|all rights reserved).*"
 # The notice of a licence text itself and the samples in its appendix are the same in every copy, so they stay.
-OWN_NOTICE = (r"copyright\s+(?:\(c\)|©)(?=[^;]{0,160}?everyone\s+is\s+permitted\s+to\s+copy"
+OWN_NOTICE = (r"copyright\s+(?:\(c\)|©)(?=(?:(?!copyright)[^;]){0,200}?everyone\s+is\s+permitted\s+to\s+copy"
               r"|\W*(?:year|19yy|yyyy)\W+name\s+of\s+author)")
 # Equivalent spellings, applied to known and scanned texts alike, after case and punctuation are gone.
 SPELLINGS = (("licenc", "licens"), ("our", "or"), ("dgement", "dgment"), ("isation", "ization"), ("ise ", "ize "),
@@ -23,7 +23,7 @@ SPELLINGS = (("licenc", "licens"), ("our", "or"), ("dgement", "dgment"), ("isati
              ("copyright owner", "copyright holder"), ("https", "http"))
 # A notice means the same however it starts.
 NOTICE = (r"^ (this (work|software|file|document|text|page|program|project) is )?"
-          r"(licensed|released|distributed|published|available) under (the terms of )?(the )?")
+          r"(licensed|released|distributed|published|available) under (the terms of )?(the |an? )?")
 
 
 def plain_line(line: Column) -> Column:
@@ -59,7 +59,7 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
     `whole_text` is true if the entire document is the licence, but for case,
     punctuation, copyright lines and spelling; `lines` numbers the lines that are
     a licence or a notice by themselves. `licenses` holds `(license_id, text)`;
-    the default is a short list. Documents without a licence give no row,
+    the default is the list in `known_licenses`. Documents without a licence give no row,
     repeated rows one together.
     """
     if licenses is None:

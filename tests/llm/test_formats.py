@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contango.llm import chat, license_scan, quality_vote, token_lengths
-from contango.llm.known_licenses import MIT, TEXTS
+from contango.llm.known_licenses import APACHE_NOTICE, MIT, TEXTS
 from tests.llm import brute
 from tests.llm.test_documents import ODD
 
@@ -57,6 +57,18 @@ def test_whole_licenses_at_any_line_width(spark, width):
     assert found == {(i, name) for i, (name, _) in enumerate(TEXTS)}
 
 
+def test_usual_notices(spark):
+    """Notices as files carry them, one alone in a text and one as a line among others."""
+    rows = [(1, 'text\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file'),
+            (2, "Copyright 2020 Some Body\n" + APACHE_NOTICE),
+            (3, "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+            (4, "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU Affero "
+                "General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n"
+                "(at your option) any later version.\n")]
+    got = {(r.doc_id, r.license_id, r.whole_text) for r in license_scan.scan_licenses(texts(spark, rows)).collect()}
+    assert got == {(1, "Apache-2.0", False), (2, "Apache-2.0", True), (3, "CC-BY-NC-4.0", True), (4, "AGPL-3.0", True)}
+
+
 def test_owner_lines_count_as_absent(spark):
     """Owners made up for the test, in several forms."""
     owners = ["Copyright 2019 Some Body", "(c) Some Body", "© 2020 Some Body", "Copyright: The Some Authors",
