@@ -18,12 +18,12 @@ class Rule(NamedTuple):
     from_words: int = 0
 
 
-# Mean word length, symbols a word, distinct stop words, and the share of lines that repeat an earlier one.
+# Mean word length, symbols a word, distinct stop words, and the share of characters in lines that repeat an earlier one.
 RULES = (
     Rule("mean_word_chars", 2, 15),
     Rule("symbols_per_word", None, 0.1),
     Rule("stop_words", 1, None, from_words=80),
-    Rule("dup_line_share", None, 0.3),
+    Rule("dup_char_share", None, 0.3),
 )
 
 # The most frequent function words of English, German, French and Spanish.
@@ -79,6 +79,9 @@ def measures(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
         F.size(at).cast("long").alias("n_lines"),
         (F.size(at) - F.size(F.array_distinct(at))).cast("long").alias("n_dup_lines"),
+        F.length(F.array_join(at, "")).cast("long").alias("line_chars"),
+        (F.length(F.array_join(at, "")) - F.length(F.array_join(F.array_distinct(at), ""))).cast("long")
+        .alias("dup_line_chars"),
         _repeated_words(w).cast("long").alias("n_repeat_words"),
         F.size(F.array_intersect(w, stop)).cast("long").alias("stop_words")))))
     q = counted["quality"]
@@ -86,7 +89,8 @@ def measures(docs: DataFrame) -> DataFrame:
     return counted.withColumn("quality", F.struct(
         F.col("quality.*"), (q["word_chars"] / n).alias("mean_word_chars"),
         (q["n_symbols"] / n).alias("symbols_per_word"),
-        (q["n_dup_lines"] / F.greatest(q["n_lines"], F.lit(1))).alias("dup_line_share")))
+        (q["n_dup_lines"] / F.greatest(q["n_lines"], F.lit(1))).alias("dup_line_share"),
+        (q["dup_line_chars"] / F.greatest(q["line_chars"], F.lit(1))).alias("dup_char_share")))
 
 
 def passes(quality: Column, rules=RULES) -> Column:

@@ -96,15 +96,26 @@ def test_quality_statistics(docs):
         assert not (r.kept and r.base_failed)
 
 
-def test_quality_rules_agree_with_labels(documents, spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_quality_rules_agree_with_labels(spark, data_root, folder):
     """Documents marked good stay unless they are too short or repeat themselves; most bad ones go."""
-    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    documents = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     rows = quality_rules.judge(documents).select("doc_id", "quality.*").join(labels, "doc_id").collect()
     assert all(r.kept for r in rows if r.label == 1 and not r.base_failed)
     bad = [r for r in rows if r.label == 0]
     assert sum(r.kept for r in bad) < 0.1 * len(bad)
 
 
+def test_repeated_lines_count_by_their_length(spark):
+    """A short line said twice is no fault, a long one is."""
+    long, short = " ".join(f"the{i}" for i in range(40)), "a short line"
+    rows = [(1, f"{short}\n{long}\n{short}"), (2, f"{long}\n{short}\n{long}")]
+    got = {r.doc_id: r.quality for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].kept and got[1].dup_line_chars == len(short)
+    assert not got[2].kept and got[2].dup_char_share > 0.4
+
+
 def mixed(docs, **kw):
     return mixture.mix(docs.select(F.col("doc_id").alias("id"), "source", count_words(F.col("text")).alias("size")), **kw)
 
