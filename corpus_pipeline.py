@@ -16,10 +16,17 @@ from contango.llm.text import count_words, doc_id
 from contango.session import cut_lineage
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among `ids`, a column of ids that may hold null."""
-    gone = ids.select(F.col(ids.columns[0]).alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number of its own in `_row` for every row, as ids can be missing or repeated.
+
+    Written and read back, so that a row has the same number whenever it is read.
+    """
+    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbers and texts of numbered rows, with the number in place of the id."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,15 +40,21 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    return _without(docs, groups.where("not doc_id <=> component_id").select("doc_id"))
+    """Keeps the document with the smallest id of each group of near duplicates; those without an id come last."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(_by_row(rows), shingle_words=4, radius=4).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    order = F.struct(doc_id(rows).alias("id"), F.xxhash64("text").alias("body"), "_row")
+    first = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("group").agg(F.min("order").alias("first"))
+    return rows.join(first.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(*docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that consist of benchmark passages to 5 % or more."""
-    report = decontaminate.contamination_report(docs, table(spark, data_dir, "benchmark"))
-    return _without(docs, report.where("contaminated").select("doc_id"))
+    rows = _numbered(docs)
+    report = decontaminate.contamination_report(_by_row(rows), table(spark, data_dir, "benchmark"))
+    leaks = report.where("contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -146,3 +146,17 @@ def test_repeated_rows_stay_in_the_mix(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     mixed = pipeline.mix_sources(spark, docs, "").groupBy("doc_id").count().collect()
     assert {(r.doc_id, r["count"]) for r in mixed} == {(i, 2) for i in range(40)}
+
+
+def test_rows_without_an_id_are_documents_of_their_own(spark, sf001):
+    """A clean row without an id stays beside a contaminated one, and copies without an id leave one."""
+    pipeline = pytest.importorskip("corpus_pipeline")
+    leak = spark.read.parquet(f"{sf001}/benchmark.parquet").orderBy(F.length("text").desc()).first().text
+    # Made-up texts of words that no other text has.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = lambda rows: spark.createDataFrame([(i, t, "en", "one source", len(t)) for i, t in rows], schema)
+    left = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    assert left(pipeline.remove_benchmark_leaks(spark, docs([(None, a), (None, leak), (1, b)]), sf001)) == [(0, a), (1, b)]
+    rows = [(None, a), (None, a), (None, b), (None, c), (1, b), (2, c)]
+    assert left(pipeline.keep_one_of_each_group(spark, docs(rows), sf001)) == [(0, a), (1, b), (2, c)]
