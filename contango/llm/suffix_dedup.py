@@ -6,9 +6,11 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from contango.session import cut_lineage
 
 # Text in one block, and so in one task at a time.
 BLOCK_BYTES = 4 << 20
+# Seeds at more places than this are not merged in one task; the strings around them are dealt out one by one.
+FREQUENT = 10_000
 PACKET = "part long, block long, data binary"
 RESULT = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -54,7 +58,10 @@ def _split(key: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
 
 
 def _seed_hashes(parts: int):
-    """Per part of the hash space: the seeds' hashes with the blocks that hold them, once per block."""
+    """Per part of the hash space: the seeds' hashes with the blocks that hold them, once per block.
+
+    Each comes with its number of places in the block, or 1 if a single text has them all.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -68,27 +75,35 @@ def _seed_hashes(parts: int):
             h, block, text = found.hash[order], block[order], found.text[order]
             starts = np.flatnonzero(np.r_[True, (h[1:] != h[:-1]) | (block[1:] != block[:-1])])
             several = np.minimum.reduceat(text, starts) != np.maximum.reduceat(text, starts)
+            held = np.where(several, np.diff(np.r_[starts, len(h)]), 1)
             h, block = h[starts], block[starts]
             # Within a part the hashes still ascend, so steps between them are small numbers.
-            rows = [(p, _pack(_planes(np.diff(x, prepend=np.uint64(0))), _planes(b), np.packbits(f)))
-                    for p, x, b, f in _split(h % np.uint64(parts), h, block, several)]
+            rows = [(p, _pack(_planes(np.diff(x, prepend=np.uint64(0))), _planes(b), _planes(n)))
+                    for p, x, b, n in _split(h % np.uint64(parts), h, block, held)]
             yield _packets([p for p, _ in rows], [None] * len(rows), [d for _, d in rows])
 
     return run
 
 
-def _shared_hashes(table: pa.Table) -> pa.Table:
-    """Of one part of the hash space: per block, the hashes that more than one document holds."""
-    packets = ((np.cumsum(_numbers(h)), _numbers(b), f) for h, b, f in map(_unpack, table.column("data")))
-    h, block, several = (np.concatenate(c) for c in zip(*(
-        (h, b.astype(np.int64), np.unpackbits(f, count=len(h)).astype(bool)) for h, b, f in packets)))
-    order = np.argsort(h, kind="stable")
-    h, block, several = h[order], block[order], several[order]
-    starts = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
-    sizes = np.diff(np.r_[starts, len(h)])
-    shared = np.repeat((sizes > 1) | np.logical_or.reduceat(several, starts), sizes)
-    rows = [(b, _pack(_planes(np.diff(np.unique(x), prepend=np.uint64(0))))) for b, x in _split(block[shared], h[shared])]
-    return pa.Table.from_batches([_packets([None] * len(rows), [b for b, _ in rows], [d for _, d in rows])])
+def _shared_hashes(frequent: int):
+    """Of one part of the hash space: per block, the hashes that more than one document holds, the frequent ones marked."""
+
+    def run(table: pa.Table) -> pa.Table:
+        packets = (map(_numbers, _unpack(d)) for d in table.column("data"))
+        h, block, held = (np.concatenate(c) for c in zip(*(
+            (np.cumsum(h), b.astype(np.int64), n.astype(np.int64)) for h, b, n in packets)))
+        order = np.argsort(h, kind="stable")
+        h, block, held = h[order], block[order], held[order]
+        starts = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
+        total = np.repeat(np.add.reduceat(held, starts), np.diff(np.r_[starts, len(h)]))
+        shared = total > 1
+        rows = []
+        for b, x, often in _split(block[shared], h[shared], total[shared] > frequent):
+            x, first = np.unique(x, return_index=True)
+            rows.append((b, _pack(_planes(np.diff(x, prepend=np.uint64(0))), np.packbits(often[first]))))
+        return pa.Table.from_batches([_packets([None] * len(rows), [b for b, _ in rows], [d for _, d in rows])])
+
+    return run
 
 
 def _text_packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,18 +121,84 @@ def _texts(table: pa.Table) -> tuple[list[int], list[bytes]]:
     return [i for i, _ in rows], [t for _, t in rows]
 
 
+class Strings(NamedTuple):
+    """The strings around a block's frequent seeds, each distinct one numbered, and the places that consist of them."""
+    text: np.ndarray
+    first: np.ndarray
+    stretch: np.ndarray  # per place; equal stretches of text are stored once
+    sizes: np.ndarray  # strings in each stretch
+    numbers: np.ndarray  # of the strings of all stretches, one after the other
+    least: np.ndarray  # the smallest id that holds each string
+
+
+def _strings(found: Places, ids: list[int], texts: list[bytes]) -> tuple[Strings, np.ndarray]:
+    """The strings at the places, and their 128-bit hashes as two numbers each."""
+    holders: dict[bytes, int] = {}
+    number: dict[bytes, int] = {}
+    stretch = []
+    for t, first, n in zip(*(c.tolist() for c in found[:3])):
+        own = texts[t][first:first + n + MATCH - 1]
+        stretch.append(number.setdefault(own, len(number)))
+        holders[own] = min(ids[t], holders.get(own, ids[t]))
+    hashes: dict[bytes, int] = {}
+    sizes, numbers, least = [], [], []
+    for own, holder in holders.items():
+        sizes.append(len(own) - MATCH + 1)
+        for i in range(sizes[-1]):
+            k = hashes.setdefault(xxhash.xxh3_128_digest(own[i:i + MATCH]), len(hashes))
+            if k == len(least):
+                least.append(holder)
+            least[k] = min(least[k], holder)
+            numbers.append(k)
+    return (Strings(found.text, found.first, *(np.array(c, np.int64) for c in (stretch, sizes, numbers, least))),
+            np.frombuffer(b"".join(hashes), np.uint64).reshape(-1, 2))
+
+
+def _least_holders(table: pa.Table) -> pa.Table:
+    """Of one part of the strings around frequent seeds: tells every block which of its strings a smaller id holds."""
+    data = [_unpack(d) for d in table.column("data")]
+    block = np.repeat(table.column("block").to_numpy(), [len(n) for n, _, _ in data])
+    number, hashes, least = (np.concatenate(c) for c in zip(*data))
+    order = np.lexsort((least, hashes[:, 1], hashes[:, 0]))
+    block, number, hashes, least = block[order], number[order], hashes[order], least[order]
+    new = np.r_[True, (hashes[1:] != hashes[:-1]).any(axis=1)]
+    smallest = least[new][np.cumsum(new) - 1]
+    lower = smallest < least
+    rows = [(b, _pack(n, s)) for b, n, s in _split(block[lower], number[lower], smallest[lower])]
+    return pa.Table.from_batches([_packets([-1] * len(rows), [b for b, _ in rows], [d for _, d in rows])])
+
+
+def _later_strings(strings: Strings, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Where in the block's joined texts strings begin that a smaller id holds."""
+    n = strings.sizes[strings.stretch]
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    offset = np.cumsum(strings.sizes) - strings.sizes
+    number = strings.numbers[np.repeat(offset[strings.stretch], n) + within]
+    begin = np.repeat(start[strings.text] + strings.first, n) + within
+    return begin[np.repeat(ids[strings.text], n) > strings.least[number]]
+
+
 def _sorted_runs(parts: int):
-    """Cuts a block's candidate suffixes into sorted, front-coded runs, one per part of the hash space."""
+    """Cuts a block's candidate suffixes into sorted, front-coded runs, one per part of the hash space.
+
+    Strings around frequent seeds go out by their own hashes instead, to parts with negative numbers.
+    """
 
     def run(docs: pa.Table, hashes: pa.Table) -> pa.Table:
         if not docs.num_rows or not hashes.num_rows:
             return pa.Table.from_batches([_packets([], [], [])])
         block = docs.column("block")[0].as_py()
         ids, texts = _texts(docs)
-        shared = np.sort(np.concatenate([np.cumsum(_numbers(_unpack(d)[0])) for d in hashes.column("data")]))
+        packets = [(np.cumsum(_numbers(h)), f) for h, f in map(_unpack, hashes.column("data"))]
+        shared = np.concatenate([h for h, _ in packets])
+        often = np.concatenate([np.unpackbits(f, count=len(h)) for h, f in packets]).astype(bool)
+        order = np.argsort(shared)
+        shared, often = shared[order], often[order]
         found = places(texts)
         at = np.minimum(np.searchsorted(shared, found.hash), len(shared) - 1)
-        found = Places(*(c[shared[at] == found.hash] for c in found))
+        known = shared[at] == found.hash
+        strings, string_hashes = _strings(Places(*(c[known & often[at]] for c in found)), ids, texts)
+        found = Places(*(c[known & ~often[at]] for c in found))
         keys: dict[int, dict[bytes, list[int]]] = defaultdict(dict)
         part_of = (found.hash % np.uint64(parts)).tolist()
         for i, (t, first, n, seed) in enumerate(zip(*(c.tolist() for c in found[:4]))):
@@ -134,8 +215,11 @@ def _sorted_runs(parts: int):
                 key_number[own[key]] = base + k
                 key_least.append(min(ids[found.text[i]] for i in own[key]))
             out.append((part, _pack(base, front_code(ordered), np.array(key_least[base:], np.int64))))
+        to = (string_hashes[:, 0] % np.uint64(parts)).astype(np.int64)
+        out += [(-1 - p, _pack(*columns)) for p, *columns in _split(
+            to, np.arange(len(to)), string_hashes, strings.least)]
         # Without a part: what the block needs to read the answers.
-        out.append((None, _pack(found.text, found.first, found.n, key_number, np.array(key_least, np.int64))))
+        out.append((None, _pack(found.text, found.first, found.n, key_number, np.array(key_least, np.int64), tuple(strings))))
         return pa.Table.from_batches([_packets([p for p, _ in out], [block] * len(out), [d for _, d in out])])
 
     return run
@@ -166,6 +250,8 @@ def _family(members: list[tuple[bytes, int, list[tuple[int, int]]]]) -> Iterator
 
 def _merge(table: pa.Table) -> pa.Table:
     """Merges all runs of one part and tells every block the smallest id that holds each of its keys."""
+    if table.column("part")[0].as_py() < 0:
+        return _least_holders(table)
     runs = [(b.as_py(), *_unpack(d)) for b, d in zip(table.column("block"), table.column("data"))]
     position = [0] * len(runs)
     answers: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
@@ -201,13 +287,19 @@ def _removed(docs: pa.Table, packets: pa.Table) -> pa.Table:
     data = [(p.as_py(), _unpack(d)) for p, d in zip(packets.column("part"), packets.column("data"))]
     own = next((d for p, d in data if p is None), None)
     if own is not None:
-        text, first, n, number, least = own
+        text, first, n, number, least, strings = own
+        strings = Strings(*strings)._replace(least=strings[-1].copy())
         least = least.copy()
         mask = np.zeros(len(least), np.int64)
         for p, answer in data:
-            if p is not None:
+            if p is not None and p < 0:
+                strings.least[answer[0]] = answer[1]
+            elif p is not None:
                 key, smallest, bits = answer[0].T
                 least[key], mask[key] = smallest, bits
+        begins = _later_strings(strings, np.array(ids, np.int64), start)
+        np.add.at(change, begins, 1)
+        np.add.at(change, begins + MATCH, -1)
         later = np.array(ids, np.int64)[text] > least[number]
         begin = start[text] + first
         np.add.at(change, begin[later], 1)
@@ -229,7 +321,7 @@ def _removed(docs: pa.Table, packets: pa.Table) -> pa.Table:
                     names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, frequent: int = FREQUENT) -> DataFrame:
     """`(id, n_bytes, n_removed, n_spans, kept)`: every text without what it repeats from smaller ids.
 
     A byte goes if any string of 50 bytes around it also starts in a document
@@ -242,14 +334,17 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     at places that several documents hold are then sorted block by block,
     exchanged as front-coded runs and merged; what surrounds a place tells
     for all strings around it whether a smaller id holds them. Copies of a key
-    collapse within each run. Null texts are empty, repeated rows give
+    collapse within each run. Places with more than `frequent` occurrences, as in
+    a passage of very many documents, are not merged: the strings around them
+    are compared by 128-bit hashes, which spread over all tasks. Null texts are empty, repeated rows give
     repeated rows.
     """
     rows = docs.select(doc_id(docs).alias("id"), docs["text"].cast("string").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // block_bytes + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
-    shared = rows.mapInArrow(_seed_hashes(parts), PACKET).groupBy("part").applyInArrow(_shared_hashes, PACKET)
+    shared = rows.mapInArrow(_seed_hashes(parts), PACKET).groupBy("part").applyInArrow(
+        _shared_hashes(frequent), PACKET)
     texts = rows.mapInArrow(_text_packets, PACKET)
     runs = cut_lineage(texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_sorted_runs(parts), PACKET))
     answers = runs.where("part is not null").groupBy("part").applyInArrow(_merge, PACKET)

@@ -36,11 +36,12 @@ def made_texts():
 
 
 @pytest.mark.parametrize("block", [100, 1 << 20])
-def test_made_texts(spark, block):
+@pytest.mark.parametrize("frequent", [1, 4, suffix_dedup.FREQUENT])
+def test_made_texts(spark, block, frequent):
     rows = made_texts()
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted((r.id, r.n_bytes, r.n_removed, r.n_spans, brute.sha(bytes(r.kept)))
-                 for r in suffix_dedup.remove_repeats(df, block_bytes=block).collect())
+                 for r in suffix_dedup.remove_repeats(df, block_bytes=block, frequent=frequent).collect())
     assert got == sorted(brute.repeated_bytes(rows))
 
 
