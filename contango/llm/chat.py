@@ -69,14 +69,18 @@ def read_turns(formatted: Column) -> Column:
         unescape(F.regexp_extract(p, r"(?s)^[^\n]*\n(.*)<\|im_end\|>\n$", 1)).alias("text")))
 
 
-def format_report(conversations: DataFrame) -> DataFrame:
-    """Reads formatted conversations back: counts and digests of their turns and of the text to train on."""
+def format_report(conversations: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """Reads formatted conversations back: counts and digests of their turns and of the text to train on.
+
+    The text to train on is read from `examples`, by default those that `reply_examples` makes.
+    """
+    examples = reply_examples(conversations) if examples is None else examples
     digest = lambda c: F.sha2(c.cast("binary"), 256)
     whole = conversations.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns")).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"),
         digest(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""))
         .alias("turns_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
-    loss = reply_examples(conversations).groupBy("conv_id").agg(F.array_join(
+    loss = examples.groupBy("conv_id").agg(F.array_join(
         F.sort_array(F.collect_list(F.struct("example", unescape(F.col("reply")).alias("text"))))["text"], "")
         .alias("loss")).withColumnRenamed("conv_id", "of")
     text = F.coalesce("loss", F.lit(""))
