@@ -11,18 +11,22 @@ from contango.llm.text import WHITE, let, words
 
 
 class Rule(NamedTuple):
-    """A document with at least `from_words` words passes if `measure` lies within `low` and `high`."""
+    """A document with at least `from_words` words passes if `measure` lies within `low` and `high`.
+
+    With `only`, the rule holds for documents where that statistic is true.
+    """
     measure: str
     low: float | None
     high: float | None
     from_words: int = 0
+    only: str | None = None
 
 
 # Mean word length, symbols a word, distinct stop words, and the share of characters in lines that repeat an earlier one.
 RULES = (
     Rule("mean_word_chars", 2, 15),
     Rule("symbols_per_word", None, 0.1),
-    Rule("stop_words", 1, None, from_words=80),
+    Rule("stop_words", 1, None, from_words=80, only="stop_words_known"),
     Rule("dup_char_share", None, 0.3),
 )
 
@@ -34,6 +38,8 @@ le la les de et des en un une que est pour dans du pas qui sur au plus avec
 el los las del y por con para una se no su al lo como más
 """.split()
 
+LANGUAGES = ("en", "de", "fr", "es")
+
 SYMBOLS = "[^#*$%&|<>]+"
 WINDOW = 5
 MIN_WORDS = 10
@@ -68,6 +74,10 @@ def _repeated_words(tokens: Column, window: int = WINDOW) -> Column:
 def measures(docs: DataFrame) -> DataFrame:
     """`docs` with a struct `quality` of text statistics; a null text has no words.
 
+    `stop_words_known` is false if no stop word was found and the text is in a
+    language without a list: by the column `lang`, if there is one, or as most
+    of its letters are not Latin.
+
     Runs of words are compared by 64-bit hashes within one text.
     """
     text = F.coalesce(docs["text"], F.lit(""))
@@ -83,14 +93,18 @@ def measures(docs: DataFrame) -> DataFrame:
         (F.length(F.array_join(at, "")) - F.length(F.array_join(F.array_distinct(at), ""))).cast("long")
         .alias("dup_line_chars"),
         _repeated_words(w).cast("long").alias("n_repeat_words"),
-        F.size(F.array_intersect(w, stop)).cast("long").alias("stop_words")))))
+        F.size(F.array_intersect(words(F.lower(text)), stop)).cast("long").alias("stop_words")))))
     q = counted["quality"]
     n = F.greatest(q["n_words"], F.lit(1))
+    letters = lambda kind: F.length(F.regexp_replace(text, rf"[^\p{{{kind}}}]+", ""))
+    listed = F.coalesce(F.lower(F.substring("lang", 1, 2)).isin(*LANGUAGES), F.lit(True)) if "lang" in docs.columns else F.lit(True)
+    known = F.when(q["stop_words"] > 0, True).otherwise(listed & (2 * letters("IsLatin") >= letters("L")))
     return counted.withColumn("quality", F.struct(
         F.col("quality.*"), (q["word_chars"] / n).alias("mean_word_chars"),
         (q["n_symbols"] / n).alias("symbols_per_word"),
         (q["n_dup_lines"] / F.greatest(q["n_lines"], F.lit(1))).alias("dup_line_share"),
-        (q["dup_line_chars"] / F.greatest(q["line_chars"], F.lit(1))).alias("dup_char_share")))
+        (q["dup_line_chars"] / F.greatest(q["line_chars"], F.lit(1))).alias("dup_char_share"),
+        known.alias("stop_words_known")))
 
 
 def passes(quality: Column, rules=RULES) -> Column:
@@ -102,7 +116,10 @@ def passes(quality: Column, rules=RULES) -> Column:
             inside = inside & (value >= r.low)
         if r.high is not None:
             inside = inside & (value <= r.high)
-        verdict = verdict & ((quality["n_words"] < r.from_words) | inside)
+        spared = quality["n_words"] < r.from_words
+        if r.only:
+            spared = spared | ~quality[r.only]
+        verdict = verdict & (spared | inside)
     return verdict
 
 

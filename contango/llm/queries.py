@@ -53,7 +53,8 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
-    return quality_rules.judge(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
+    return quality_rules.judge(table(spark, data_dir, "documents").select("doc_id", "text", "lang")).select(
+        "doc_id", "quality.*")
 
 
 def corpus_token_lengths(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:

@@ -107,6 +107,15 @@ def test_quality_rules_agree_with_labels(spark, data_root, folder):
     assert sum(r.kept for r in bad) < 0.1 * len(bad)
 
 
+def test_stop_words_of_other_languages_and_in_capitals(spark):
+    """Only texts in a listed language must have a listed stop word; the texts are made up for the test."""
+    say = lambda word: " ".join(f"{word}{i}" for i in range(90))
+    rows = [(1, say("слово"), None), (2, say("WORD") + " THE", "en"), (3, say("word"), "en"), (4, say("slowo"), "pl"),
+            (5, say("word"), None)]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in judged.where("quality.kept").collect()} == {1, 2, 4}
+
+
 def test_repeated_lines_count_by_their_length(spark):
     """A short line said twice is no fault, a long one is."""
     long, short = " ".join(f"the{i}" for i in range(40)), "a short line"
