@@ -1,15 +1,19 @@
 """One job per operator over a folder of tables: functions of (spark, data_dir) that return their whole result.
 
 `data_dir` holds `documents` (doc_id, text, lang, source, n_chars),
-`benchmark` (item_id, text) and `labels` (doc_id, quality, toxic) as Parquet.
+`benchmark` (item_id, text), `labels` (doc_id, quality, toxic) and `embeddings`
+(vec_id, embedding) as Parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contango.llm import (
+    centroids,
     decontaminate,
     license_scan,
     line_dedup,
@@ -19,8 +23,10 @@ from contango.llm import (
     simhash,
     suffix_dedup,
     token_lengths,
+    whitening,
 )
 from contango.llm.text import count_words, doc_id, shown_id
+from contango.llm.vectors import whole_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +86,29 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from every document because an earlier one holds them, with a digest of what stays."""
     return suffix_dedup.repeat_report(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four leading principal components, scaled to unit variance, with the figures of the fit."""
+    vectors = whole_vectors(table(spark, data_dir, "embeddings"), scale=256)
+    model = whitening.fit(vectors, components=4)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = [float(v / model.total) if model.total else 0.0 for v in model.variances] if model else [0.0]
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(F.array(*map(F.lit, shares)), F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every vector of 64 entries, after three rounds of moving them."""
+    vectors = whole_vectors(table(spark, data_dir, "embeddings"), scale=64, size=64)
+    found = centroids.cluster(vectors, centroids.draw_starts(vectors, k=16), rounds=3)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+
+    def of_cluster(values: list, kind: str):
+        return F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+
+    return found.rows.select(
+        "vec_id", "cluster", "distance", of_cluster(found.inertia, "long").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"), of_cluster(digests, "string").alias("centroid_sha256"))
