@@ -2,7 +2,7 @@
 
 `data_dir` holds `documents` (doc_id, text, lang, source, n_chars),
 `benchmark` (item_id, text), `labels` (doc_id, quality, toxic) and `embeddings`
-(vec_id, embedding) as Parquet.
+(vec_id, embedding) and `pages` (page_id, url, html) as Parquet.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from contango.llm import (
     decontaminate,
     license_scan,
     line_dedup,
+    main_text,
     mixture,
     quality_rules,
     quality_vote,
@@ -100,6 +101,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.identity_error if model else 0.0).alias("identity_error"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return main_text.extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of 16 centroids for every vector of 64 entries, after three rounds of moving them."""
     vectors = whole_vectors(table(spark, data_dir, "embeddings"), scale=64, size=64)
