@@ -15,6 +15,7 @@ from contango.operators.splice import Splice
 from contango.schemas import MEASURE_COLUMNS, ROLL_RULES
 from contango.session import cut_lineage
 from contango.sources import tables as T
+from contango.sources import vendor_csv as V
 
 
 # The day the stored refresh run is dated by, unless a job is given another.
@@ -72,6 +73,11 @@ class Inputs:
     def downloads(self) -> DataFrame:
         return T.read_downloads(self.spark, self.path(self.downloads_name))
 
+    @cached_property
+    def responses(self) -> V.Responses:
+        """The downloads, split and checked once for all steps of a job."""
+        return V.read_responses(self.downloads)
+
     @cached_property
     def current(self) -> DataFrame:
         return B.current_bars(self.daily_bars)

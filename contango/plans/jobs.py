@@ -35,7 +35,7 @@ VENDOR_BASE_URL = "https://vendor.example/api/v3/datasets"
 def publish_and_quarantine(inp: Inputs, root: str, run: str = "full") -> None:
     """Writes the dimension snapshots and the quarantined downloads and catalog rows."""
     S.publish_reference_tables(inp.instruments, inp.catalog_table, f"{root}/reference")
-    V.quarantine_downloads(inp.downloads).write.mode("overwrite").parquet(f"{root}/quarantine/downloads/run={run}")
+    V.quarantine(inp.responses.verdicts).write.mode("overwrite").parquet(f"{root}/quarantine/downloads/run={run}")
     C.catalog_quarantine(inp.catalog, inp.instruments).write.mode("overwrite").parquet(
         f"{root}/quarantine/catalog/run={run}")
 
@@ -64,7 +64,7 @@ def update_load(inp: Inputs, root: str, as_of=None) -> DataFrame:
     store_root = f"{root}/store"
     if not path_exists(inp.spark, f"{root}/store_complete"):
         start_store(inp, inp.current, root)
-    incoming, valid = V.read_refresh(inp.downloads)
+    incoming, valid = inp.responses.refresh()
     replaced = S.write_table(valid.join(selected.select("code"), "code", "left_semi"),
                              f"{root}/refreshed/written_on={as_of}")
     return S.apply_refresh(inp.spark, store_root, incoming, selected, replaced).select(*schemas.RAW_COLUMNS)
@@ -81,7 +81,7 @@ def full_history_load(inp: Inputs, root: str) -> DataFrame:
     publish_and_quarantine(inp, root)
     selected = C.select_contracts(inp.catalog, inp.instruments, update=False)
     fetch_manifest(selected, VENDOR_BASE_URL).write.mode("overwrite").parquet(f"{root}/manifest")
-    incoming, valid = V.read_refresh(inp.downloads)
+    incoming, valid = inp.responses.refresh()
     incoming = incoming.join(selected.select("code"), "code", "left_semi")
     stored = (inp.current.join(selected.select("code"), "code", "left_semi")
               .join(valid, "code", "left_anti"))

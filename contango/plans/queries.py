@@ -188,7 +188,7 @@ def refresh_contract_bars(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     selected = C.select_contracts(inp.catalog, inp.instruments, update=True, as_of=inp.as_of(as_of))
     root = f"{run_dir(spark, 'refresh')}/store"
     S.write_contract_bars(inp.current, root)
-    incoming, valid = V.read_refresh(inp.downloads)
+    incoming, valid = inp.responses.refresh()
     return S.apply_refresh(spark, root, incoming, selected, valid).select(*schemas.RAW_COLUMNS)
 
 
@@ -196,7 +196,7 @@ def refresh_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     """What a refresh changes in the stored history: days added, removed or revised, and in which fields."""
     inp = Inputs(spark, data_dir)
     selected = C.select_contracts(inp.catalog, inp.instruments, update=True, as_of=inp.as_of(as_of))
-    incoming, valid = V.read_refresh(inp.downloads)
+    incoming, valid = inp.responses.refresh()
     return S.refresh_changes(inp.current, incoming, valid.join(selected.select("code"), "code", "left_semi"))
 
 

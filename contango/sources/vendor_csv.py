@@ -12,10 +12,13 @@ the ninth is open interest whatever its header says.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contango.schemas import RAW_MEASURES
+from contango.session import cut_lineage
 
 # The fixed start of a valid header; the ninth column's name varies.
 HEADER_PREFIX = "Date,Open,High,Low,Last,Change,Settle,Volume"
@@ -29,27 +32,6 @@ PARSED_COLUMNS = ["code", "trade_date", *RAW_MEASURES, "fetch_id"]
 MAX_FIELDS = 9
 
 
-def body_lines(downloads: DataFrame) -> DataFrame:
-    """One row per line of every answered body: fetch_id, code, line number `ln`, flags and fields.
-
-    `is_tail` marks the text after the last line end: empty when the body
-    ends with a line end, a cut-off line otherwise.
-    """
-    parts = F.split(F.col("body"), "\n", -1)
-    lines = downloads.where(F.col("body").isNotNull() & (F.col("http_status") == 200)).select(
-        "fetch_id", "code", F.size(parts).alias("_n"), F.posexplode(parts).alias("ln", "raw"))
-    line = F.regexp_replace("raw", "\r\\z", "")
-    fields = F.split(line, ",", -1)
-    return lines.select(
-        "fetch_id", "code", "ln", "raw",
-        line.alias("line"),
-        (F.col("ln") == 0).alias("is_header"),
-        (F.col("ln") == F.col("_n") - 1).alias("is_tail"),
-        fields.alias("f"),
-        F.size(fields).alias("nf"),
-    )
-
-
 # Decimal numbers as files hold them; a cast alone would also take forms such as `1d`.
 NUMBER = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)?\z"
 
@@ -67,42 +49,75 @@ def _line_ok() -> Column:
     return ok
 
 
-def download_verdicts(downloads: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-    """Every download with `reason` (NULL when its body is usable) and `nf`, its header's field count.
+def body_lines(downloads: DataFrame) -> DataFrame:
+    """One row per line of every response, checked and typed.
+
+    `ln` numbers the lines from 0, the header. The text after the last line end is
+    the `tail`: empty when the body ends with a line end, a cut-off line
+    otherwise. `ok` tells whether the line is as its place demands, and `nf` counts its
+    fields. Empty fields become NULL and a literal NaN stays NaN; a line of
+    eight fields has no open interest. A response without a usable body gives
+    one row without a line number, so nothing else needs the responses again.
+    """
+    parts = F.split(F.when(F.col("http_status") == 200, F.col("body")), "\n", -1)
+    lines = downloads.select("fetch_id", "code", "requested_at", "http_status", F.size(parts).alias("_n"),
+                             F.posexplode_outer(parts).alias("ln", "raw"))
+    fields = F.split(F.regexp_replace("raw", "\r\\z", ""), ",", -1)
+    lines = lines.select("*", fields.alias("f"), F.size(fields).alias("nf"),
+                         ((F.col("ln") > 0) & (F.col("ln") == F.col("_n") - 1)).alias("tail"))
+    ok = (F.when(F.col("ln") == 0, F.startswith("raw", F.lit(HEADER_PREFIX)) & F.col("nf").isin(8, 9))
+          .when(F.col("tail"), F.col("raw") == "").when(F.col("ln") > 0, _line_ok()))
+
+    def number(pos: int) -> Column:
+        v = F.get(F.col("f"), pos)
+        return F.when(v != F.lit(""), v.try_cast("double"))
+
+    return lines.select(
+        "fetch_id", "code", "requested_at", "http_status", "ln", "tail", "nf", ok.alias("ok"),
+        F.try_to_date(F.get(F.col("f"), 0), "yyyy-MM-dd").alias("trade_date"),
+        *[number(i + 1).alias(m) for i, m in enumerate(RAW_MEASURES)])
+
+
+def verdicts_of(lines: DataFrame) -> DataFrame:
+    """Every response of `body_lines` with `reason` (NULL when its body is usable) and `nf`, its header's field count.
 
     Reasons, first that applies: no_response (no status), http_error (status
     not 200), not_csv (first line is not the expected header), malformed
     (wrong field count, bad date or number, or no final line end).
     """
-    lines = body_lines(downloads) if lines is None else lines
-    data = ~F.col("is_header") & ~F.col("is_tail")
-    per_body = lines.groupBy("fetch_id").agg(
-        F.max(F.when(F.col("is_header"), F.col("line").startswith(HEADER_PREFIX) & F.col("nf").isin(8, 9)))
-        .alias("header_ok"),
-        F.max(F.when(F.col("is_header"), F.col("nf"))).alias("nf"),
-        F.max(F.when(F.col("is_tail") & ~F.col("is_header"), F.col("raw") == F.lit(""))).alias("ends_ok"),
+    header, data = F.col("ln") == 0, (F.col("ln") > 0) & ~F.col("tail")
+    v = lines.groupBy("fetch_id", "code", "requested_at", "http_status").agg(
+        F.max(F.when(header, F.col("ok"))).alias("header_ok"),
+        F.max(F.when(header, F.col("nf"))).alias("nf"),
+        F.max(F.when(F.col("tail"), F.col("ok"))).alias("ends_ok"),
         F.min(F.when(data, F.col("nf"))).alias("min_nf"),
         F.max(F.when(data, F.col("nf"))).alias("max_nf"),
-        F.min(F.when(data, _line_ok().cast("int"))).alias("lines_ok"),
+        F.min(F.when(data, F.coalesce("ok", F.lit(False)))).alias("lines_ok"),
     )
-    v = downloads.select("fetch_id", "code", "requested_at", "http_status", F.col("body").isNull().alias("_no_body"))
-    v = v.join(per_body, "fetch_id", "left")
-    same_width = (F.coalesce(F.col("min_nf"), F.col("nf")) == F.col("nf")) & (
-        F.coalesce(F.col("max_nf"), F.col("nf")) == F.col("nf"))
+    same_width = (F.coalesce("min_nf", "nf") == F.col("nf")) & (F.coalesce("max_nf", "nf") == F.col("nf"))
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("no_response"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.col("_no_body") | ~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("not_csv"))
-        .when(~F.coalesce(F.col("ends_ok"), F.lit(False)) | ~same_width
-              | (F.coalesce(F.col("lines_ok"), F.lit(1)) == 0), F.lit("malformed"))
+        .when(~F.coalesce("header_ok", F.lit(False)), F.lit("not_csv"))
+        .when(~F.coalesce("ends_ok", F.lit(False)) | ~same_width | ~F.coalesce("lines_ok", F.lit(True)),
+              F.lit("malformed"))
     )
     return v.select("fetch_id", "code", "requested_at", "http_status", reason.alias("reason"), "nf")
 
 
+def download_verdicts(downloads: DataFrame) -> DataFrame:
+    """Every download with the reason why its body cannot be used, if any (see `verdicts_of`)."""
+    return verdicts_of(body_lines(downloads))
+
+
+def quarantine(verdicts: DataFrame) -> DataFrame:
+    """The responses that cannot be used as bars, with the first reason that applies."""
+    return verdicts.where(F.col("reason").isNotNull()).select("fetch_id", "code", "http_status", "reason")
+
+
 def quarantine_downloads(downloads: DataFrame) -> DataFrame:
     """Downloads whose body cannot be used as bars, with the first reason that applies."""
-    return download_verdicts(downloads).where(F.col("reason").isNotNull()).select(
-        "fetch_id", "code", "http_status", "reason")
+    return quarantine(download_verdicts(downloads))
 
 
 def latest_valid_downloads(verdicts: DataFrame) -> DataFrame:
@@ -115,38 +130,36 @@ def latest_valid_downloads(verdicts: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """Bars of the chosen downloads: code, trade_date, the eight measures by position, fetch_id.
 
-    Empty fields become NULL; a literal NaN stays NaN; a file of eight fields
-    has no open interest. The chosen table has one row per contract and is
-    broadcast under Spark's size threshold.
+    The chosen table has one row per contract and is broadcast under Spark's size threshold.
     """
-    data = lines.where(~F.col("is_header") & ~F.col("is_tail")).join(
-        chosen.select("fetch_id"), "fetch_id", "left_semi")
+    data = lines.where((F.col("ln") > 0) & ~F.col("tail")).join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+    return data.select(*PARSED_COLUMNS)
 
-    def num(pos: int) -> Column:
-        v = F.get(F.col("f"), pos)
-        return F.when(v != F.lit(""), v.try_cast("double"))
 
-    cols = {m: num(i + 1) for i, m in enumerate(RAW_MEASURES[:-1])}
-    cols["open_interest"] = F.when(F.col("nf") == 9, num(8))
-    return data.select(
-        "code", F.to_date(F.get(F.col("f"), 0), "yyyy-MM-dd").alias("trade_date"),
-        *[cols[m].alias(m) for m in RAW_MEASURES], "fetch_id",
-    )
+class Responses(NamedTuple):
+    """The responses of one run, split and checked."""
+    lines: DataFrame
+    verdicts: DataFrame
 
+    def refresh(self) -> tuple[DataFrame, DataFrame]:
+        """The bars of each code's latest valid download, and the codes that have one.
 
-def read_refresh(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The bars of each code's latest valid download, and the codes that have one.
+        A valid file without data lines gives its code no bars, which differs from having no file.
+        """
+        chosen = latest_valid_downloads(self.verdicts)
+        return parse_lines(self.lines, chosen), chosen.select("code")
 
-    A valid file without data lines gives its code no bars, which differs from having no file.
-    """
-    lines = body_lines(downloads)
-    chosen = latest_valid_downloads(download_verdicts(downloads, lines))
-    return parse_lines(lines, chosen).select(*PARSED_COLUMNS), chosen.select("code")
+
+def read_responses(downloads: DataFrame) -> Responses:
+    """Splits and checks every body once and writes the typed lines and the verdicts, for jobs that need them several times."""
+    lines = cut_lineage(body_lines(downloads))
+    return Responses(lines, cut_lineage(verdicts_of(lines)))
 
 
 def read_contract_bars(downloads: DataFrame) -> DataFrame:
     """Bars of each code's latest valid download; invalid bodies are skipped (see `quarantine_downloads`)."""
-    return read_refresh(downloads)[0]
+    lines = body_lines(downloads)
+    return Responses(lines, verdicts_of(lines)).refresh()[0]
 
 
 def valid_download_codes(downloads: DataFrame) -> DataFrame:

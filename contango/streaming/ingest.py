@@ -67,17 +67,18 @@ class ContractUpsert:
 
     def _state_before(self, batch_id: int) -> DataFrame:
         """The newest response applied per contract, as the batch before `batch_id` left it."""
-        if batch_id == 0 or not path_exists(self.spark, self._state_path(batch_id - 1)):
+        if batch_id == 0:
             return self.spark.createDataFrame([], STATE_SCHEMA)
+        if not path_exists(self.spark, self._state_path(batch_id - 1)):
+            # Starting from nothing would let older files replace newer ones.
+            raise FileNotFoundError(f"the state of batch {batch_id - 1} is missing below {self.state_root}")
         return self.spark.read.schema(STATE_SCHEMA).parquet(self._state_path(batch_id - 1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        lines = V.body_lines(batch).persist()
         try:
-            lines = V.body_lines(batch)
-            verdicts = V.download_verdicts(batch, lines).persist()
-            (verdicts.where(F.col("reason").isNotNull())
-             .select("fetch_id", "code", "http_status", "reason")
+            verdicts = V.verdicts_of(lines).persist()
+            (V.quarantine(verdicts)
              .write.mode("overwrite").parquet(f"{self.quarantine_root}/batch={batch_id}"))
             newest = V.latest_valid_downloads(verdicts)
             state = self._state_before(batch_id)
@@ -96,7 +97,7 @@ class ContractUpsert:
             new_state.write.mode("overwrite").parquet(self._state_path(batch_id))
             verdicts.unpersist()
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
 
 def run_until_caught_up(stream: DataFrame, sink: ContractUpsert, checkpoint: str) -> None:

@@ -104,3 +104,18 @@ def test_front_contracts_laws(spark, sf001):
     fronts = Q.front_contracts(spark, sf001).collect()
     assert len(fronts) == Q.splice_diagnostics(spark, sf001).count()
     assert all(f.entry_date <= f.as_of and f.front_rows >= 1 for f in fronts)
+
+
+def test_each_response_is_read_once_per_load(spark, sf001, tmp_path):
+    """Rows of the downloads that reach the parser during a load, counted as they pass."""
+    inp, seen = Inputs(spark, sf001), spark.sparkContext.accumulator(0)
+    stored = inp.downloads
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    inp.downloads = stored.mapInPandas(count, stored.schema)
+    J.update_load(inp, str(tmp_path / "run")).collect()
+    assert seen.value == stored.count()
