@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contango.functions.codes import contract_code, root_of
@@ -128,3 +128,48 @@ def contract_chain(spec: DataFrame) -> DataFrame:
         "month_code",
         F.col("year").cast("int").alias("year"),
     )
+
+
+def exchange_sessions(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The trading days of each exchange, numbered: `(market, trade_date, nth)`.
+
+    A day counts if at least half of the exchange's contracts that have begun
+    and not ended have a bar on it, so a few stray bars make no session.
+    Instruments without an exchange form one market.
+    """
+    rows = bars.select("symbol", "code", "trade_date").join(_markets(instruments), "symbol")
+    life = rows.groupBy("code").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    days = rows.join(life, "code").groupBy("market", "trade_date").agg(
+        F.count("*").alias("traded"), F.count_if(F.col("trade_date") == F.col("first")).alias("begun"),
+        F.count_if(F.col("trade_date") == F.col("last")).alias("ended"))
+    w = Window.partitionBy("market").orderBy("trade_date")
+    open_ = F.sum("begun").over(w) - F.sum("ended").over(w) + F.col("ended")
+    return days.withColumn("open", open_).where("2 * traded >= open").select(
+        "market", "trade_date", F.row_number().over(w).alias("nth"))
+
+
+def _markets(instruments: DataFrame) -> DataFrame:
+    return instruments.select("symbol", F.coalesce(F.concat(F.lit("="), "exchange"), F.lit("")).alias("market"))
+
+
+def store_gaps(bars: DataFrame, instruments: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
+    """Runs of sessions that the vendor has and the store lacks, per contract that a full load fetches.
+
+    `catalog` has the first and last date with data at the vendor; without a
+    first one, the first stored bar counts. `in_update` tells whether a load of
+    recently active contracts would fetch the contract again.
+    """
+    # Each contract's days are listed one by one, about as many rows as there are bars.
+    selected = select_contracts_both(catalog, instruments, as_of).groupBy("symbol", "code", "to_date").agg(
+        F.max(F.col("mode") == "update").alias("in_update"))
+    stored = bars.groupBy("code").agg(F.min("trade_date").alias("first"))
+    spans = (selected.join(catalog.select("code", "from_date"), "code").join(stored, "code", "left").join(_markets(instruments), "symbol")
+             .withColumn("from_date", F.coalesce("from_date", "first")).where("from_date <= to_date"))
+    days = spans.select("code", "market", "in_update", F.col("first").isNotNull().alias("stored"),
+                        F.explode(F.sequence("from_date", "to_date")).alias("trade_date"))
+    missing = days.join(exchange_sessions(bars, instruments), ["market", "trade_date"]).join(
+        bars.select("code", "trade_date"), ["code", "trade_date"], "left_anti")
+    run = F.col("nth") - F.row_number().over(Window.partitionBy("code").orderBy("nth"))
+    return missing.withColumn("run", run).groupBy("code", "run", "stored", "in_update").agg(
+        F.min("trade_date").alias("first_missing"), F.max("trade_date").alias("last_missing"),
+        F.count("*").alias("sessions")).select("code", "first_missing", "last_missing", "sessions", "stored", "in_update")

@@ -35,6 +35,49 @@ def trend_summary(series: DataFrame, instruments: DataFrame) -> DataFrame:
         *k, "name", F.col("r.trade_date").alias("as_of"), "r.close", "r.ema", "r.trend", "since", "bars")
 
 
+def trend_backtest(series: DataFrame) -> DataFrame:
+    """What holding each series on its trend's side would have earned, per symbol, rule and timeframe, without costs.
+
+    From one bar with a close and an EMA to the next, the side of the earlier
+    one earns the change of the close. `drawdown` is the greatest fall of the
+    running total below an earlier peak, or below its start.
+    """
+    k = [*SERIES_KEY, "timeframe"]
+    rows = ts.ema(timeframe_rows(series, SERIES_KEY), k).where("close is not null and ema is not null")
+    gap = F.col("close") - F.col("ema")
+    side = F.when(F.abs(gap) <= LEVEL * F.abs("ema"), 0).otherwise(F.signum(gap).cast("int"))
+    by_date = Window.partitionBy(*k).orderBy("trade_date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select(*k, "trade_date", "close", side.alias("side"))
+    rows = rows.withColumns({"_side": F.lag("side").over(by_date), "_close": F.lag("close").over(by_date)})
+    earned = F.coalesce(F.col("_side") * (F.col("close") - F.col("_close")), F.lit(0.0))
+    rows = rows.withColumn("total", F.sum(earned).over(so_far)).withColumn(
+        "fall", F.greatest(F.max("total").over(so_far), F.lit(0.0)) - F.col("total"))
+    return rows.groupBy(*k).agg(
+        F.count("*").alias("bars"), F.count_if(F.col("side") != F.col("_side")).alias("turns"),
+        F.round(F.max_by("total", "trade_date"), 6).alias("points"), F.round(F.max("fall"), 6).alias("drawdown"))
+
+
+def market_correlations(audit: DataFrame) -> DataFrame:
+    """How alike the daily returns of each two symbols are: `(symbol, other_symbol, days, correlation)`.
+
+    `audit` has one series per symbol with its adjustment. A return is the
+    change of the adjusted close over the previous raw one. Returns meet by
+    date, and each pair's figures are added up before the shuffle; the pairs
+    are those of the instrument list.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    adjusted = F.col("close") + F.col("adjustment")
+    change = F.when(F.lag("close").over(by_date) > 0, (adjusted - F.lag(adjusted).over(by_date)) / F.lag("close").over(by_date))
+    rows = audit.where("close is not null").select("symbol", "trade_date", F.round(change, 9).alias("x")).where("x is not null")
+    other = rows.select(F.col("symbol").alias("other_symbol"), "trade_date", F.col("x").alias("y"))
+    level = (F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))
+    found = rows.join(other, "trade_date").where("symbol < other_symbol").groupBy("symbol", "other_symbol").agg(
+        F.count("*").alias("days"), F.when(~level, F.corr("x", "y")).alias("r"))
+    within = F.when(F.col("r").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")))
+    return found.select("symbol", "other_symbol", "days", within.alias("correlation"))
+
+
 def roll_stability(bars: DataFrame, contracts: DataFrame, schedule: DataFrame, oi_rolls: DataFrame) -> DataFrame:
     """Whether the new contract kept the greater open interest after each roll that a crossover set.
 

@@ -128,3 +128,20 @@ def front_contracts(series: DataFrame, segments: DataFrame) -> DataFrame:
     out = out.join(segments.select("symbol", "roll_rule", "seq", "entry_date"), ["symbol", "roll_rule", "seq"])
     return out.join(rows, ["symbol", "roll_rule", "seq"]).select(
         "symbol", "roll_rule", "as_of", "code", "entry_date", F.col("front_rows").cast("bigint").alias("front_rows"))
+
+
+def report_digest(old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame], instruments: DataFrame) -> DataFrame:
+    """What changed between two reports, per chart: trends that turned, contracts that rolled, charts without new data.
+
+    Each report is given by its `trend_summary` and `latest_snapshot`.
+    """
+    k = ["symbol", "timeframe"]
+    rows = old[0].select(*k).unionByName(new[0].select(*k)).distinct()
+    for side, (trends, snapshots) in (("old", old), ("new", new)):
+        rows = rows.join(trends.select(*k, F.col("trend").alias(f"{side}_trend")), k, "left").join(
+            snapshots.select("symbol", F.col("code").alias(f"{side}_code"), F.col("as_of").alias(f"{side}_date")), "symbol", "left")
+    differ = lambda name: ~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}"))
+    fresh = F.col("old_date").isNull() | F.coalesce(F.col("new_date") > F.col("old_date"), F.lit(False))
+    return rows.join(instruments.select("symbol", "name"), "symbol").select(
+        *k, "name", "old_trend", "new_trend", differ("trend").alias("turned"), "old_code", "new_code",
+        differ("code").alias("rolled"), "old_date", "new_date", (~fresh).alias("stale"))

@@ -8,6 +8,8 @@ Each job writes under an output root:
     <root>/manifest                                   what a fetcher must request
     <root>/store/symbol=../code=../                   contract bars
     <root>/store_complete                             there once the first load has written all of them
+    <root>/series, <root>/series_inputs               saved series and digests of their bars
+    <root>/headlines/                                 trends and newest bars of each report
     <root>/reports/run_date=../                       chart packages
 """
 
@@ -20,9 +22,12 @@ from contango import schemas
 from contango.functions.codes import fetch_manifest
 from contango.operators import bars as B
 from contango.operators import catalog as C
+from contango.operators import outlook as O
 from contango.operators import report as RP
+from contango.operators import timeseries as TS
 from contango.operators.splice import Splice
 from contango.plans.inputs import Inputs
+from contango.plans.saved_series import SavedSeries
 from contango.session import cut_lineage, path_exists
 from contango.sources import store as S
 from contango.sources import vendor_csv as V
@@ -70,6 +75,18 @@ def update_load(inp: Inputs, root: str, as_of=None) -> DataFrame:
     return S.apply_refresh(inp.spark, store_root, incoming, selected, replaced).select(*schemas.RAW_COLUMNS)
 
 
+def update_series(inp: Inputs, root: str, as_of=None) -> DataFrame:
+    """An update load, then the saved series of the instruments whose bars it changed; returns all saved series."""
+    as_of = inp.as_of(as_of)
+    saved = SavedSeries(inp, root)
+    if not path_exists(inp.spark, f"{root}/store_complete"):
+        start_store(inp, inp.current, root)
+    saved.start()
+    update_load(inp, root, as_of)
+    replaced = inp.spark.read.schema("code string").parquet(f"{root}/refreshed/written_on={as_of}")
+    return saved.update(replaced, as_of)
+
+
 def with_written_on(store: DataFrame, root: str) -> DataFrame:
     """Adds `written_on`, the date of the last run under `root` that replaced the contract; null if none did."""
     runs = store.sparkSession.read.schema("code string, written_on date").parquet(f"{root}/refreshed")
@@ -103,6 +120,16 @@ def report_package(inp: Inputs, bars: DataFrame) -> DataFrame:
                             inp.instruments, inp.spec)
 
 
+def headlines(inp: Inputs, store: DataFrame, root: str, run_date) -> tuple[DataFrame, DataFrame]:
+    """Trends and newest bars of the report on `store`, saved by run date for comparison with later ones."""
+    splice = Splice(cut_lineage(B.normalize_bars(store)), inp.chain, ("open_interest",))
+    series = cut_lineage(splice.continuous(False).select("symbol", "trade_date", "code", *schemas.MEASURE_COLUMNS))
+    tables = {"trends": O.trend_summary(series, inp.instruments),
+              "newest": RP.latest_snapshot(TS.ema(series, ["symbol"]), inp.instruments)}
+    trends, newest = (S.write_table(df, f"{root}/headlines/{name}/run_date={run_date}") for name, df in tables.items())
+    return trends, newest
+
+
 def combined_report(inp: Inputs, root: str, run_date=None) -> DataFrame:
     """The daily package saved under its run date; a rerun replaces only that date."""
     run_date = inp.as_of(run_date)
@@ -123,5 +150,5 @@ def quarantined(df: DataFrame, path: str) -> DataFrame:
     return S.write_table(df, path)
 
 
-__all__ = ["update_load", "full_history_load", "combined_report", "daily_email_update", "quarantined",
+__all__ = ["update_load", "update_series", "full_history_load", "combined_report", "headlines", "daily_email_update", "quarantined",
            "publish_and_quarantine", "series_from_files", "with_written_on", "report_package", "VENDOR_BASE_URL"]

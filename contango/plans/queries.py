@@ -20,6 +20,7 @@ from contango.functions import labels as FL
 from contango.operators import bars as B
 from contango.operators import catalog as C
 from contango.operators import curve as CV
+from contango.operators import history as H
 from contango.operators import outlook as O
 from contango.operators import report as RP
 from contango.operators import rolls as R
@@ -28,11 +29,14 @@ from contango.operators import timeseries as TS
 from contango.plans import jobs as J
 from contango.plans.inputs import RUN_DATE, Inputs
 from contango.schemas import MEASURE_COLUMNS
-from contango.session import run_dir
+from contango.session import cut_lineage, run_dir
 from contango.sources import store as S
 from contango.sources import vendor_csv as V
 from contango.streaming import ingest as ST
 
+# First days of the quarters from July 2024 to January 2027.
+QUARTERS = [dt.date(2024 + (6 + 3 * i) // 12, (6 + 3 * i) % 12 + 1, 1) for i in range(11)]
+
 VARIANT_KEY = ["symbol", "roll_rule", "backadjusted"]
 
 
@@ -173,6 +177,12 @@ def resume_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return V.resume_refresh(selected, inp.downloads)
 
 
+def store_gaps(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """History that the vendor has and the store lacks, as runs of missing sessions per contract."""
+    inp = Inputs(spark, data_dir)
+    return C.store_gaps(inp.splice_bars, inp.instruments, inp.catalog_table, inp.as_of(as_of))
+
+
 # Storage and scheduled jobs ----------------------------------------------------------------
 
 def write_contract_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,6 +241,13 @@ def successive_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.with_written_on(store, root)
 
 
+def changed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved series after the loads of two days, each splicing again only the instruments whose bars it changed."""
+    root = run_dir(spark, "changed_series")
+    J.update_series(Inputs(spark, data_dir), root, RUN_DATE)
+    return J.update_series(Inputs(spark, data_dir, downloads="next_downloads"), root, RUN_DATE + dt.timedelta(days=1))
+
+
 def daily_email_update(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Scheduled run: refresh, rebuild the daily report from the refreshed store, save it by run date."""
     return J.daily_email_update(Inputs(spark, data_dir), run_dir(spark, "daily_update"), as_of)
@@ -350,6 +367,12 @@ def roll_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).variants
 
 
+def series_at_load(spark: SparkSession, data_dir: str, known_on: list[dt.date] | None = None) -> DataFrame:
+    """Every adjusted series as the store knew it on past days: by default at the start of each quarter and today."""
+    inp = Inputs(spark, data_dir)
+    return H.series_at_load(inp.daily_bars, inp.chain, known_on or [*QUARTERS, RUN_DATE])
+
+
 def splice_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and rule: length, rolls, show-through rows, stop-rule cut and skipped contracts."""
     return Inputs(spark, data_dir).splice().diagnostics()
@@ -479,6 +502,31 @@ def forward_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return CV.forward_curve(inp.bars, inp.instruments)
 
 
+def constant_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price of every instrument 30, 90, 180 and 360 days from delivery, on every trading day."""
+    inp = Inputs(spark, data_dir)
+    return CV.constant_maturity(inp.bars, inp.instruments)
+
+
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the trend on each chart would have earned, per instrument, roll rule and timeframe."""
+    return O.trend_backtest(Inputs(spark, data_dir).variants.where("backadjusted"))
+
+
+def market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the daily returns of each two instruments are."""
+    return O.market_correlations(cut_lineage(Inputs(spark, data_dir).splice(("open_interest",)).audit))
+
+
+def report_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is new in the second of two daily reports: turned trends, rolled contracts, charts without new data."""
+    root, found = run_dir(spark, "report_digest"), []
+    for table, day in (("downloads", RUN_DATE), ("next_downloads", RUN_DATE + dt.timedelta(days=1))):
+        inp = Inputs(spark, data_dir, downloads=table)
+        found.append(J.headlines(inp, J.update_load(inp, root, day), root, day))
+    return RP.report_digest(*found, inp.instruments)
+
+
 def symbol_report(spark: SparkSession, data_dir: str, symbol: str = "ZR") -> DataFrame:
     """The six-page report of one instrument, from that instrument's contracts alone."""
     inp = Inputs(spark, data_dir, symbol=symbol)

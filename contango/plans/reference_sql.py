@@ -678,3 +678,79 @@ SELECT symbol, roll_rule, code AS front_code, next_code, last_date, open_interes
        CASE WHEN pending THEN today WHEN next_code IS NOT NULL AND lead_days IS NOT NULL
             THEN greatest({_MONTH_START.format(c='code')} - lead_days, today + 1) END AS expected_roll
 FROM due""")
+
+# Prices at fixed distances to delivery: the contracts on each side, each found by a ranked join.
+ORACLE_SQL["constant_maturity"] = f"""
+WITH c AS (
+  SELECT b.symbol, trade_date, code, close, {_MONTH_START.format(c='code')} - trade_date AS away
+  FROM ({NORMALIZE_BARS_SQL}) b JOIN instruments i ON i.symbol = b.symbol WHERE close IS NOT NULL
+),
+n AS (SELECT * FROM c, (VALUES (30), (90), (180), (360)) d(days_out) WHERE away <= days_out
+      QUALIFY row_number() OVER (PARTITION BY symbol, trade_date, days_out ORDER BY away DESC) = 1),
+f AS (SELECT * FROM c, (VALUES (30), (90), (180), (360)) d(days_out) WHERE away >= days_out
+      QUALIFY row_number() OVER (PARTITION BY symbol, trade_date, days_out ORDER BY away) = 1)
+SELECT n.symbol, n.trade_date, CAST(n.days_out AS INTEGER) AS days_out, n.code AS near_code, f.code AS far_code,
+       CASE WHEN n.code = f.code THEN n.close
+            ELSE (n.close * (f.away - n.days_out) + f.close * (n.days_out - n.away)) / (f.away - n.away) END AS close
+FROM n JOIN f ON f.symbol = n.symbol AND f.trade_date = n.trade_date AND f.days_out = n.days_out"""
+
+# Earnings of each bar's side until the next bar, and the running total's falls from its peaks.
+ORACLE_SQL["trend_backtest"] = _splice("""
+, adjusted AS (SELECT * FROM variants WHERE backadjusted)""" + _panel_ctes("adjusted", ["symbol", "roll_rule"]) + """,
+sides AS (
+  SELECT symbol, roll_rule, timeframe, trade_date, close,
+         CASE WHEN abs(close - ema) <= 1e-9 * abs(ema) THEN 0 WHEN close > ema THEN 1 ELSE -1 END AS side
+  FROM ema_out WHERE close IS NOT NULL AND ema IS NOT NULL
+),
+moves AS (
+  SELECT *, lag(side) OVER w AS held, coalesce(lag(side) OVER w * (close - lag(close) OVER w), 0) AS earned FROM sides
+  WINDOW w AS (PARTITION BY symbol, roll_rule, timeframe ORDER BY trade_date)
+),
+totals AS (
+  SELECT *, sum(earned) OVER (PARTITION BY symbol, roll_rule, timeframe ORDER BY trade_date) AS total FROM moves
+),
+falls AS (
+  SELECT *, greatest(0, max(total) OVER (PARTITION BY symbol, roll_rule, timeframe ORDER BY trade_date)) - total AS fall
+  FROM totals
+)
+SELECT symbol, roll_rule, timeframe, count(*) AS bars, count(*) FILTER (WHERE side <> held) AS turns,
+       round(sum(earned), 6) AS points, round(max(fall), 6) AS drawdown
+FROM falls GROUP BY symbol, roll_rule, timeframe""")
+
+ORACLE_SQL["market_correlations"] = _splice("""
+, closes AS (
+  SELECT symbol, trade_date, close + adjustment - lag(close + adjustment) OVER w AS change, lag(close) OVER w AS base
+  FROM audit WHERE roll_rule = 'open_interest' AND close IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+),
+returns AS (SELECT symbol, trade_date, round(change / base, 9) AS x FROM closes WHERE base > 0)
+SELECT a.symbol, b.symbol AS other_symbol, count(*) AS days,
+       CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
+FROM returns a JOIN returns b ON b.trade_date = a.trade_date AND a.symbol < b.symbol GROUP BY a.symbol, b.symbol""")
+
+# Expected sessions of each contract against its bars; runs of missing ones share a difference of two numberings.
+ORACLE_SQL["store_gaps"] = f"""
+WITH b AS (
+  SELECT n.code, n.trade_date, coalesce('=' || i.exchange, '') AS market
+  FROM ({NORMALIZE_BARS_SQL}) n JOIN instruments i ON i.symbol = n.symbol
+),
+life AS (SELECT code, market, min(trade_date) AS first, max(trade_date) AS last FROM b GROUP BY ALL),
+traded AS (SELECT market, trade_date, count(*) AS n FROM b GROUP BY ALL),
+session AS (
+  SELECT t.market, t.trade_date, row_number() OVER (PARTITION BY t.market ORDER BY t.trade_date) AS nth
+  FROM traded t
+  WHERE 2 * n >= (SELECT count(*) FROM life l WHERE l.market = t.market AND t.trade_date BETWEEN l.first AND l.last)
+),
+wanted AS (
+  SELECT s.code, coalesce('=' || i.exchange, '') AS market, coalesce(c.from_date, l.first) AS since, c.to_date,
+         l.code IS NOT NULL AS stored, c.to_date >= DATE '{AS_OF}' - 91 AS in_update
+  FROM ({_SELECTED}) s JOIN contract_catalog c ON c.code = s.code JOIN instruments i ON i.symbol = s.symbol
+  LEFT JOIN life l ON l.code = s.code WHERE s.mode = 'full'
+),
+missing AS (
+  SELECT w.*, s.trade_date, s.nth - row_number() OVER (PARTITION BY w.code ORDER BY s.nth) AS run
+  FROM wanted w JOIN session s ON s.market = w.market AND s.trade_date BETWEEN w.since AND w.to_date
+  ANTI JOIN b ON b.code = w.code AND b.trade_date = s.trade_date
+)
+SELECT code, min(trade_date) AS first_missing, max(trade_date) AS last_missing, count(*) AS sessions, stored, in_update
+FROM missing GROUP BY code, run, stored, in_update"""
