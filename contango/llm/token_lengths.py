@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,8 +12,11 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The split pattern that belongs to the byte-level BPE rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern that belongs to the byte-level BPE rank files. White space at the end of a text is matched first, as the
+# match before a word steps back one character and fails on a million of them.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# Long stretches of white space, as the pattern understands it.
+LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}+")
 
 
 def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
@@ -22,6 +26,16 @@ def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(n) for token, n in pairs})
 
 
+def pieces(text: str) -> Iterator[str]:
+    """The text, cut before the last character of each long gap within it, where a token begins in any case."""
+    start = 0
+    for gap in LONG_GAP.finditer(text):
+        if gap.end() < len(text):
+            yield text[start:gap.end() - 1]
+            start = gap.end() - 1
+    yield text[start:]
+
+
 def length_histogram(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame:
     """`(n_tokens, n_docs)`: how many texts of `docs` encode to each length.
 
@@ -36,7 +50,7 @@ def length_histogram(docs: DataFrame, rank_file: str, pattern: str = PATTERN) ->
         encode = encoding(ranks.value, pattern).encode_ordinary
         for b in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([len(encode(t.as_py() or "")) for t in b.column(0)], pa.int64())], ["n_tokens"])
+                [pa.array([sum(len(encode(p)) for p in pieces(t.as_py() or "")) for t in b.column(0)], pa.int64())], ["n_tokens"])
 
     lengths = docs.select(docs["text"].cast("string").alias("text")).mapInArrow(run, "n_tokens long")
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))

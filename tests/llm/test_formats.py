@@ -1,6 +1,7 @@
 """Token lengths, licence scan, chat formatting, quality votes and the pipeline, on small made-up rows and a small table."""
 
 import os
+import random
 import re
 import textwrap
 
@@ -37,6 +38,24 @@ def test_token_totals_at_every_limit(spark):
     assert token_lengths.context_totals(token_lengths.length_histogram(texts(spark, []), RANKS)).collect() == []
 
 
+def test_long_white_space(spark, monkeypatch):
+    """Texts cut at long gaps have as many tokens as whole ones, and gaps of any length are encoded."""
+    with open(RANKS, "rb") as f:
+        ranks = f.read()
+    whole = token_lengths.encoding(ranks, token_lengths.PATTERN.replace(r"|\s++$", "")).encode_ordinary
+    encode = token_lengths.encoding(ranks).encode_ordinary
+    count = lambda text: sum(len(encode(p)) for p in token_lengths.pieces(text))
+    rng = random.Random(4)
+    parts = [" ", "  ", "\n", "\n\n ", "\t", "\x1c", "\u3000", "\xa0", "a", "word", "12", "'s", ".", "é", "!?"]
+    some = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    monkeypatch.setattr(token_lengths, "LONG_GAP", re.compile(token_lengths.LONG_GAP.pattern.replace("1000", "2")))
+    assert [count(t) for t in some] == [len(whole(t)) for t in some]
+    monkeypatch.undo()
+    gaps = [f"a{' ' * 3_000_000}b", "\n" * 3_000_000, f"{' ' * 1500}a{' ' * 1500}", "x" * 1_000_000, "." * 1_000_000]
+    lengths = token_lengths.length_histogram(texts(spark, list(enumerate(gaps))), RANKS).collect()
+    assert sum(r.n_docs for r in lengths) == len(gaps) and count(gaps[2]) == len(whole(gaps[2]))
+
+
 def test_licenses(spark):
     rows = [(1, "Copyright (c) 2020 Somebody\n\n" + MIT.upper().replace(",", " , ")), (2, MIT.replace("copy,", "eat,")),
             (3, "text\nReleased under the MIT Licence!\nmore\nLicensed under CC BY-NC 4.0."), (4, None), (5, ""),
