@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contango.llm.text import doc_id, shown_id
 
 WINDOW = 13
-# Bytes of benchmark text that go into one automaton (about 50 times that in memory); more text makes more automata.
+# Bytes of benchmark text that go into one automaton, which takes up to 150 times that in memory; more text makes more automata.
 AUTOMATON_BYTES = 4 << 20
 
 # Words are ASCII digits and letters and everything beyond ASCII; A-Z become a-z, other bytes a space.
@@ -23,53 +25,71 @@ _FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).
 RESULT = "id long, body long, n_words long, hits array<struct<first: long, last: long, start: long, end: long>>, items array<long>"
 
 
-def windows(text: bytes | None, size: int = WINDOW) -> list[str]:
-    """The runs of `size` consecutive words, or the whole text if it has fewer; none without words."""
-    tokens = (text or b"").translate(_FOLD).split()
-    runs = [tokens[i:i + size] for i in range(max(1, len(tokens) - size + 1))] if tokens else []
-    return [_spaced(r) for r in runs]
+# Every known word is written as two characters, the first from one range and the second from another, so that matches
+# begin and end at words. Other words are written as two characters that no range has.
+_FIRST, _SECOND, _RANGE, _OTHER = 0x10000, 0x100, 0x100, "\0\0"
 
 
-def _spaced(tokens: list[bytes]) -> str:
-    """Words with a space on each side, one character a byte, so that matches begin and end at words."""
-    return (b" " + b" ".join(tokens) + b" ").decode("latin-1")
+class Passages(NamedTuple):
+    """An automaton over the windows of all items, and how it spells words."""
+    automaton: ahocorasick.Automaton
+    spelling: dict[bytes, str]
 
 
-def build_automaton(items: list[tuple[int, bytes | None]], size: int = WINDOW) -> ahocorasick.Automaton:
-    """One automaton over the windows of all items; each window knows its word count and its items."""
-    found: dict[str, set[int]] = {}
+def words(text: bytes | None) -> list[bytes]:
+    return (text or b"").translate(_FOLD).split()
+
+
+def build_passages(items: list[tuple[int, bytes | None]], size: int = WINDOW) -> Passages:
+    """Runs of `size` consecutive words of every item, or all of an item that has fewer; each run knows its items."""
+    spelling: dict[bytes, str] = {}
+    found: dict[str, tuple[int, ...]] = {}
+    same: dict[tuple[int, ...], tuple[int, ...]] = {}
     for item, text in items:
-        for w in windows(text, size):
-            found.setdefault(w, set()).add(item)
+        spelled = []
+        for w in words(text):
+            n = len(spelling)
+            spelled.append(spelling.setdefault(w, chr(_FIRST + n // _RANGE) + chr(_SECOND + n % _RANGE)))
+        for i in range(max(1, len(spelled) - size + 1) if spelled else 0):
+            run = "".join(spelled[i:i + size])
+            ids = found.get(run, ())
+            if item not in ids:
+                found[run] = same.setdefault((*ids, item), (*ids, item))
     automaton = ahocorasick.Automaton()
-    for w, ids in found.items():
-        automaton.add_word(w, (w.count(" ") - 1, tuple(ids)))
+    while found:
+        run, ids = found.popitem()
+        automaton.add_word(run, (len(run) // 2, ids))
     automaton.make_automaton()
-    return automaton
+    return Passages(automaton, spelling)
+
+
+_built: dict = {}
 
 
-def scan(text: bytes | None, automaton: ahocorasick.Automaton) -> tuple[int, list[dict], list[int]]:
+def _passages_of(shared: Broadcast, size: int) -> Passages:
+    """Built once in each Python worker, which runs many tasks."""
+    if (shared, size) not in _built:
+        _built.clear()
+        _built[shared, size] = build_passages(shared.value, size)
+    return _built[shared, size]
+
+
+def scan(text: bytes | None, passages: Passages) -> tuple[int, list[dict], list[int]]:
     """Word count, hit stretches and items of one text, in one pass over its words.
 
     A stretch gives its first and last word and its start and end in code
-    points of the original text.
+    points of the original text. Stretches neither overlap nor touch.
     """
-    folded = (text or b"").translate(_FOLD)
-    tokens = folded.split()
-    if not tokens or not len(automaton):
+    tokens = words(text)
+    if not tokens or not len(passages.automaton):
         return len(tokens), [], []
-    matches = list(automaton.iter(_spaced(tokens)))
+    matches = list(passages.automaton.iter("".join([passages.spelling.get(t, _OTHER) for t in tokens])))
     if not matches:
         return len(tokens), [], []
-    last_of = np.cumsum([len(t) + 1 for t in tokens])  # where the space after each word lies
-    last = np.searchsorted(last_of, [end for end, _ in matches])
-    change = np.zeros(len(tokens) + 1, np.int64)
-    np.add.at(change, last - [n - 1 for _, (n, _) in matches], 1)
-    np.add.at(change, last + 1, -1)
-    edge = np.diff(np.r_[0, np.cumsum(change[:-1]) > 0, 0])
-    first, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
+    last = np.array([end // 2 for end, _ in matches])
+    first, end = _stretches(last - [n - 1 for _, (n, _) in matches], last, len(tokens))
     raw = np.frombuffer(text, np.uint8)
-    inside = np.diff(np.r_[0, np.frombuffer(folded, np.uint8) != 0x20, 0].astype(np.int8))
+    inside = np.diff(np.r_[0, np.frombuffer(text.translate(_FOLD), np.uint8) != 0x20, 0].astype(np.int8))
     starts, ends = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
     points = np.r_[0, np.cumsum((raw & 0xC0) != 0x80)]
     hits = [{"first": int(a), "last": int(b), "start": int(points[starts[a]]), "end": int(points[ends[b]])}
@@ -77,6 +97,27 @@ def scan(text: bytes | None, automaton: ahocorasick.Automaton) -> tuple[int, lis
     return len(tokens), hits, sorted({i for _, (_, ids) in matches for i in ids})
 
 
+def _stretches(first: np.ndarray, last: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last words of the unbroken stretches that ranges of words cover."""
+    change = np.zeros(n + 1, np.int64)
+    np.add.at(change, first, 1)
+    np.add.at(change, last + 1, -1)
+    edge = np.diff(np.r_[0, np.cumsum(change[:-1]) > 0, 0])
+    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Makes the stretches that several automata found in a text into those that one would find."""
+    for b in batches:
+        rows = b.column("hits").to_pylist()
+        for i, hits in enumerate(rows):
+            if len(hits) > 1:
+                start, end = {h["first"]: h["start"] for h in hits}, {h["last"]: h["end"] for h in hits}
+                pairs = _stretches(*(np.array([h[k] for h in hits]) for k in ("first", "last")), max(end) + 1)
+                rows[i] = [{"first": int(f), "last": int(l), "start": start[f], "end": end[l]} for f, l in zip(*pairs)]
+        yield b.set_column(b.schema.get_field_index("hits"), "hits", pa.array(rows, b.column("hits").type))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                   automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
     """`(id, n_words, hits, items)` of every row of `docs`: where passages of `benchmark` occur, and of which items.
@@ -84,7 +125,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     A passage is `window` consecutive words of an item, or all of a shorter
     item. The automaton is built from the benchmark's distinct texts, which are
     small by nature; their size is checked, and a benchmark of more than
-    `automaton_bytes` is cut into several automata that scan in turn; the stretches they find may then overlap.
+    `automaton_bytes` is cut into several automata that scan in turn, with the same result.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item"), F.col("text").cast("string").alias("text"))
@@ -99,9 +140,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         shared = spark.sparkContext.broadcast([(r.item, r.text.encode()) for r in mine.toLocalIterator()])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = build_automaton(shared.value, window)
+            passages = _passages_of(shared, window)
             for b in batches:
-                found = [scan(t.as_py(), automaton) for t in b.column("text").cast(pa.binary())]
+                found = [scan(t.as_py(), passages) for t in b.column("text").cast(pa.binary())]
                 n, hits, ids = zip(*found) if found else ((), (), ())
                 span = pa.struct([(k, pa.int64()) for k in ("first", "last", "start", "end")])
                 yield pa.RecordBatch.from_arrays(
@@ -116,7 +157,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.explode(F.sequence(F.lit(1), (F.count("*") / shards).cast("int"))))
-    return found.select("id", "n_words", F.array_distinct("hits").alias("hits"), "items")
+    return found.select("id", "n_words", "hits", "items").mapInArrow(_joined, RESULT.replace("body long, ", ""))
 
 
 def contamination(found: DataFrame, one_in: int = 20) -> DataFrame:

@@ -74,11 +74,17 @@ def test_contamination(spark, docs, sf001):
 
 def test_contamination_with_several_automata(spark, odd):
     bench = spark.createDataFrame(ITEMS, "item_id long, text string")
-    twice = odd.unionByName(odd)
-    columns = ["id", "n_words", "n_hit", "items", "contaminated"]
+    """Also the stretches are the same, where items overlap and where they only touch."""
+    w = lambda a, b: " ".join(f"v{i}" for i in range(a, b + 1))
+    bench = bench.unionByName(spark.createDataFrame(
+        [(20, w(1, 20)), (21, w(10, 30)), (22, w(31, 50)), (23, w(60, 80))], "item_id long, text string"))
+    more = spark.createDataFrame([(50, f"x {w(1, 30)}"), (51, f"é {w(1, 50)}! x {w(60, 80)}")], "doc_id long, text string")
+    twice = odd.unionByName(odd).unionByName(more, allowMissingColumns=True)
+    columns = ["id", "n_words", "n_hit", "items", "hits", "contaminated"]
     one, many = ([tuple(map(str, r)) for r in decontaminate.contamination(
         decontaminate.find_passages(twice, bench, automaton_bytes=n)).select(columns).collect()] for n in (1 << 20, 9))
     assert sorted(one) == sorted(many)
+    assert [len(r.hits) for r in decontaminate.find_passages(more, bench, automaton_bytes=60).orderBy("id").collect()] == [1, 2]
 
 
 def test_passages_map_to_the_original_text(spark, odd):
