@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -15,10 +16,14 @@ from contango.session import cut_lineage
 LEAF, FAN_IN = 8192, 256
 # A probability this close to 0 or 1 counts as settled.
 SETTLED = 1e-9
+# The last rounding of a source is drawn up to so many times, until it is as near to the expected words as this share of them.
+DRAWS, NEAR = 64, 0.001
+# Tasks that the rows of one source are dealt to when they learn its target.
+TASKS = 256
 
 
 def source_targets(sizes: DataFrame, max_copies: int = 3) -> DataFrame:
-    """The words each source should supply: `(source, weight, source_size, target)`.
+    """Adds `target`, the words each source should supply.
 
     `sizes` has one row per source: `source`, `weight` and `source_size`. All
     sources together supply as much as they hold, split by weight. A source
@@ -38,7 +43,7 @@ def source_targets(sizes: DataFrame, max_copies: int = 3) -> DataFrame:
     first = F.first("level", ignorenulls=True).over(
         order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     share = F.coalesce(first * F.col("weight"), limit.cast("double"))
-    return ranked.select("source", "weight", "source_size", F.least(share, limit.cast("double")).alias("target"))
+    return ranked.select(*sizes.columns, F.least(share, limit.cast("double")).alias("target"))
 
 
 def _settler(seed: int, last: bool):
@@ -55,11 +60,31 @@ def _settler(seed: int, last: bool):
 
 
 def _settle(pdf: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
-    pdf = pdf.sort_values(["id", "size"], kind="stable").reset_index(drop=True)
+    # Long documents first: what is open at the end should be short.
+    pdf = pdf.sort_values(["size", "id"], ascending=[False, True], kind="stable").reset_index(drop=True)
     name = f"{seed}:{pdf['part'][0]}:{pdf['group'][0]}:{pdf['id'][0]}".encode()
     rng = random.Random(int.from_bytes(hashlib.sha256(name).digest()[:8], "big"))
-    share, size = pdf["share"].tolist(), (pdf["size"] * pdf["rows"]).tolist()
-    held = None
+    start, size = pdf["share"].tolist(), (pdf["size"] * pdf["rows"]).tolist()
+    expected = sum(p * n for p, n in zip(start, size))
+    best = None
+    for _ in range(DRAWS if last else 1):
+        share, held = _rounded(start, size, rng)
+        if last and held is not None:
+            share[held] = float(rng.random() < share[held])
+            held = None
+        miss = abs(sum(p * n for p, n in zip(share, size)) - expected)
+        if best is None or miss < best[0]:
+            best = miss, share, held
+        if miss <= NEAR * expected:
+            break
+    _, pdf["share"], held = best
+    pdf["open"] = [i == held for i in range(len(pdf))]
+    return pdf
+
+
+def _rounded(start: list[float], size: list[int], rng: random.Random) -> tuple[list[float], int | None]:
+    """New probabilities, all 0 or 1 but for that of the document whose number is returned."""
+    share, held = start[:], None
     for i in range(len(share)):
         if SETTLED < share[i] < 1 - SETTLED:
             if held is None:
@@ -72,50 +97,42 @@ def _settle(pdf: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
             share[i] -= moved / size[i]
             if not SETTLED < share[held] < 1 - SETTLED:
                 held = i if SETTLED < share[i] < 1 - SETTLED else None
-    if last and held is not None:
-        share[held] = float(rng.random() < share[held])
-        held = None
-    pdf["share"] = share
-    pdf["open"] = [i == held for i in range(len(share))]
-    return pdf
+    return share, held
 
 
 def copies(units: DataFrame, seed: int = 0) -> DataFrame:
-    """Whole numbers of copies for `units` of `(id, part, size, rows, expected)`: `(id, part, size, taken_copies)`.
+    """Adds `taken_copies`, a whole number, to `units` of `(id, part, size, rows, expected)` and any other columns.
 
     `part` numbers the source, `rows` tells how many equal rows of `size` words
-    a unit stands for, and `expected` is the wanted mean number of copies. A document gets its expected number rounded down or up, and each
-    part's words come within one document of what is expected. Groups of
+    a unit stands for, and `expected` is the wanted mean number of copies. A
+    document gets its expected number rounded down or up. Groups of
     documents are settled in parallel; what stays open in each, one document
     at most, meets the others' in a tree of ever fewer groups. A source with
-    most of the rows is thus spread over as many tasks as it needs. The same
+    most of the rows is thus spread over as many tasks as it needs. At the top
+    of the tree, where each source is one group, the rounding is drawn
+    several times and the draw nearest to the expected words is kept, so
+    that a source of a few long documents comes near them as well. The same
     input and seed give the same copies.
     """
-    columns = "id long, part long, size long, rows long, whole long, share double, group long, open boolean"
-    pending = (units.where("size > 0")
-               .select("id", "part", "size", "rows", F.floor("expected").alias("whole"),
-                       (F.col("expected") - F.floor("expected")).alias("share")))
-    parts = pending.groupBy("part").agg(F.ceil(F.count("*") / LEAF).alias("groups"))
-    most = parts.agg(F.max("groups")).first()[0] or 1
-    pending = pending.join(parts, "part").withColumn("group", F.pmod(F.xxhash64("id", "size"), F.col("groups")))
-    done = []
+    whole = F.floor("expected")
+    state = {"whole": whole, "share": F.col("expected") - whole, "group": F.lit(0).cast("long"), "open": F.lit(True)}
+    rows = units.withColumns(state)
+    pending = rows.where("size > 0")
+    groups = -(-pending.count() // LEAF) or 1
+    pending = pending.withColumn("group", F.pmod(F.xxhash64("id", "size"), F.lit(groups)))
+    done = [rows.where("size = 0 or size is null").withColumns({"whole": F.lit(0).cast("long"), "share": F.lit(0.0)})]
     while True:
-        last = most == 1
+        last = groups == 1
         # Dealt out by group as well, or all groups of a large source would meet in one task.
-        settled = cut_lineage(pending.select("id", "part", "size", "rows", "whole", "share", "group")
-                              .repartition("part", "group").groupBy("part", "group")
-                              .applyInPandas(_settler(seed, last), columns))
+        settled = cut_lineage(pending.repartition("part", "group").groupBy("part", "group").applyInPandas(
+            _settler(seed, last), rows.schema))
         done.append(settled.where(~F.col("open")))
         if last:
             break
         pending = settled.where("open").withColumn("group", F.floor(F.col("group") / FAN_IN))
-        most = -(-most // FAN_IN)
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    empty = units.where("size = 0 or size is null").select("id", "part", "size", F.lit(0).cast("long").alias("n"))
-    return out.select("id", "part", "size", (F.col("whole") + F.round("share").cast("long")).alias("n")).unionByName(
-        empty).withColumnRenamed("n", "taken_copies")
+        groups = -(-groups // FAN_IN)
+    return reduce(DataFrame.unionByName, done).withColumn(
+        "taken_copies", F.col("whole") + F.round("share").cast("long")).drop(*state)
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, max_copies: int = 3, seed: int = 0) -> DataFrame:
@@ -136,11 +153,11 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_copies: int = 3,
     else:
         w = weights.select(F.col("source").alias("of"), "weight")
         sizes = sizes.join(w, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    targets = source_targets(sizes.select("source", "weight", "source_size"), max_copies)
-    named = cut_lineage(targets.join(sizes.select(F.col("source").alias("of"), "part"),
-                                     F.col("source").eqNullSafe(F.col("of"))).drop("of"))
-    rows = units.join(named.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
-        "id", "part", "size", "rows",
-        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("expected"))
-    taken = copies(rows, seed).join(named, "part")
-    return taken.select("id", "source", "size", "source_size", "target", "taken_copies")
+    targets = source_targets(sizes.select("source", "weight", "source_size", "part"), max_copies)
+    # Every source's target is there once for each task that its rows are dealt to.
+    targets = targets.select(F.col("source").alias("of"), "part", "source_size", "target", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.lit(TASKS - 1).cast("long"))).alias("task"))
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.pmod(F.xxhash64("id", "size"), F.lit(TASKS)) == F.col("task"))
+    rows = units.join(targets, same).withColumn(
+        "expected", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+    return copies(rows.drop("of", "task"), seed).select("id", "source", "size", "source_size", "target", "taken_copies")

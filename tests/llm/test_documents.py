@@ -149,7 +149,7 @@ def test_mix_meets_targets(documents):
     want = brute_targets(sizes)
     for s in sizes:
         assert target[s] == pytest.approx(want[s])
-        assert abs(taken[s] - target[s]) <= largest[s]
+        assert abs(taken[s] - target[s]) <= min(largest[s], 0.05 * target[s])
 
 
 def brute_targets(sizes):
