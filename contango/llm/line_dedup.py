@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contango.llm.text import WHITE, ascii_lower, doc_id, let, shown_id
+from contango.llm.text import WHITE, ascii_lower, doc_id, let, shown_id, unused
 from contango.session import cut_lineage
 
 # Seeds a second, independent 64-bit hash of a line, so that 128 bits tell lines apart.
@@ -64,16 +64,16 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
     Lines are split at line feeds; a null or empty text is one empty line.
     Repeated rows are one document and keep or lose the same lines.
     """
+    of, body, places = (unused(name, docs.columns) for name in ("_drop_id", "_drop_body", "_drops"))
     drops = shared_lines(docs.select("doc_id", "text"), min_chars, min_docs).withColumnsRenamed(
-        {"id": "_drop_id", "body": "_drop_body", "drops": "_drops"})
-    joined = docs.join(drops, (doc_id(docs) == F.col("_drop_id")) & (F.xxhash64(docs["text"]) == F.col("_drop_body")),
-                       "left")
+        {"id": of, "body": body, "drops": places})
+    joined = docs.join(drops, (doc_id(docs) == F.col(of)) & (F.xxhash64(docs["text"]) == F.col(body)), "left")
     none = F.array().cast("array<int>")
     size = F.size(_lines(F.col("text")))
-    text = F.when(F.col("_drops").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(let(
-        _lines(F.col("text")), lambda lines: _kept(lines, F.col("_drops"))), "\n"))
+    text = F.when(F.col(places).isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(let(
+        _lines(F.col("text")), lambda lines: _kept(lines, F.col(places))), "\n"))
     info = F.struct(size.cast("long").alias("n_lines"),
-                    F.size(F.coalesce("_drops", none)).cast("long").alias("n_dropped"))
+                    F.size(F.coalesce(places, none)).cast("long").alias("n_dropped"))
     return joined.select(*[docs[c] for c in docs.columns if c not in ("text", "line_dedup")], text.alias("text"),
                          info.alias("line_dedup")).select(*docs.columns, *[
                              c for c in ("line_dedup",) if c not in docs.columns])

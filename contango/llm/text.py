@@ -22,6 +22,14 @@ def shown_id(column: str) -> Column:
     return F.when(F.col(column) != NO_ID, F.col(column))
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """`name`, or a longer one if there is such a column."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"{name}_"
+    return name
+
+
 def ascii_lower(c: Column) -> Column:
     """A-Z lower-cased, all other letters as they are. Text that is all ASCII takes the fast built-in."""
     return F.when(F.octet_length(c) == F.length(c), F.lower(c)).otherwise(F.translate(c, UPPER, LOWER))

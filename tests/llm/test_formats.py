@@ -159,6 +159,32 @@ def test_pipeline_keeps_columns_and_takes_effect(spark, sf001):
     assert docs.where("copy > 3").count() == 0 and docs.select("doc_id").distinct().count() <= before
 
 
+def test_pipeline_keeps_columns_with_any_name(spark, sf001):
+    """Names that the stages or their operators use themselves; a long and a null text, and an empty table."""
+    pipeline = pytest.importorskip("corpus_pipeline")
+    names = ["copy", "taken_copies", "_row", "_id", "_size", "_drops", "_drop_id", "quality", "line_dedup", "others", "id", "body"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs = docs.withColumns({name: F.concat("doc_id", F.lit(name)) for name in names})
+    long = docs.limit(1).withColumns({"doc_id": F.lit(-5).cast("long"), "text": F.concat_ws(" ", F.sequence(F.lit(1), F.lit(200_000)))})
+    docs = pipeline.cut_lineage(docs.unionByName(long.withColumns({n: F.lit(f"-5{n}") for n in names})).unionByName(
+        docs.limit(1).withColumn("text", F.lit(None).cast("string"))))
+    for _, stage in pipeline.STAGES:
+        result = pipeline.cut_lineage(stage(spark, docs, sf001))
+        assert result.columns[:len(docs.columns)] == docs.columns and result.count() > 100
+        assert result.where(F.greatest(*[(F.col(n) != F.concat("doc_id", F.lit(n))).cast("int") for n in names]) > 0).count() == 0
+        assert stage(spark, docs.where("false"), sf001).count() == 0
+        docs = result.select(*docs.columns)
+
+
+def test_pipeline_leaves_only_its_result(spark, sf001):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    folder = pipeline.run_dir(spark, "x").rpartition("/")[0].removeprefix("file:")
+    before = set(os.listdir(folder))
+    result = pipeline.run(spark, sf001)
+    left = set(os.listdir(folder)) - before
+    assert result.count() > 0 and len(left) == 1
+
+
 def test_repeated_rows_stay_in_the_mix(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.createDataFrame([(i, "some words " * (i % 5 + 1), "en", "one source", 0) for i in range(40)] * 2,
