@@ -63,15 +63,11 @@ def build_passages(items: list[tuple[int, bytes | None]], size: int = WINDOW) ->
     return Passages(automaton, spelling)
 
 
-_built: dict = {}
-
-
 def _passages_of(shared: Broadcast, size: int) -> Passages:
-    """Built once in each Python worker, which runs many tasks."""
-    if (shared, size) not in _built:
-        _built.clear()
-        _built[shared, size] = build_passages(shared.value, size)
-    return _built[shared, size]
+    """Built once in each Python worker: it runs many tasks and hands all of them the same broadcast object."""
+    if not hasattr(shared, "passages"):
+        shared.passages = build_passages(shared.value, size)
+    return shared.passages
 
 
 def scan(text: bytes | None, passages: Passages) -> tuple[int, list[dict], list[int]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pickle
+import marshal
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
@@ -33,21 +33,43 @@ def _packets(parts, blocks, data) -> pa.RecordBatch:
 
 
 def _pack(*content) -> bytes:
-    """Texts and suffixes leave a task compressed; they make up nearly all that is exchanged."""
-    return zstandard.compress(pickle.dumps(content), 3)
+    """Texts and suffixes leave a task compressed; they make up nearly all that is exchanged.
+
+    The more parts there are, the smaller a packet gets, so nothing but the numbers and strings themselves is written.
+    """
+    return zstandard.compress(marshal.dumps(_plain(content)), 3)
 
 
 def _unpack(data: pa.Scalar) -> tuple:
-    return pickle.loads(zstandard.decompress(data.as_py()))
+    return _restored(marshal.loads(zstandard.decompress(data.as_py())))
+
+
+def _plain(content):
+    """Arrays as [type, row length, bytes], within tuples."""
+    if isinstance(content, np.ndarray):
+        return [content.dtype.char, content.shape[1] if content.ndim > 1 else 0, content.tobytes()]
+    return tuple(map(_plain, content)) if isinstance(content, tuple) else content
+
+
+def _restored(content):
+    if isinstance(content, list):
+        numbers = np.frombuffer(content[2], content[0])
+        return numbers.reshape(-1, content[1]) if content[1] else numbers
+    return tuple(map(_restored, content)) if isinstance(content, tuple) else content
 
 
-def _planes(numbers: np.ndarray) -> np.ndarray:
-    """The first bytes of all numbers, then the second ones and so on: unused high bytes compress to nothing."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.copy()
+def _planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, up to the last that is not 0 throughout."""
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    used = int(np.flatnonzero(planes.any(axis=1)).max(initial=0)) + 1
+    return bytes([used]) + planes[:used].tobytes()
 
 
-def _numbers(planes: np.ndarray) -> np.ndarray:
-    return planes.T.copy().view(np.uint64).reshape(-1)
+def _numbers(planes: bytes) -> np.ndarray:
+    used = planes[0]
+    out = np.zeros(((len(planes) - 1) // used, 8), np.uint8)
+    out[:, :used] = np.frombuffer(planes, np.uint8, offset=1).reshape(used, -1).T
+    return out.view(np.uint64).reshape(-1)
 
 
 def _split(key: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -112,7 +134,7 @@ def _text_packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         blocks: dict[int, list[tuple[int, bytes]]] = defaultdict(list)
         for block, i, t in zip(*(b.column(c).to_pylist() for c in ("block", "id")), b.column("text").cast(pa.binary())):
             blocks[block].append((i, t.as_py() or b""))
-        yield _packets([None] * len(blocks), list(blocks), [_pack(rows) for rows in blocks.values()])
+        yield _packets([None] * len(blocks), list(blocks), [_pack(tuple(rows)) for rows in blocks.values()])
 
 
 def _texts(table: pa.Table) -> tuple[list[int], list[bytes]]:
@@ -214,7 +236,7 @@ def _sorted_runs(parts: int):
             for k, key in enumerate(ordered):
                 key_number[own[key]] = base + k
                 key_least.append(min(ids[found.text[i]] for i in own[key]))
-            out.append((part, _pack(base, front_code(ordered), np.array(key_least[base:], np.int64))))
+            out.append((part, _pack(base, front_code(ordered), _planes(np.array(key_least[base:], np.int64)))))
         to = (string_hashes[:, 0] % np.uint64(parts)).astype(np.int64)
         out += [(-1 - p, _pack(*columns)) for p, *columns in _split(
             to, np.arange(len(to)), string_hashes, strings.least)]
@@ -252,7 +274,8 @@ def _merge(table: pa.Table) -> pa.Table:
     """Merges all runs of one part and tells every block the smallest id that holds each of its keys."""
     if table.column("part")[0].as_py() < 0:
         return _least_holders(table)
-    runs = [(b.as_py(), *_unpack(d)) for b, d in zip(table.column("block"), table.column("data"))]
+    runs = [(b.as_py(), base, coded, _numbers(leasts)) for b, (base, coded, leasts) in zip(
+        table.column("block"), map(_unpack, table.column("data")))]
     position = [0] * len(runs)
     answers: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
 
