@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 ASSISTANT = "assistant"
+# Of turns with the same number; other roles, such as tools, come with the assistant's.
+ORDER = ("system", "user", ASSISTANT)
 # Strings that a chat template or tokenizer may read as control marks, each split after its first character.
 CONTROLS = r"([<\[])(\\*)(\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\]|/?SYS>)"
 ESCAPED = r"([<\[])\\(\\*)(\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\]|/?SYS>)"
@@ -25,14 +27,17 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """`(conv_id, formatted, replies)`, one row per conversation of `turns` (conv_id, turn, role, text).
 
-    Turns are in order of `turn`, nulls first and ties by role and text. Each is a start mark
+    Turns are in order of `turn`, nulls first; of ties, a system text comes first and a reply after
+    what it may answer, then texts go by role and content. Each is a start mark
     with the role, a line feed, the escaped text and an end mark, so that marks
     inside a text can't be taken for real ones. `replies` has the start and
     length of every assistant text in `formatted`. Null roles and texts count as
     empty. A conversation is one text, and so one row.
     """
     role = F.url_encode(F.coalesce(turns["role"], F.lit("")))
-    rows = turns.select("conv_id", F.struct(turns["turn"], role.alias("role"), F.coalesce(
+    place = F.coalesce(F.array_position(F.array(*map(F.lit, ORDER)), turns["role"]), F.lit(0))
+    place = F.when(place > 0, place).otherwise(ORDER.index(ASSISTANT) + 1)
+    rows = turns.select("conv_id", F.struct(turns["turn"], place.alias("place"), role.alias("role"), F.coalesce(
         turns["text"], F.lit("")).alias("text")).alias("by"))
     body = escape(F.col("by.text"))
     head = F.concat(F.lit(START), F.col("by.role"), F.lit("\n"))

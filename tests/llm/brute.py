@@ -2,10 +2,13 @@
 
 import hashlib
 import re
+import unicodedata
 from collections import Counter, defaultdict
 
 import xxhash
 
+from contango.llm import license_scan
+
 WHITE = " \t\n\x0b\f\r"
 NO_ID = (1 << 63) - 1
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -103,3 +106,17 @@ def repeated_bytes(docs, n=50):
         out.append((i, len(t), sum(gone), len(re.findall(rb"\x01+", gone)),
                     sha(bytes(b for b, g in zip(t, gone) if not g))))
     return out
+
+
+def license_key(text):
+    """A licence text or line as it is compared, by the same word lists but read line by line."""
+    text = re.sub(license_scan.OWN_NOTICE, "", text.translate(LOWER))
+    lines = []
+    for line in text.split("\n"):
+        if not re.match(license_scan.OWNER_LINE, line):
+            lines.append("".join(c if unicodedata.category(c)[0] in "LN" else " " for c in line))
+    out = " " + " ".join(" ".join(lines).split()) + " "
+    for a, b in license_scan.SPELLINGS:
+        out = out.replace(a, b)
+    out = re.sub(license_scan.NOTICE, " under ", out).strip(" ")
+    return out or None

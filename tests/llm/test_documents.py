@@ -1,5 +1,7 @@
 """The per-document operators against plain Python, over a whole small table and over odd rows made for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,32 @@ def test_fingerprints_and_groups(docs):
     assert got == {i: (f"{fp:016x}", named[i]) for i, fp in fps}
 
 
+def test_large_buckets_are_compared_by_blocks(spark):
+    """Chains of close fingerprints made up for the test are linked whole, however small the blocks are."""
+    rng = random.Random(8)
+    fps = {0, (1 << 64) - 1}
+    for _ in range(12):
+        fp = rng.getrandbits(64)
+        for _ in range(30):
+            fps.add(fp)
+            for _ in range(rng.randint(1, 6)):
+                fp ^= 1 << rng.randrange(12)
+    rows = list(enumerate(sorted(fps)))
+    nodes = spark.createDataFrame([(i, fp - (1 << 64) if fp >> 63 else fp) for i, fp in rows], "node long, fp long")
+    want = brute.groups(rows)
+    for block in (5, 2048):
+        root = {i: i for i, _ in rows}
+        links = [(r.a, r.b) for r in simhash.near_links(nodes, 4, block).collect()]
+        changed = True
+        while changed:
+            changed = False
+            for a, b in links:
+                low = min(root[a], root[b])
+                changed |= root[a] != low or root[b] != low
+                root[a] = root[b] = low
+        assert root == want
+
+
 def test_lines(docs):
     assert sorted(map(tuple, line_dedup.line_report(docs).collect())) == sorted(brute.line_dedup(pairs(docs)))
 

@@ -5,11 +5,12 @@ import random
 import re
 import textwrap
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from contango.llm import chat, license_scan, quality_vote, token_lengths
-from contango.llm.known_licenses import APACHE_NOTICE, MIT, TEXTS
+from contango.llm.known_licenses import APACHE_NOTICE, MIT, TEXTS, known
 from tests.llm import brute
 from tests.llm.test_documents import ODD
 
@@ -118,9 +119,69 @@ def test_chat_round_trip(spark):
         assert all(whole[c].startswith(r.context + r.reply + chat.END) for r in mine)
     report = {r.conv_id: r for r in chat.format_report(talks).collect()}
     assert report[2].loss_chars == 0 and report[2].loss_sha256 == brute.sha("")
+    assert all(r.loss_sha256 == brute.sha("".join(t for role, t in want[c] if role == "assistant")) for c, r in report.items())
     assert report[1].turns_sha256 == brute.sha("".join(f"{r}\n{t}\n" for r, t in want[1]))
 
 
+def test_turns_with_one_number(spark):
+    """A reply follows the question with the same number; a very long made-up text stays whole."""
+    long = "so " * 300_000
+    turns = [(1, 0, "assistant", "b"), (1, 0, "user", long), (1, 0, "system", "c"), (1, 1, "user", "d")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    talk = chat.format_conversations(frame).select(chat.read_turns(F.col("formatted")).alias("t")).first().t
+    assert [tuple(t) for t in talk] == [("system", "c"), ("user", long), ("assistant", "b"), ("user", "d")]
+
+
+def test_empty_tables(spark):
+    none = texts(spark, [])
+    assert license_scan.scan_licenses(none).collect() == []
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.format_report(chat.format_conversations(turns)).collect() == []
+    model = quality_vote.train(none, spark.createDataFrame([], "doc_id long, quality int"))
+    assert quality_vote.score_documents(none, model).collect() == []
+
+
+def test_licenses_against_plain_python(spark, sf001):
+    """Every line and text of a table and of the odd rows, with notices added, spelled and looked up one by one."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    notice = "This file is licenced under the MIT Licence."
+    docs = docs.withColumn("text", F.when(F.col("doc_id") % 7 == 0, F.concat("text", F.lit("\n" + notice))).otherwise(
+        F.col("text"))).unionByName(texts(spark, [(-1 - i, t) for i, t in ODD] + [(-100, "word " * 200_000 + "\n" + notice)]))
+    plain = {}
+    for name, text in known():
+        plain.setdefault(brute.license_key(text), set()).add(name)
+    want = set()
+    for r in docs.collect():
+        lines = (r.text or "").split("\n")
+        found = [(name, -1) for name in plain.get(brute.license_key(r.text or ""), ())]
+        found += [(name, i) for i, line in enumerate(lines) for name in plain.get(brute.license_key(line), ())]
+        for name in {n for n, _ in found}:
+            at = sorted(i for n, i in found if n == name)
+            want.add((r.doc_id, name, at[0] < 0, tuple(i for i in at if i >= 0)))
+    got = {(r.doc_id, r.license_id, r.whole_text, tuple(r.lines)) for r in license_scan.scan_licenses(docs).collect()}
+    assert got == want and len(got) > 100
+
+
+def test_votes_against_plain_python():
+    """Each made-up text against each labelled one, the nearest found by sorting."""
+    rng = random.Random(6)
+    say = lambda letters: " ".join("".join(rng.choices(letters, k=4)) for _ in range(30)).encode()
+    known_rows = np.stack([quality_vote.terms(say("abcdef" if i % 2 else "defghi")) for i in range(60)])
+    model = quality_vote.fit(known_rows, np.arange(60) % 2, dimensions=8)
+    rows = np.stack([quality_vote.terms(t) for t in [say("abcdef"), say("defghi"), say("cdefg"), b"", b"x", None]])
+    want = []
+    for row in rows:
+        v = (row * model.idf) @ model.axes
+        near = []
+        for other, label in zip(model.vectors, model.labels):
+            size = float(np.sqrt((v * v).sum()))
+            near.append((float(v @ other) / size if size > 1e-9 else 0.0, label))
+        near = sorted(near, reverse=True, key=lambda n: n[0])[:15]
+        total = sum(max(c, 0) ** 2 for c, _ in near)
+        want.append(sum(max(c, 0) ** 2 * label for c, label in near) / total if total > 1e-6 else model.mean)
+    assert np.allclose(quality_vote.score(rows, model), want, atol=1e-4)
+
+
 def test_votes_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
