@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contango.llm.text import WHITE, ascii_lower, doc_id, let, shown_id, unused
+from contango.llm.text import WHITE, ascii_lower, let, unused
 from contango.session import cut_lineage
 
 # Seeds a second, independent 64-bit hash of a line, so that 128 bits tell lines apart.
 SECOND = "line"
 # The most frequent shared lines, and the tasks that the rows of each of them are dealt to.
 FREQUENT, TASKS = 1000, 256
+# Rows without an id are numbered from here on.
+LAST = 1 << 62
+
+
+def _document(docs: DataFrame) -> Column:
+    """The id; a row without one gets a number from its text, so that other texts without an id are other documents.
+
+    Such numbers are large, so any row with a usual id comes before them.
+    """
+    number = F.xxhash64(docs["text"]).bitwiseAND(F.lit(LAST - 1)).bitwiseOR(F.lit(LAST))
+    return F.coalesce(docs["doc_id"].cast("long"), number)
 
 
 def _lines(text: Column) -> Column:
@@ -29,7 +40,7 @@ def shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Dat
     that every document holds makes no task slow. `body` is a hash of the text
     that tells apart different texts under one id.
     """
-    line = (docs.select(doc_id(docs).alias("id"), F.xxhash64("text").alias("body"), F.posexplode(_lines(docs["text"])))
+    line = (docs.select(_document(docs).alias("id"), F.xxhash64("text").alias("body"), F.posexplode(_lines(docs["text"])))
             .select("id", "body", "pos", ascii_lower(F.btrim("col", F.lit(WHITE))).alias("key"))
             .where(F.length("key") >= min_chars)
             .select("id", "body", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(SECOND), "key").alias("h2")))
@@ -62,12 +73,13 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
 
     The struct holds `n_lines`, the number of lines before, and `n_dropped`.
     Lines are split at line feeds; a null or empty text is one empty line.
-    Repeated rows are one document and keep or lose the same lines.
+    Repeated rows are one document and keep or lose the same lines. Rows without
+    an id are one document only if their texts are equal, and come last.
     """
     of, body, places = (unused(name, docs.columns) for name in ("_drop_id", "_drop_body", "_drops"))
     drops = shared_lines(docs.select("doc_id", "text"), min_chars, min_docs).withColumnsRenamed(
         {"id": of, "body": body, "drops": places})
-    joined = docs.join(drops, (doc_id(docs) == F.col(of)) & (F.xxhash64(docs["text"]) == F.col(body)), "left")
+    joined = docs.join(drops, (_document(docs) == F.col(of)) & (F.xxhash64(docs["text"]) == F.col(body)), "left")
     none = F.array().cast("array<int>")
     size = F.size(_lines(F.col("text")))
     text = F.when(F.col(places).isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(let(
@@ -82,5 +94,5 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
 def line_report(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> DataFrame:
     """`(doc_id, n_lines, n_dropped, kept_sha256)` of every row; the digest is that of the text that stays."""
     out = drop_shared_lines(docs.select("doc_id", "text"), min_chars, min_docs)
-    return out.select(shown_id("doc_id").alias("doc_id"), "line_dedup.*",
+    return out.select(F.col("doc_id").cast("long").alias("doc_id"), "line_dedup.*",
                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -80,6 +80,17 @@ def test_lines(docs):
     assert sorted(map(tuple, line_dedup.line_report(docs).collect())) == sorted(brute.line_dedup(pairs(docs)))
 
 
+def test_lines_of_rows_without_an_id(spark):
+    """Such rows are documents of their own: one of them keeps a line that only they share, equal texts count once."""
+    rows = [(None, f"{LINE}\nfirst"), (None, f"{LINE}\nsecond"), (None, "said in one text only"), (None, "said in one text only"),
+            (7, "also with an id"), (None, "also with an id\nthird")]
+    left = line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = [r.text for r in left]
+    assert sum(t.startswith(LINE) for t in texts) == 1 and {t.split("\n")[-1] for t in texts} >= {"first", "second"}
+    assert texts.count("said in one text only") == 2
+    assert {r.text for r in left if r.doc_id == 7} == {"also with an id"} and "third" in texts
+
+
 def test_frequent_lines_are_dealt_out(spark, odd, monkeypatch):
     monkeypatch.setattr(line_dedup, "FREQUENT", 1)
     monkeypatch.setattr(line_dedup, "TASKS", 3)
