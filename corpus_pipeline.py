@@ -6,9 +6,9 @@ lang, source, n_chars), and all but the last return the same columns.
 
 Any further columns, whatever their names, come out as they went in. A null
 text counts as empty; the quality rules drop such documents. Rows without an id
-are documents of their own, except that lines which only they share stay. Of
-documents with equal ids or texts, ties go to the smaller hash of the text, then
-to the row that is read first. An empty table stays empty.
+are documents of their own. Of documents with equal ids or texts, ties go to the
+smaller hash of the text, then to the row that is read first. An empty table
+stays empty.
 """
 
 from __future__ import annotations
