@@ -1,6 +1,6 @@
 """Structured Streaming ingest of vendor responses as they arrive.
 
-Responses land as Parquet files in a folder. Each micro-batch is checked and
+Responses land as Parquet files, or tables of several files, in a folder. Each micro-batch is checked and
 parsed with the batch operators of `contango.sources.vendor_csv`:
 
 * invalid responses are appended to a quarantine table, one partition per
@@ -33,9 +33,10 @@ STATE_SCHEMA = "code string, requested_at timestamp_ntz, fetch_id bigint"
 
 def download_stream(spark: SparkSession, folder: str, glob: str = "downloads*.parquet",
                     files_per_batch: int = 1) -> DataFrame:
-    """Responses as a stream over the Parquet files in `folder` that match `glob`."""
-    return (spark.readStream.schema(schemas.DOWNLOADS).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """Responses as a stream over the Parquet tables in `folder` whose names match `glob`: single files or folders of files."""
+    # In braces, a name without wildcards is a pattern too, and so may name a file.
+    return (spark.readStream.schema(schemas.DOWNLOADS)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder.rstrip('/')}/{{{glob}}}"))
 
 
 class ContractUpsert:

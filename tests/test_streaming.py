@@ -79,3 +79,13 @@ def test_newer_file_without_data_lines_empties_the_contract(spark, tmp_path):
             pq.write_table(table.take(batch), incoming / f"downloads-{k}.parquet")
             got = ST.stream_download_ingest(spark, str(incoming), str(tmp_path / name / "out"))
         assert [r.code for r in got.collect()] == ["AAM2027"], name
+
+
+def test_responses_in_a_table_of_several_files(spark, tmp_path):
+    """Made-up responses, stored as Spark writes a table: a folder of part files."""
+    head = "Date,Open,High,Low,Last,Change,Settle,Volume\n"
+    rows = [(k, code, dt.datetime(2027, 1, 5, 8), 200, "text/csv", head + f"2027-01-04,{k},1,1,1,,1,1\n")
+            for k, code in enumerate(["AAH2027", "AAM2027", "AAU2027"])]
+    spark.createDataFrame(rows, schemas.DOWNLOADS).repartition(2).write.parquet(str(tmp_path / "in/downloads.parquet"))
+    got = ST.stream_download_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"), glob="downloads.parquet")
+    assert sorted((r.code, r.open) for r in got.collect()) == [("AAH2027", 0.0), ("AAM2027", 1.0), ("AAU2027", 2.0)]
