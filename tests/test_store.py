@@ -51,6 +51,21 @@ def test_refresh_replaces_whole_contracts_only(spark, tmp_path):
     assert lazy == {("AAH2027", 2): 9.0, ("AAM2027", 2): 5.0}
 
 
+def test_started_store_has_partitions_of_replaced_contracts_only(spark, tmp_path):
+    root = str(tmp_path / "store")
+    first = raw(spark, [("AAH2027", 2, 1.0, 1.0), ("AAH2027", 3, 1.0, NAN), ("AAM2027", 2, 5.0, 1.0), ("AAU2027", 2, 6.0, None)])
+    S.start_store(first, root)
+    assert sorted(map(key, S.read_store(spark, root).drop("symbol").collect())) == sorted(map(key, first.collect()))
+    codes = spark.createDataFrame([("AAH2027",), ("AAM2027",)], "code string")
+    for _ in range(2):
+        S.apply_refresh(spark, root, raw(spark, [("AAH2027", 2, 9.0, 1.0)]), codes, codes)
+        got = {(r.symbol, r.code, r.trade_date.day): r.settle for r in S.read_store(spark, root).collect()}
+        assert got == {("AA", "AAH2027", 2): 9.0, ("AA", "AAU2027", 2): 6.0}
+    assert sorted(os.listdir(os.path.join(root, "symbol=AA"))) == ["code=AAH2027", "code=AAM2027"]
+    S.start_store(first, root)
+    assert sorted(map(key, S.read_store(spark, root).drop("symbol").collect())) == sorted(map(key, first.collect()))
+
+
 def test_chart_package_rerun_replaces_its_date(spark, tmp_path):
     root = str(tmp_path / "reports")
     pkg = spark.createDataFrame([("AA", 0, 1.0), ("A", 1, 2.0)], "symbol string, x int, close double")
