@@ -76,7 +76,7 @@ class ContractUpsert:
         return self.spark.read.schema(STATE_SCHEMA).parquet(self._state_path(batch_id - 1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = V.body_lines(batch).persist()
+        lines = V.body_lines(batch.repartition("fetch_id")).persist()
         try:
             verdicts = V.verdicts_of(lines).persist()
             (V.quarantine(verdicts)
