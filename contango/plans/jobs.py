@@ -142,7 +142,7 @@ def daily_email_update(inp: Inputs, root: str, as_of=None) -> DataFrame:
     """Refresh active contracts, rebuild the package from the refreshed store, save it by run date."""
     as_of = inp.as_of(as_of)
     store = update_load(inp, root, as_of)
-    package = report_package(inp, B.normalize_bars(store))
+    package = report_package(inp, cut_lineage(B.normalize_bars(store)))
     return S.write_chart_package(package, f"{root}/reports", as_of)
 
 
