@@ -31,3 +31,13 @@ def test_history_filter_reaches_scan(spark, sf001):
 def test_catalog_scan_is_pruned(spark, sf001):
     plan = Q.read_catalog(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_current_bars_are_shuffled_by_contract_and_sorted(spark, sf001):
+    """A table of all bars of a task would grow with the store; a sort spills. Only the latest loads are aggregated."""
+    plan = plan_of(Q.current_bars(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("Aggregate(") == 2 and "SortMergeJoin" not in plan
