@@ -41,3 +41,9 @@ def test_current_bars_are_shuffled_by_contract_and_sorted(spark, sf001):
     """A table of all bars of a task would grow with the store; a sort spills. Only the latest loads are aggregated."""
     plan = plan_of(Q.current_bars(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 2 and plan.count("Aggregate(") == 2 and "SortMergeJoin" not in plan
+
+
+def test_store_loads_shuffle_the_bars_once(spark, sf001):
+    """What is shuffled after the sort has one row per load."""
+    plan = plan_of(Q.store_loads(spark, sf001))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
