@@ -32,6 +32,7 @@ def constant_maturity(bars: DataFrame, instruments: DataFrame, days_out=(30, 90,
     contract on each side; where one is missing there is no row. A bar's
     distance is that to the first day of the delivery month, which also tells
     the contract again, so the one aggregation by symbol and day handles numbers only.
+    A day's contracts are brought together first: before that, hardly two bars of a task share a day.
     """
     first_day = F.make_date("year", F.instr(F.lit(MONTH_LETTERS), F.col("month_code")), F.lit(1))
     rows = bars.where("close is not null").join(instruments.select("symbol").distinct(), "symbol", "left_semi").select(
@@ -43,7 +44,7 @@ def constant_maturity(bars: DataFrame, instruments: DataFrame, days_out=(30, 90,
                   F.min(far).alias(f"far_{d}"), F.min_by("close", far).alias(f"far_close_{d}")]
     sides = F.array(*[F.struct(F.lit(d).alias("days_out"), *[F.col(f"{c}_{d}").alias(c) for c in (
         "near", "near_close", "far", "far_close")]) for d in days_out])
-    day = rows.groupBy("symbol", "trade_date").agg(*found).select("symbol", "trade_date", F.inline(sides))
+    day = rows.repartition("symbol", "trade_date").groupBy("symbol", "trade_date").agg(*found).select("symbol", "trade_date", F.inline(sides))
 
     def code(side: str):
         month = F.date_add("trade_date", F.col(side))

@@ -47,3 +47,8 @@ def test_store_loads_shuffle_the_bars_once(spark, sf001):
     """What is shuffled after the sort has one row per load."""
     plan = plan_of(Q.store_loads(spark, sf001))
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_constant_maturity_gathers_a_day_before_it_aggregates(spark, sf001):
+    plan = plan_of(Q.constant_maturity(spark, sf001))
+    assert plan.rindex("partial_max_by") < plan.index("REPARTITION_BY_COL")
