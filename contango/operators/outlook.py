@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contango.operators import timeseries as ts
+from contango.operators.correlations import pairwise_correlations
 from contango.operators.report import timeframe_rows
 from contango.operators.splice import SERIES_KEY
 from contango.schemas import MONTH_LETTERS
@@ -62,20 +63,14 @@ def market_correlations(audit: DataFrame) -> DataFrame:
     """How alike the daily returns of each two symbols are: `(symbol, other_symbol, days, correlation)`.
 
     `audit` has one series per symbol with its adjustment. A return is the
-    change of the adjusted close over the previous raw one. Returns meet by
-    date, and each pair's figures are added up before the shuffle; the pairs
-    are those of the instrument list.
+    change of the adjusted close over the previous raw one.
     """
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     adjusted = F.col("close") + F.col("adjustment")
     change = F.when(F.lag("close").over(by_date) > 0, (adjusted - F.lag(adjusted).over(by_date)) / F.lag("close").over(by_date))
     rows = audit.where("close is not null").select("symbol", "trade_date", F.round(change, 9).alias("x")).where("x is not null")
-    other = rows.select(F.col("symbol").alias("other_symbol"), "trade_date", F.col("x").alias("y"))
-    level = (F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))
-    found = rows.join(other, "trade_date").where("symbol < other_symbol").groupBy("symbol", "other_symbol").agg(
-        F.count("*").alias("days"), F.when(~level, F.corr("x", "y")).alias("r"))
     within = F.when(F.col("r").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")))
-    return found.select("symbol", "other_symbol", "days", within.alias("correlation"))
+    return pairwise_correlations(rows).select("symbol", "other_symbol", "days", within.alias("correlation"))
 
 
 def roll_stability(bars: DataFrame, contracts: DataFrame, schedule: DataFrame, oi_rolls: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
 """Trends, lasting rolls and expected rolls on small hand-traced chains."""
 
 import datetime as dt
+import math
+import random
 
+import pytest
+
+from contango.operators import correlations as CO
 from contango.operators import outlook as O
 from contango.operators.splice import Splice
 from tests.builders import bars_frame, chain_frame
@@ -85,3 +90,31 @@ def test_trend_runs_skip_rows_without_close(spark):
     aa, bb = got["AA", "daily"], got["BB", "daily"]
     assert (aa.trend, aa.since, aa.as_of, aa.bars, aa.close) == ("up", dates[21], dates[23], 2, 13.0)
     assert (bb.trend, bb.since, bb.bars, bb.name) == ("flat", dates[19], 5, "Made-up BB")
+
+
+def test_correlations_of_each_pair_over_its_common_days(spark, monkeypatch):
+    """Equal to a plain calculation, with gaps, level series, one common day and several blocks; no row per pair and day."""
+    monkeypatch.setattr(CO, "BLOCK", 3)
+    rnd, days = random.Random(3), [day(1, 1) + dt.timedelta(days=i) for i in range(60)]
+    common = [rnd.gauss(0, 0.01) for _ in days]
+    xs = {f"S{i:02}": {d: round(c * (i % 3) + rnd.gauss(0, 0.01), 9) for d, c in zip(days, common) if rnd.random() < 0.7}
+          for i in range(25)}
+    xs |= {"LEVEL": {d: 0.003 for d in days}, "ONCE": {days[5]: 0.1}, "LATER": {day(5, 1): 0.1, day(5, 2): 0.2},
+           "JUMP": {d: 1e6 if i == 0 else 0.001 + i * 1e-9 for i, d in enumerate(days)}}
+    want = {}
+    for s in xs:
+        for o in xs:
+            both = sorted(xs[s].keys() & xs[o].keys())
+            if s < o and both:
+                x, y = [xs[s][d] for d in both], [xs[o][d] for d in both]
+                mx, my = math.fsum(x) / len(x), math.fsum(y) / len(y)
+                r = None if len(set(x)) == 1 or len(set(y)) == 1 else math.fsum((p - mx) * (q - my) for p, q in zip(x, y)) / math.sqrt(
+                    math.fsum((p - mx) ** 2 for p in x) * math.fsum((q - my) ** 2 for q in y))
+                want[s, o] = len(both), r
+    rows = spark.createDataFrame([(s, d, x) for s, by in xs.items() for d, x in by.items()], "symbol string, trade_date date, x double")
+    found = CO.pairwise_correlations(rows)
+    got = {(r.symbol, r.other_symbol): (r.days, r.r) for r in found.collect()}
+    assert got.keys() == want.keys() and found.count() == len(want)
+    for pair, (n, r) in want.items():
+        assert got[pair] == (n, r if r is None else pytest.approx(r, rel=1e-9, abs=1e-9)), pair
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
