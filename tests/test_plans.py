@@ -1,8 +1,12 @@
 """Physical plans stay JVM-side, never pair every row, and read only the columns they use."""
 
+import datetime as dt
+
 import pytest
 
+from contango.operators.splice import Splice
 from contango.plans import queries as Q
+from tests.builders import bars_frame, chain_frame
 
 PIPELINES = ["roll_variants", "chart_package", "splice_diagnostics", "open_interest_crossovers",
              "read_contract_bars", "current_bars", "select_contracts", "period_bars_all_variants"]
@@ -52,3 +56,14 @@ def test_store_loads_shuffle_the_bars_once(spark, sf001):
 def test_constant_maturity_gathers_a_day_before_it_aggregates(spark, sf001):
     plan = plan_of(Q.constant_maturity(spark, sf001))
     assert plan.rindex("partial_max_by") < plan.index("REPARTITION_BY_COL")
+
+
+def test_series_are_stored_once_for_raw_and_adjusted_prices(spark):
+    """Both come from a stored day and its adjustment. The chain is made up."""
+    first, second = {dt.date(2018, 3, 1): 1, dt.date(2018, 3, 2): 2}, {dt.date(2018, 3, 2): 4, dt.date(2018, 6, 1): 5}
+    splice = Splice(bars_frame(spark, "ES", [("ESH2018", first), ("ESM2018", second)]),
+                    chain_frame(spark, "ES", ["ESH2018", "ESM2018"]), ("expiration",))
+    kept = splice.variants(keep=True)
+    plan = plan_of(kept)
+    assert plan.count("FileScan") == 1 and "Generate explode" in plan and "Window" not in plan
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, splice.variants().collect()), key=str)
