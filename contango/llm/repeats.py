@@ -9,7 +9,7 @@ import numpy as np
 
 # Strings of MATCH bytes are compared. A place is chosen by the smallest hash of SEED bytes inside such a string.
 MATCH, SEED = 50, 16
-CHUNK = 1 << 18
+CHUNK = 1 << 16
 # Separates the two halves of a place's key; this byte never occurs in UTF-8.
 GAP = b"\xff"
 _PLACE = np.uint64((1 << 24) - 1)
@@ -85,55 +85,27 @@ def front_code(keys: list[bytes]) -> tuple[bytes, bytes, bytes]:
     return bytes(shared), bytes(map(len, rests)), b"".join(rests)
 
 
-def front_decode(shared: bytes, sizes: bytes, rests: bytes) -> Iterator[tuple[int, bytes]]:
-    """Yields each key with the length of the prefix it shares with the one before."""
+def front_decode(shared: bytes, sizes: bytes, rests: bytes) -> Iterator[bytes]:
+    """Yields each key."""
     key, at = b"", 0
     for n, size in zip(shared, sizes):
         key = key[:n] + rests[at:at + size]
         at += size
-        yield n, key
+        yield key
 
 
 def merge_runs(runs: list[tuple[bytes, bytes, bytes]]) -> Iterator[tuple[int, bytes, int]]:
-    """Merges front-coded runs in a loser tree; yields (prefix shared with the last key, key, number of the run).
+    """Merges front-coded runs; yields (prefix shared with the last key, key, number of the run).
 
-    Every head knows how many bytes it shares with the last key put out. Of two
-    heads, the one that shares more is smaller, and only equal counts need
-    a look at the bytes after them, so no known prefix is compared again.
+    The runs are laid end to end and sorted: Python's sort finds keys that
+    ascend already and merges them without a step of Python for each comparison.
     """
-    k = len(runs)
-    heads = [front_decode(*r) for r in runs]
-    shared, keys = [0] * k, [None] * k
-
-    def advance(r: int) -> None:
-        shared[r], keys[r] = next(heads[r], (0, None))
-
-    def smaller(a: int, b: int) -> tuple[int, int]:
-        """(winner, loser); the loser then knows what it shares with the winner."""
-        x, y = keys[a], keys[b]
-        if x is None or y is None:
-            return (b, a) if x is None else (a, b)
-        if shared[a] != shared[b]:
-            return (a, b) if shared[a] > shared[b] else (b, a)
-        n = common(x, y, shared[a])
-        if n == len(x) or (n < len(y) and x[n] < y[n]):
-            shared[b] = n
-            return a, b
-        shared[a] = n
-        return b, a
-
-    for r in range(k):
-        advance(r)
-    losers, level = [0] * k, list(range(k))
-    # Leaves k..2k-1, inner nodes 1..k-1: each keeps its loser and passes its winner up.
-    winners = [0] * k + level
-    for node in range(k - 1, 0, -1):
-        winners[node], losers[node] = smaller(winners[2 * node], winners[2 * node + 1])
-    best = winners[1] if k > 1 else 0
-    while k and keys[best] is not None:
-        yield shared[best], keys[best], best
-        advance(best)
-        node = (best + k) // 2
-        while node:
-            best, losers[node] = smaller(best, losers[node])
-            node //= 2
+    keys, run = [], []
+    for r, coded in enumerate(runs):
+        keys += front_decode(*coded)
+        run += [r] * (len(keys) - len(run))
+    last = b""
+    for i in sorted(range(len(keys)), key=keys.__getitem__):
+        key = keys[i]
+        yield len(key) if key == last else common(last, key), key, run[i]
+        last = key

@@ -222,25 +222,28 @@ def _sorted_runs(parts: int):
         found = Places(*(c[known & ~often[at]] for c in found))
         keys: dict[int, dict[bytes, list[int]]] = defaultdict(dict)
         part_of = (found.hash % np.uint64(parts)).tolist()
-        for i, (t, first, n, seed) in enumerate(zip(*(c.tolist() for c in found[:4]))):
+        for i, (part, t, first, end, seed) in enumerate(zip(part_of, *(c.tolist() for c in (
+                found.text, found.first, found.first + found.n + MATCH - 1, found.seed)))):
             text = texts[t]
             # The suffix from the seed on, then what stands before it, read backwards.
-            key = text[seed:first + n + MATCH - 1] + GAP + text[first:seed][::-1]
-            keys[part_of[i]].setdefault(key, []).append(i)
+            key = text[seed:end] + GAP + text[first:seed][::-1]
+            keys[part].setdefault(key, []).append(i)
         out = []
-        key_number, key_least = np.zeros(len(part_of), np.int64), []
+        holder = np.array(ids, np.int64)[found.text].tolist()
+        key_number, key_least = [0] * len(part_of), []
         for part, own in keys.items():
             ordered = sorted(own)
             base = len(key_least)
-            for k, key in enumerate(ordered):
-                key_number[own[key]] = base + k
-                key_least.append(min(ids[found.text[i]] for i in own[key]))
+            for k, key in enumerate(ordered, base):
+                for i in own[key]:
+                    key_number[i] = k
+                key_least.append(min(map(holder.__getitem__, own[key])))
             out.append((part, _pack(base, front_code(ordered), _planes(np.array(key_least[base:], np.int64)))))
         to = (string_hashes[:, 0] % np.uint64(parts)).astype(np.int64)
         out += [(-1 - p, _pack(*columns)) for p, *columns in _split(
             to, np.arange(len(to)), string_hashes, strings.least)]
         # Without a part: what the block needs to read the answers.
-        out.append((None, _pack(found.text, found.first, found.n, key_number, np.array(key_least, np.int64), tuple(strings))))
+        out.append((None, _pack(found.text, found.first, found.n, np.array(key_number, np.int64), np.array(key_least, np.int64), tuple(strings))))
         return pa.Table.from_batches([_packets([p for p, _ in out], [block] * len(out), [d for _, d in out])])
 
     return run
@@ -254,16 +257,15 @@ def _family(members: list[tuple[bytes, int, list[tuple[int, int]]]]) -> Iterator
     """
     masks = [0] * len(members)
     if len({least for _, least, _ in members}) > 1:
-        strings, first = [], {}
-        for key, least, _ in members:
+        members = sorted(members, key=lambda m: m[1])
+        first: dict[bytes, int] = {}
+        for k, (key, least, _) in enumerate(members):
             right, _, left = key.partition(GAP)
             whole = left[::-1] + right
-            strings.append([whole[i:i + MATCH] for i in range(len(whole) - MATCH + 1)])
-            for s in strings[-1]:
-                if first.get(s, least) >= least:
-                    first[s] = least
-        masks = [sum(1 << i for i, s in enumerate(own) if first[s] < least)
-                 for own, (_, least, _) in zip(strings, members)]
+            # Ids ascend, so whoever named a string first has its smallest id.
+            for i in range(len(whole) - MATCH + 1):
+                if first.setdefault(whole[i:i + MATCH], least) < least:
+                    masks[k] |= 1 << i
     for mask, (_, least, holders) in zip(masks, members):
         if mask or len(holders) > 1:
             yield from ((run, number, least, mask) for run, number in holders)
@@ -279,6 +281,8 @@ def _merge(table: pa.Table) -> pa.Table:
     answers: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
 
     def settle(members) -> None:
+        if len(members) == 1 and len(members[0][2]) == 1:
+            return  # a single key of a single block
         for r, number, least, mask in _family(members):
             answers[runs[r][0]].append((number, least, mask))
 

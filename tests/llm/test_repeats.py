@@ -22,6 +22,13 @@ def test_merge_of_front_coded_runs():
         assert all(n == repeats.common(a[1], b[1]) for a, b in zip(got, got[1:]) for n in [b[0]])
 
 
+def test_merge_looks_at_each_key_once(monkeypatch):
+    runs = [repeats.front_code([b"%06d" % i for i in range(r, 6400, 64)]) for r in range(64)]
+    calls, common = [], repeats.common
+    monkeypatch.setattr(repeats, "common", lambda *a: calls.append(a) or common(*a))
+    assert len(list(repeats.merge_runs(runs))) == 6400 >= len(calls)
+
+
 def made_texts():
     """Made-up texts: copies with edits, shared passages, repeated letters, all lengths around 50 bytes."""
     rng = random.Random(7)
