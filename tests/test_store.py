@@ -112,3 +112,14 @@ def test_forward_curve(spark):
     rows = forward_curve(bars, spark.createDataFrame([("AA",)], "symbol string")).collect()
     assert sorted((r.trade_date.day, r.position, r.code, r.months_out, r.spread) for r in rows) == [
         (2, 0, "AAZ2026", 0, 0.0), (2, 1, "AAH2027", 3, 2.0), (3, 0, "AAH2027", 0, 0.0)]
+
+
+def test_contract_files_have_no_companions(spark, tmp_path):
+    """One file in each contract's folder: every further one costs as much time as the bars."""
+    days = [(f"AA{m}2020", dt.date(2020, 1, d)) for m in "FGH" for d in (2, 3)]
+    bars = spark.createDataFrame([], schemas.RAW_BARS).unionByName(
+        spark.createDataFrame(days, "code string, trade_date date"), allowMissingColumns=True)
+    S.write_contract_bars(bars, f"{tmp_path}/store")
+    S.write_vendor_files(bars, f"{tmp_path}/files")
+    for root in ("store", "files"):
+        assert [len(list(p.iterdir())) for p in (tmp_path / root).glob("symbol=*/code=*")] == [1, 1, 1]
